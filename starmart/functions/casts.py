@@ -48,3 +48,21 @@ def to_int(column: Column, source_type: DataType, booleans: bool = False) -> Col
     if isinstance(source_type, NumericType):
         return column.try_cast("int")
     return column.try_cast("int")
+
+
+# The same lenient casts in DuckDB SQL, for reference queries.
+_NUMBER_SQL = r"\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*"
+
+
+def json_float_sql(column: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({column}, '{_NUMBER_SQL}') "
+            f"THEN CAST(TRY_CAST(trim({column}) AS DOUBLE) AS FLOAT) END)")
+
+
+def json_int_sql(column: str, booleans: bool = False) -> str:
+    number = (f"(CASE WHEN regexp_full_match({column}, '{_NUMBER_SQL}') "
+              f"THEN TRY_CAST(trunc(TRY_CAST(trim({column}) AS DOUBLE)) AS INTEGER) END)")
+    if not booleans:
+        return number
+    return (f"(CASE WHEN lower(trim({column})) = 'true' THEN 1 "
+            f"WHEN lower(trim({column})) = 'false' THEN 0 ELSE {number} END)")

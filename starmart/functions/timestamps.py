@@ -44,3 +44,20 @@ def utc_month(ts: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """Calendar day of a timestamp in UTC, as a DATE."""
     return F.to_date(_utc_wall_clock(ts))
+
+
+def review_date_sql(column: str) -> str:
+    """The same review date rule in DuckDB SQL, for reference queries (UTC TIMESTAMP or NULL)."""
+    c = column
+    return rf"""(CASE
+      WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        THEN CAST(TRY_CAST({c} AS DATE) AS TIMESTAMP)
+      WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,9}})?')
+        THEN TRY_CAST({c} AS TIMESTAMP)
+      WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+        THEN TRY_CAST(replace(regexp_extract({c}, '^(.*T[0-9:.]+)(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1), 'T', ' ') AS TIMESTAMP)
+             - to_minutes(CAST(CASE WHEN {c} LIKE '%Z' THEN 0
+                   ELSE (CASE WHEN substr({c}, -6, 1) = '-' THEN -1 ELSE 1 END)
+                        * (CAST(substr({c}, -5, 2) AS INTEGER) * 60 + CAST(substr({c}, -2, 2) AS INTEGER))
+                   END AS BIGINT))
+    END)"""

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.merge import latest_per_key, upsert
+from starmart.plans.staging import STAGING_CTES_SQL
 from starmart.schemas import BUSINESS_FIELDS, REVIEW_FIELDS
 from starmart.session import new_run_id
 from starmart.sources.catalog import Warehouse
-from starmart.sources.lines import business_line_records, review_line_records
+from starmart.sources.lines import (
+    PARSED_BUSINESS_LINES_CTE_SQL, PARSED_REVIEW_LINES_CTE_SQL, business_line_records,
+    review_line_records,
+)
 
 DELIVERY_ORDER = ("arrived_at", "line_id")
 
@@ -79,3 +83,77 @@ def refresh_review_years(wh: Warehouse, review_lines: DataFrame, years=(2024,))
         spark.catalog.dropTempView(view)
     wh.refresh(name)
     return spark.table(name)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _strip_with(sql: str) -> str:
+    """A CTE block without its leading WITH, to append to another WITH list."""
+    body = sql.strip()
+    return body[len("WITH"):] if body.upper().startswith("WITH") else body
+
+
+_REVIEW_COLS = ", ".join(REVIEW_FIELDS)
+_BUSINESS_COLS = ", ".join(BUSINESS_FIELDS)
+
+_MERGED_REVIEWS_CTE = f""",
+latest_review_lines AS (
+    SELECT * FROM typed_review_lines WHERE json_valid AND review_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrived_at DESC, line_id DESC) = 1
+),
+merged_reviews AS (
+    SELECT {", ".join(f"CASE WHEN l.review_id IS NOT NULL THEN l.{c} ELSE t.{c} END AS {c}" for c in REVIEW_FIELDS)}
+    FROM stg_reviews t LEFT JOIN latest_review_lines l ON t.review_id = l.review_id
+    UNION ALL
+    SELECT {_REVIEW_COLS} FROM latest_review_lines l
+    WHERE NOT EXISTS (SELECT 1 FROM stg_reviews t WHERE t.review_id = l.review_id)
+)
+"""
+
+_MERGED_BUSINESSES_CTE = f""",
+latest_business_lines AS (
+    SELECT * FROM typed_business_lines WHERE json_valid AND business_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY arrived_at DESC, line_id DESC) = 1
+),
+merged_businesses AS (
+    SELECT {", ".join(f"CASE WHEN l.business_id IS NOT NULL THEN l.{c} ELSE t.{c} END AS {c}" for c in BUSINESS_FIELDS)}
+    FROM stg_businesses t LEFT JOIN latest_business_lines l ON t.business_id = l.business_id
+    UNION ALL
+    SELECT {_BUSINESS_COLS} FROM latest_business_lines l
+    WHERE NOT EXISTS (SELECT 1 FROM stg_businesses t WHERE t.business_id = l.business_id)
+)
+"""
+
+_FEEDS_CTES = (STAGING_CTES_SQL.rstrip() + ",\n" + _strip_with(PARSED_REVIEW_LINES_CTE_SQL)
+               + ",\n" + _strip_with(PARSED_BUSINESS_LINES_CTE_SQL))
+
+REVIEW_UPSERT_SQL = _FEEDS_CTES + _MERGED_REVIEWS_CTE + "SELECT * FROM merged_reviews"
+
+BUSINESS_UPSERT_SQL = _FEEDS_CTES + _MERGED_BUSINESSES_CTE + "SELECT * FROM merged_businesses"
+
+REVIEW_YEAR_PARTITION_REFRESH_SQL = _FEEDS_CTES + f"""
+SELECT {_REVIEW_COLS} FROM stg_reviews WHERE review_year IS NULL OR review_year NOT IN (2024)
+UNION ALL
+SELECT {_REVIEW_COLS} FROM typed_review_lines WHERE json_valid AND review_year IN (2024)"""
+
+REVIEWS_OF_YEAR_SQL = STAGING_CTES_SQL + "SELECT * FROM stg_reviews WHERE review_year = 2023"
+
+REFRESH_MARTS_AFTER_DELIVERY_SQL = _FEEDS_CTES + _MERGED_REVIEWS_CTE + _MERGED_BUSINESSES_CTE + """,
+delivered_stats AS (
+    SELECT business_id, count(*) AS total_reviews, avg(stars) AS actual_avg_rating,
+           count(DISTINCT user_id) AS unique_customers
+    FROM merged_reviews WHERE business_id IS NOT NULL GROUP BY business_id HAVING count(*) >= 10
+),
+delivered_ranking AS (
+    SELECT b.business_id, b.name, b.city, b.state,
+           coalesce(CAST(round(CAST(s.actual_avg_rating AS DECIMAL(38, 10)), 2) AS DOUBLE), 0.0) AS avg_rating,
+           s.total_reviews, s.unique_customers, s.actual_avg_rating
+    FROM (SELECT DISTINCT business_id, name, city, state FROM merged_businesses) b
+    JOIN delivered_stats s ON b.business_id = s.business_id
+)
+SELECT business_id, name, city, state, avg_rating, total_reviews, unique_customers,
+       actual_avg_rating,
+       CASE WHEN avg_rating >= 4.5 THEN 'Elite' WHEN avg_rating >= 4.0 THEN 'Excellent'
+            WHEN avg_rating >= 3.5 THEN 'Good' WHEN avg_rating >= 3.0 THEN 'Average'
+            ELSE 'Below Average' END AS rating_category
+FROM delivered_ranking ORDER BY avg_rating DESC, total_reviews DESC, business_id"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.timestamps import review_date_sql
 from starmart.schemas import BUSINESS_FIELDS, REVIEW_FIELDS
 from starmart.sources.catalog import Warehouse
 
@@ -61,19 +62,7 @@ WITH stg_businesses AS (
     FROM businesses
 ),
 parsed_reviews AS (
-    SELECT *,
-        CASE
-          WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-            THEN CAST(TRY_CAST(date AS DATE) AS TIMESTAMP)
-          WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
-            THEN TRY_CAST(date AS TIMESTAMP)
-          WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
-            THEN TRY_CAST(replace(regexp_extract(date, '^(.*T[0-9:.]+)(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 'T', ' ') AS TIMESTAMP)
-                 - to_minutes(CAST(CASE WHEN date LIKE '%Z' THEN 0
-                          ELSE (CASE WHEN substr(date, -6, 1) = '-' THEN -1 ELSE 1 END)
-                               * (CAST(substr(date, -5, 2) AS INTEGER) * 60 + CAST(substr(date, -2, 2) AS INTEGER))
-                          END AS BIGINT))
-        END AS review_date
+    SELECT *, """ + review_date_sql("date") + r""" AS review_date
     FROM reviews
 ),
 stg_reviews AS (

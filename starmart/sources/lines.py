@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.casts import json_float, json_int
+from starmart.functions.casts import json_float, json_float_sql, json_int, json_int_sql
 from starmart.functions.json_lines import parse_json_object
-from starmart.functions.timestamps import parse_review_timestamp, utc_year
+from starmart.functions.timestamps import parse_review_timestamp, review_date_sql, utc_year
 from starmart.schemas import BUSINESS_FIELDS, LINE_FEED_SCHEMA, REVIEW_SOURCE_FIELDS
 
 FEED_COLUMNS = ("line_id", "source_file", "arrived_at")
@@ -97,3 +97,89 @@ def delivery_file_summary(review_lines: DataFrame, business_lines: DataFrame) ->
                         "first_arrival", "last_arrival"))
 
     return per_file(review_lines, "reviews").unionByName(per_file(business_lines, "businesses"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+# ``j`` is the line when it is exactly one valid JSON object, else NULL; extraction from NULL is
+# NULL, which gives the all-NULL columns of an unreadable line.
+
+def _object_or_null(table: str) -> str:
+    return (f"SELECT *, CASE WHEN json_valid(line) AND json_type(CASE WHEN json_valid(line) "
+            f"THEN line END) = 'OBJECT' THEN line END AS j FROM {table}")
+
+
+def _field(name: str) -> str:
+    return f"json_extract_string(j, '$.{name}')"
+
+
+PARSED_REVIEW_LINES_CTE_SQL = f"""
+WITH review_line_objects AS ({_object_or_null("review_lines")}),
+parsed_review_lines AS (
+    SELECT line_id, source_file, arrived_at, j IS NOT NULL AS json_valid,
+           {_field("review_id")} AS review_id, {_field("user_id")} AS user_id,
+           {_field("business_id")} AS business_id,
+           {json_float_sql(_field("stars"))} AS stars,
+           {json_int_sql(_field("useful"))} AS useful,
+           {json_int_sql(_field("funny"))} AS funny,
+           {json_int_sql(_field("cool"))} AS cool,
+           {_field("text")} AS text,
+           {review_date_sql(_field("date"))} AS review_date
+    FROM review_line_objects
+),
+typed_review_lines AS (
+    SELECT *, CAST(year(review_date) AS INTEGER) AS review_year FROM parsed_review_lines
+)
+"""
+
+PARSED_BUSINESS_LINES_CTE_SQL = f"""
+WITH business_line_objects AS ({_object_or_null("business_lines")}),
+typed_business_lines AS (
+    SELECT line_id, source_file, arrived_at, j IS NOT NULL AS json_valid,
+           {", ".join(f"{_field(c)} AS {c}" for c in ("business_id", "name", "address", "city", "state", "postal_code"))},
+           {json_float_sql(_field("latitude"))} AS latitude,
+           {json_float_sql(_field("longitude"))} AS longitude,
+           {json_float_sql(_field("stars"))} AS stars,
+           {json_int_sql(_field("review_count"), booleans=True)} AS review_count,
+           {json_int_sql(_field("is_open"), booleans=True)} AS is_open,
+           {_field("categories")} AS categories
+    FROM business_line_objects
+)
+"""
+
+PARSE_REVIEW_LINES_SQL = PARSED_REVIEW_LINES_CTE_SQL + """
+SELECT line_id, source_file, arrived_at, review_id, user_id, business_id, stars, useful, funny,
+       cool, text, review_date, review_year
+FROM typed_review_lines"""
+
+PARSE_BUSINESS_LINES_SQL = PARSED_BUSINESS_LINES_CTE_SQL + """
+SELECT line_id, source_file, arrived_at, business_id, name, address, city, state, postal_code,
+       latitude, longitude, stars, review_count, is_open, categories
+FROM typed_business_lines"""
+
+CORRUPT_REVIEW_LINES_SQL = f"""
+WITH o AS ({_object_or_null("review_lines")})
+SELECT line_id, source_file, arrived_at, line FROM o WHERE j IS NULL"""
+
+CORRUPT_BUSINESS_LINES_SQL = f"""
+WITH o AS ({_object_or_null("business_lines")})
+SELECT line_id, source_file, arrived_at, line FROM o WHERE j IS NULL"""
+
+DELIVERY_FILE_SUMMARY_SQL = f"""
+WITH r AS ({_object_or_null("review_lines")}), b AS ({_object_or_null("business_lines")})
+SELECT source_file, 'reviews' AS feed, count(*) AS n_lines,
+       count(*) FILTER (WHERE j IS NULL) AS n_corrupt, min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival
+FROM r GROUP BY source_file
+UNION ALL
+SELECT source_file, 'businesses', count(*), count(*) FILTER (WHERE j IS NULL), min(arrived_at),
+       max(arrived_at)
+FROM b GROUP BY source_file"""
+
+STREAM_REVIEW_LINES_INGEST_SQL = PARSED_REVIEW_LINES_CTE_SQL + """
+SELECT line_id, review_id, user_id, business_id, stars, useful, funny, cool, text, review_date,
+       review_year
+FROM typed_review_lines WHERE json_valid"""
+
+STREAM_BUSINESS_REVIEW_METRICS_SQL = PARSED_REVIEW_LINES_CTE_SQL + """
+SELECT business_id, count(*) AS n_reviews, avg(stars) AS avg_stars
+FROM typed_review_lines WHERE json_valid AND business_id IS NOT NULL GROUP BY business_id"""
