@@ -10,7 +10,7 @@ checkpoint folder, so a stopped or failed job resumes where it left off:
 * metrics     - running per-business counts and mean stars in the state store, published to a
                 snapshot table per micro-batch;
 * daily counts - reviews per review day in event-time windows, closed by a watermark, with
-                lines that arrive behind the watermark dropped.
+                lines that arrive after their day was closed dropped.
 """
 
 from __future__ import annotations
@@ -187,9 +187,10 @@ def start_daily_review_counts(lines: DataFrame, table_path: str, checkpoint: str
                               ) -> StreamingQuery:
     """Reviews per review day (UTC) in one-day event-time windows.
 
-    The watermark trails the latest review date seen by ``lateness``; a day is written once the
-    watermark passes its end, and lines whose review date is already behind the watermark are
-    dropped. The file sink appends each closed day exactly once.
+    The watermark trails the latest review date seen by ``lateness``. A day is written, once,
+    when the watermark passes its end; a line arriving after its day was written is dropped,
+    while a line within ``lateness`` of the newest review still counts. The file sink appends
+    each closed day exactly once.
     """
     counted = (review_line_records(lines)
                .where(F.col("json_valid") & F.col("review_date").isNotNull())
