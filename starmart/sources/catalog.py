@@ -104,6 +104,15 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
         return self.spark.table(name)
 
+    def table_from_query(self, name: str, select_sql: str, fmt: str = "parquet",
+                         compression: str = "snappy") -> DataFrame:
+        """Rebuild a table from a SQL SELECT (CTEs allowed): drop it, then CREATE TABLE AS."""
+        self.ensure_database(name.split(".")[0])
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING {fmt} "
+                       f"OPTIONS (compression '{compression}') AS {select_sql}")
+        return self.spark.table(name)
+
     def create_view(self, name: str, select_sql: str) -> DataFrame:
         """CREATE OR REPLACE VIEW in the catalog, creating its database first."""
         self.ensure_database(name.split(".")[0])
