@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.operators.merge import latest_per_key, upsert
 from starmart.plans.staging import STAGING_CTES_SQL
 from starmart.schemas import BUSINESS_FIELDS, REVIEW_FIELDS
-from starmart.session import new_run_id
 from starmart.sources.catalog import Warehouse
 from starmart.sources.lines import (
     PARSED_BUSINESS_LINES_CTE_SQL, PARSED_REVIEW_LINES_CTE_SQL, business_line_records,
@@ -63,24 +62,28 @@ def apply_business_delivery(wh: Warehouse, business_lines: DataFrame) -> DataFra
 def refresh_review_years(wh: Warehouse, review_lines: DataFrame, years=(2024,)) -> DataFrame:
     """Replace only the review_year partitions in ``years`` with the delivery's rows of those years.
 
-    Each year is an ``INSERT OVERWRITE ... PARTITION (review_year = y)``: the partition is
-    rebuilt from the delivered rows (emptied when the delivery has none) and every other
-    partition's files stay as they were.
+    One dynamic-partition overwrite rewrites exactly the partitions the delivery has rows for;
+    a requested year without delivered rows is dropped, since its old rows must go too. Every
+    other partition's files stay as they were.
     """
     spark = wh.spark
     name = wh.raw("reviews")
+    wanted = sorted({int(y) for y in years})
     rows = (review_line_records(review_lines)
-            .where(F.col("json_valid") & F.col("review_year").isin(list(years)))
+            .where(F.col("json_valid") & F.col("review_year").isin(wanted))
             .select(*REVIEW_FIELDS))
-    view = f"delivered_reviews_{new_run_id()}"
-    rows.createOrReplaceTempView(view)
+    delivered = {r.review_year for r in rows.select("review_year").distinct().collect()}
+    # insertInto takes the overwrite mode from the session only; set it for this write alone.
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
     try:
-        columns = ", ".join(REVIEW_FIELDS[:-1])
-        for year in sorted({int(y) for y in years}):
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (review_year = {year}) "
-                      f"SELECT {columns} FROM {view} WHERE review_year = {year}")
+        rows.write.mode("overwrite").insertInto(name)
     finally:
-        spark.catalog.dropTempView(view)
+        spark.conf.set(mode_key, previous)
+    for year in wanted:
+        if year not in delivered:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (review_year = {year})")
     wh.refresh(name)
     return spark.table(name)
 

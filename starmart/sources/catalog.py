@@ -68,11 +68,14 @@ class Warehouse:
 
     def write_table(self, df: DataFrame, name: str, fmt: str = "parquet",
                     compression: str = "snappy", partition_by=None, options=None) -> DataFrame:
-        """Replace a managed table (all partitions) and return it read back from the catalog."""
+        """Replace a managed table (all partitions) and return it read back from the catalog.
+
+        ``saveAsTable`` in overwrite mode replaces the whole table whatever the session's
+        partition overwrite mode. Writer options are stored with the table, so only the codec is
+        passed here; later partition-level inserts follow the session's setting.
+        """
         self.ensure_database(name.split(".")[0])
-        writer = (df.write.format(fmt).mode("overwrite")
-                  .option("compression", compression)
-                  .option("partitionOverwriteMode", "static"))
+        writer = df.write.format(fmt).mode("overwrite").option("compression", compression)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         if partition_by:

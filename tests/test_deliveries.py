@@ -103,3 +103,12 @@ def test_year_refresh_touches_only_those_partitions(spark):
     untouched = {p: m for p, m in before.items() if "review_year=2024" not in p}
     assert all(after.get(p) == m for p, m in untouched.items())
     assert table.count() == 5
+
+
+def test_year_refresh_without_delivered_rows_empties_the_year(spark):
+    wh = Warehouse.isolated(spark)
+    ingest.ingest_reviews(wh, raw_reviews(spark), preview_rows=0)
+    lines = feed(spark, [(1, 0, review_line("n1", 5, 0, date="2024-06-01 00:00:00"))])
+    result = deliveries.refresh_review_years(wh, lines, years=(2023, 2024))
+    got = sorted((r.review_id or "", r.review_year) for r in result.collect())
+    assert got == [("", 2021), ("k", 2020), ("n1", 2024)]

@@ -128,3 +128,29 @@ def test_preview_rows_are_real_rows(spark, sf001):
     source = {tuple(r) for r in jobs.staged(spark, sf001)[0]
               .select("business_id", "name", "city", "stars").collect()}
     assert all(tuple(r) in source for r in rows)
+
+
+def test_table_from_query_rebuilds_with_ctes(spark, sf001):
+    wh = Warehouse.isolated(spark)
+    ingest.ingest_reviews(wh, jobs.raw_reviews(spark, sf001), preview_rows=0)
+    sql = (f"WITH per_business AS (SELECT business_id, count(*) AS n FROM {wh.raw('reviews')} "
+           f"GROUP BY business_id) SELECT * FROM per_business WHERE n >= 10")
+    first = wh.table_from_query(wh.transform("busy_businesses"), sql).count()
+    again = wh.table_from_query(wh.transform("busy_businesses"), sql)
+    assert again.count() == first > 0
+    expected = jobs.review_metrics(spark, sf001).where("total_reviews >= 10").count()
+    assert first == expected
+
+
+def test_reingest_replaces_every_partition_even_in_dynamic_mode(spark, sf001):
+    wh = Warehouse.isolated(spark)
+    raw = jobs.raw_reviews(spark, sf001)
+    ingest.ingest_reviews(wh, raw, preview_rows=0)
+    one_year = raw.where(F.col("date").startswith("2015-"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        table = ingest.ingest_reviews(wh, one_year, preview_rows=0).table
+        assert {r.review_year for r in table.select("review_year").distinct().collect()} == {2015}
+        assert table.count() == one_year.count()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
