@@ -367,6 +367,11 @@ def corrupt_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                           wh.raw("quarantine_business_lines"))
 
 
+def delivery_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day of the review feed: lines, late lines, mean and largest delay in hours."""
+    return analytics.delivery_latency_profile(review_line_feed(spark, data_dir))
+
+
 def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.delivery_file_summary(review_line_feed(spark, data_dir),
                                        business_line_feed(spark, data_dir))

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.timestamps import utc_day
 from starmart.operators.aggregates import approx_distinct_customers
 from starmart.plans.marts import MARTS_CTES_SQL
 from starmart.plans.staging import STAGING_CTES_SQL
+from starmart.sources.lines import PARSED_REVIEW_LINES_CTE_SQL, review_line_records
 
 
 def _count():
@@ -252,3 +254,39 @@ SELECT review_id, business_id, date FROM parsed_reviews WHERE review_date IS NUL
 REVIEW_EXACT_DEDUP_SQL = STAGING_CTES_SQL + "SELECT DISTINCT * FROM stg_reviews"
 
 BUSINESS_EXACT_DEDUP_SQL = STAGING_CTES_SQL + "SELECT DISTINCT * FROM stg_businesses"
+
+
+# -- delivery latency ---------------------------------------------------------------------------
+
+LATE_AFTER_HOURS = 72.0
+
+
+def delivery_latency_profile(review_lines: DataFrame, late_after_hours: float = LATE_AFTER_HOURS
+                             ) -> DataFrame:
+    """Per UTC arrival day of the review feed: how long after its review date a line arrives.
+
+    Counts readable lines with a parseable review date, those arriving more than
+    ``late_after_hours`` after it, and the mean and largest delay in hours: the figures that size
+    a streaming watermark.
+    """
+    records = review_line_records(review_lines).where(
+        F.col("json_valid") & F.col("review_date").isNotNull())
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("review_date")) / F.lit(3_600_000_000.0)
+    return (records.withColumn("arrival_day", utc_day(F.col("arrived_at")))
+            .withColumn("delay_hours", delay)
+            .groupBy("arrival_day")
+            .agg(_count().alias("n_lines"),
+                 F.count_if(F.col("delay_hours") > late_after_hours).alias("n_late"),
+                 F.avg("delay_hours").alias("mean_delay_hours"),
+                 F.max("delay_hours").alias("max_delay_hours")))
+
+
+DELIVERY_LATENCY_PROFILE_SQL = PARSED_REVIEW_LINES_CTE_SQL + """,
+delays AS (
+    SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day,
+           (epoch_us(arrived_at) - epoch_us(review_date)) / 3600000000.0 AS delay_hours
+    FROM typed_review_lines WHERE json_valid AND review_date IS NOT NULL
+)
+SELECT arrival_day, count(*) AS n_lines, count(*) FILTER (WHERE delay_hours > 72) AS n_late,
+       avg(delay_hours) AS mean_delay_hours, max(delay_hours) AS max_delay_hours
+FROM delays GROUP BY arrival_day"""

@@ -65,6 +65,7 @@ CASES = [
     (jobs.review_year_partition_refresh, deliveries.REVIEW_YEAR_PARTITION_REFRESH_SQL),
     (jobs.reviews_of_year, deliveries.REVIEWS_OF_YEAR_SQL),
     (jobs.refresh_marts_after_delivery, deliveries.REFRESH_MARTS_AFTER_DELIVERY_SQL),
+    (jobs.delivery_latency_profile, analytics.DELIVERY_LATENCY_PROFILE_SQL),
 ]
 
 
