@@ -18,7 +18,7 @@ from starmart.operators.quality import MART_GATE, STAGING_GATE, check_report, qu
 from starmart import streaming
 from starmart.plans import analytics, checks, deliveries, ingest, marts, refresh, staging
 from starmart.session import checkpoint_root
-from starmart.sources import exports, lines, sinks
+from starmart.sources import exports, landing, lines, sinks
 from starmart.sources.catalog import Warehouse
 
 
@@ -454,12 +454,21 @@ def stream_business_review_metrics(spark: SparkSession, data_dir: str) -> DataFr
     return streaming.business_metrics(spark, snapshots)
 
 
-def stream_daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews per review day from the line stream, days closed by a three-day watermark."""
+def stream_daily_review_counts(spark: SparkSession, data_dir: str,
+                               replay_files: int = 20) -> DataFrame:
+    """Reviews per review day from the line stream, days closed by a three-day watermark.
+
+    The stored feed is replayed into a landing folder as ``replay_files`` files in line_id
+    order and read one file per micro-batch, so the watermark advances as deliveries arrive and
+    lines arriving after their day was closed are dropped.
+    """
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "daily_review_counts")
-    streaming.start_daily_review_counts(_review_line_stream(spark, data_dir), out,
-                                        checkpoint).awaitTermination()
+    landing.replay_feed(spark, review_line_feed(spark, data_dir), wh.path("landing", "reviews"),
+                        replay_files)
+    stream = streaming.read_line_stream(spark, wh.path("landing", "reviews"),
+                                        max_files_per_trigger=1)
+    streaming.start_daily_review_counts(stream, out, checkpoint).awaitTermination()
     return spark.read.schema(
         "review_day date, window_start timestamp, window_end timestamp, n_reviews bigint"
     ).parquet(out)

@@ -119,3 +119,25 @@ def test_daily_counts_drop_lines_behind_the_watermark(spark, scratch_dir):
     assert got.get("2024-07-02") == 1
     # The watermark ends at 07-12 09:00 minus three days: later days are still open.
     assert "2024-07-10" not in got and "2024-07-12" not in got
+
+
+def test_replay_keeps_line_order_across_files(spark, sf001, scratch_dir):
+    from starmart.sources import landing
+    feed_df = jobs.review_line_feed(spark, sf001)
+    parts = landing.replay_feed(spark, feed_df, f"{scratch_dir}/landing", 5)
+    assert len(parts) == 5
+    bounds = [spark.read.parquet(p).agg(F.min("line_id"), F.max("line_id")).first() for p in parts]
+    assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
+    assert sum(spark.read.parquet(p).count() for p in parts) == feed_df.count()
+
+
+def test_daily_counts_job_never_overcounts_and_drops_only_late_lines(spark, sf001):
+    got = {r.review_day: r.n_reviews for r in jobs.stream_daily_review_counts(spark, sf001).collect()}
+    records = (lines.review_line_records(jobs.review_line_feed(spark, sf001))
+               .where(F.col("json_valid") & F.col("review_date").isNotNull()))
+    truth = {r.d: r.n for r in records.groupBy(F.to_date("review_date").alias("d"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got and all(got[day] <= truth[day] for day in got)
+    newest = records.agg(F.max("review_date")).first()[0].date()
+    assert all((newest - day).days >= 3 for day in got)
+    assert sum(got.values()) < sum(truth.values())  # some deliveries arrive after their day closed
