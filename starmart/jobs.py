@@ -9,18 +9,22 @@ analytic jobs return lazy plans over the typed exports.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import streaming
 from starmart.operators.aggregates import distinct_customers as _distinct_customers
 from starmart.operators.aggregates import review_metrics as _review_metrics
 from starmart.operators.quality import MART_GATE, STAGING_GATE, check_report, quality_gate
-from starmart import streaming
 from starmart.plans import analytics, checks, deliveries, ingest, marts, refresh, staging
 from starmart.session import checkpoint_root
 from starmart.sources import exports, landing, lines, sinks
 from starmart.sources.catalog import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 # -- inputs -----------------------------------------------------------------------------------
 
@@ -140,7 +144,9 @@ def fact_reviews(spark: SparkSession, data_dir: str, files: int = ingest.FACT_FI
     """Write every staged review to the fact table over ``files`` files; return the table."""
     wh = Warehouse.isolated(spark)
     _, stg_r = staged(spark, data_dir)
-    return ingest.write_fact_table(wh, marts.fact_reviews(stg_r), files=files).table
+    written = ingest.write_fact_table(wh, marts.fact_reviews(stg_r), files=files)
+    log.info("fact_reviews: %d rows written over %d files", written.rows_written, files)
+    return written.table
 
 
 def fact_reviews_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,9 +444,9 @@ def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.isolated(spark)
     base = ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0).table
     out, checkpoint = _stream_dirs(spark, wh, "review_upsert")
-    snapshots = streaming.SnapshotTable(spark, out)
+    snapshots = streaming.SnapshotTable(spark, f"{out}/reviews")
     streaming.start_review_upsert(spark, _review_line_stream(spark, data_dir), base, snapshots,
-                                  checkpoint).awaitTermination()
+                                  checkpoint, f"{out}/quarantine").awaitTermination()
     return streaming.upserted_reviews(snapshots, base)
 
 
@@ -455,7 +461,7 @@ def stream_business_review_metrics(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_daily_review_counts(spark: SparkSession, data_dir: str,
-                               replay_files: int = 20) -> DataFrame:
+                               replay_files: int = 10) -> DataFrame:
     """Reviews per review day from the line stream, days closed by a three-day watermark.
 
     The stored feed is replayed into a landing folder as ``replay_files`` files in line_id

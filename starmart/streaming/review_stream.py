@@ -105,18 +105,21 @@ def merge_if_newer(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def start_review_upsert(spark: SparkSession, lines: DataFrame, base_reviews: DataFrame,
-                        snapshots: SnapshotTable, checkpoint: str,
+                        snapshots: SnapshotTable, checkpoint: str, quarantine_path: str,
                         available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of delivered lines into the review table by review_id.
 
     Snapshot N = merge(newest committed snapshot before N, or the base table, batch N), so a
-    replayed batch rebuilds the same snapshot.
+    replayed batch rebuilds the same snapshot. Unreadable lines of batch N go to the quarantine
+    folder ``batch_id=N``, which a replay overwrites with the same lines.
     """
     base = base_reviews.select(*REVIEW_FIELDS,
                                F.lit(None).cast("timestamp").alias("_applied_at"),
                                F.lit(None).cast("bigint").alias("_applied_line"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        (corrupt_lines(batch).write.mode("overwrite").option("compression", "snappy")
+         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
         records = (review_line_records(batch).where(F.col("json_valid"))
                    .withColumn("_applied_at", F.col("arrived_at"))
                    .withColumn("_applied_line", F.col("line_id")))
