@@ -6,13 +6,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. UTC fixes the calendar of review dates; AQE re-plans joins and
-# coalesces shuffle partitions at run time from measured sizes; the web UI stays off.
+# Settings every job relies on. UTC fixes the calendar of review dates. AQE re-plans joins from
+# measured sizes, splits skewed join partitions and coalesces small shuffle partitions towards
+# the advisory size; with parallelismFirst off it honours that size instead of the core count.
+# Streaming state (running metrics, open daily windows) lives in RocksDB, off the JVM heap and
+# checkpointed incrementally. The web UI stays off.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
