@@ -87,24 +87,21 @@ class Warehouse:
                       compression: str = "snappy", partition_by=None) -> DataFrame:
         """Replace a table with rows that may be computed from the table itself.
 
-        Spark refuses to overwrite a table it is reading, so the new rows are written to a
-        sibling table first, which also cuts the lineage back to the old table. A failure while
-        writing it leaves the old table untouched. An unpartitioned table is then swapped in by
-        rename. A partitioned table keeps per-partition locations in the catalog that a rename
-        would leave behind, so it is overwritten from the sibling, which is dropped afterwards;
-        until then the sibling still holds the complete new rows.
+        Spark refuses to overwrite a table it is reading, so the new rows are written once, to a
+        sibling table, which also cuts the lineage back to the old table; a failure while writing
+        leaves the old table untouched. The sibling is then renamed into place. A rename moves
+        the files but leaves the old partition locations in the catalog, so a partitioned table's
+        partitions are re-synchronised from its folder (metadata only, no data is copied).
         """
         database, table = name.split(".")
         staged = f"{database}.{table}__next_{new_run_id()}"
         self.write_table(df, staged, fmt=fmt, compression=compression, partition_by=partition_by)
-        if partition_by:
-            self.write_table(self.spark.table(staged), name, fmt=fmt, compression=compression,
-                             partition_by=partition_by)
-            self.spark.sql(f"DROP TABLE {staged}")
-            return self.spark.table(name)
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        self.refresh(name)
         return self.spark.table(name)
 
     def table_from_query(self, name: str, select_sql: str, fmt: str = "parquet",
