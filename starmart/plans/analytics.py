@@ -283,7 +283,7 @@ def delivery_latency_profile(review_lines: DataFrame, late_after_hours: float =
 
 DELIVERY_LATENCY_PROFILE_SQL = PARSED_REVIEW_LINES_CTE_SQL + """,
 delays AS (
-    SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day,
+    SELECT CAST(arrived_at AS DATE) AS arrival_day,
            (epoch_us(arrived_at) - epoch_us(review_date)) / 3600000000.0 AS delay_hours
     FROM typed_review_lines WHERE json_valid AND review_date IS NOT NULL
 )

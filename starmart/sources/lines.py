@@ -104,7 +104,9 @@ def delivery_file_summary(review_lines: DataFrame, business_lines: DataFrame) ->
 # NULL, which gives the all-NULL columns of an unreadable line.
 
 def _object_or_null(table: str) -> str:
-    return (f"SELECT *, CASE WHEN json_valid(line) AND json_type(CASE WHEN json_valid(line) "
+    """Feed rows with ``arrived_at`` as a UTC wall-clock TIMESTAMP and ``j`` as above."""
+    return (f"SELECT * REPLACE (timezone('UTC', arrived_at) AS arrived_at), "
+            f"CASE WHEN json_valid(line) AND json_type(CASE WHEN json_valid(line) "
             f"THEN line END) = 'OBJECT' THEN line END AS j FROM {table}")
 
 
