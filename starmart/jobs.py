@@ -429,24 +429,36 @@ def _review_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.read_line_stream(spark, data_dir, file_glob="review_lines.parquet")
 
 
-def stream_review_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream delivered review lines into a review_year-partitioned table until caught up."""
+def _replayed_line_stream(spark: SparkSession, wh: Warehouse, data_dir: str,
+                          files: int) -> DataFrame:
+    """The stored review feed replayed as ``files`` deliveries in line_id order, one per batch."""
+    folder = wh.path("landing", "reviews")
+    landing.replay_feed(spark, review_line_feed(spark, data_dir), folder, files)
+    return streaming.read_line_stream(spark, folder, max_files_per_trigger=1)
+
+
+def stream_review_lines_ingest(spark: SparkSession, data_dir: str,
+                               replay_files: int = 4) -> DataFrame:
+    """Stream delivered review lines, in line_id order, into a review_year-partitioned table."""
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "review_lines_ingest")
-    streams = streaming.start_review_ingest(_review_line_stream(spark, data_dir),
-                                            f"{out}/reviews", f"{out}/quarantine", checkpoint)
+    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    streams = streaming.start_review_ingest(stream, f"{out}/reviews", f"{out}/quarantine",
+                                            checkpoint)
     streams.await_all()
     return spark.read.parquet(f"{out}/reviews")
 
 
-def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream delivered review lines, merging each micro-batch into the loaded review table."""
+def stream_review_upsert(spark: SparkSession, data_dir: str, replay_files: int = 4) -> DataFrame:
+    """Stream delivered review lines in line_id order, merging each micro-batch by review_id
+    into the loaded review table."""
     wh = Warehouse.isolated(spark)
     base = ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0).table
     out, checkpoint = _stream_dirs(spark, wh, "review_upsert")
     snapshots = streaming.SnapshotTable(spark, f"{out}/reviews")
-    streaming.start_review_upsert(spark, _review_line_stream(spark, data_dir), base, snapshots,
-                                  checkpoint, f"{out}/quarantine").awaitTermination()
+    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    streaming.start_review_upsert(spark, stream, base, snapshots, checkpoint,
+                                  f"{out}/quarantine").awaitTermination()
     return streaming.upserted_reviews(snapshots, base)
 
 
@@ -470,10 +482,7 @@ def stream_daily_review_counts(spark: SparkSession, data_dir: str,
     """
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "daily_review_counts")
-    landing.replay_feed(spark, review_line_feed(spark, data_dir), wh.path("landing", "reviews"),
-                        replay_files)
-    stream = streaming.read_line_stream(spark, wh.path("landing", "reviews"),
-                                        max_files_per_trigger=1)
+    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
     streaming.start_daily_review_counts(stream, out, checkpoint).awaitTermination()
     return spark.read.schema(
         "review_day date, window_start timestamp, window_end timestamp, n_reviews bigint"
