@@ -32,7 +32,7 @@ def canon(value):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(value, dt.date):
-        return value.isoformat()
+        return pd.Timestamp(value).isoformat()
     return str(value)
 
 
