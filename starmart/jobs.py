@@ -455,9 +455,9 @@ def stream_review_upsert(spark: SparkSession, data_dir: str, replay_files: int =
     wh = Warehouse.isolated(spark)
     base = ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0).table
     out, checkpoint = _stream_dirs(spark, wh, "review_upsert")
-    snapshots = streaming.SnapshotTable(spark, f"{out}/reviews")
+    snapshots = streaming.SnapshotTable(spark, f"{out}/winners")
     stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
-    streaming.start_review_upsert(spark, stream, base, snapshots, checkpoint,
+    streaming.start_review_upsert(spark, stream, snapshots, checkpoint,
                                   f"{out}/quarantine").awaitTermination()
     return streaming.upserted_reviews(snapshots, base)
 

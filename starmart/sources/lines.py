@@ -23,18 +23,23 @@ def read_line_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_FEED_SCHEMA).parquet(path)
 
 
-def _with_record(lines: DataFrame, fields) -> DataFrame:
+def _with_record(lines: DataFrame, fields, keep_line: bool = False) -> DataFrame:
     record, valid = parse_json_object(F.col("line"), fields)
-    return lines.select(*FEED_COLUMNS, record.alias("_record"), valid.alias("json_valid"))
+    carried = FEED_COLUMNS + (("line",) if keep_line else ())
+    return lines.select(*carried, record.alias("_record"), valid.alias("json_valid"))
 
 
-def review_line_records(lines: DataFrame) -> DataFrame:
-    """Typed review columns of every line, plus ``json_valid`` (false for unreadable lines)."""
-    parsed = _with_record(lines, REVIEW_SOURCE_FIELDS)
+def review_line_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Typed review columns of every line, plus ``json_valid`` (false for unreadable lines).
+
+    With ``keep_line`` the raw text stays as well, for quarantining unreadable lines from the
+    same parse.
+    """
+    parsed = _with_record(lines, REVIEW_SOURCE_FIELDS, keep_line)
     rec = F.col("_record")
     review_date = parse_review_timestamp(rec["date"])
     return parsed.select(
-        *FEED_COLUMNS,
+        *FEED_COLUMNS, *(("line",) if keep_line else ()),
         rec["review_id"].alias("review_id"),
         rec["user_id"].alias("user_id"),
         rec["business_id"].alias("business_id"),

@@ -6,7 +6,8 @@ checkpoint folder, so a stopped or failed job resumes where it left off:
 
 * ingest      - valid lines appended to a review_year-partitioned table, unreadable lines to a
                 quarantine table (file sinks: exactly-once through their commit logs);
-* upsert      - each micro-batch merged by review_id into snapshot tables (replay-safe);
+* upsert      - each micro-batch merged by review_id into a replay-safe snapshot of the
+                delivered winners, which the review table is read through;
 * metrics     - running per-business counts and mean stars in the state store, published to a
                 snapshot table per micro-batch;
 * daily counts - reviews per review day in event-time windows, closed by a watermark, with
@@ -86,48 +87,57 @@ def start_review_ingest(lines: DataFrame, table_path: str, quarantine_path: str,
 # -- upsert ------------------------------------------------------------------------------------
 
 def merge_if_newer(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge delivered winners into a stamped review snapshot.
+    """Merge delivered winners into a stamped table of earlier winners (one row per review_id).
 
-    A matching row is replaced only when the incoming (arrived_at, line_id) is greater than the
-    stamp of the delivery already applied to it, so a line that arrives late with an earlier
-    arrival time never wins; rows loaded from the bulk export carry no stamp and always yield.
+    A review already present is replaced only when the incoming (arrived_at, line_id) is greater
+    than the stamp of the delivery applied before, so a line that arrives late with an earlier
+    arrival time never wins.
     """
     columns = list(REVIEW_FIELDS) + list(STAMP_COLUMNS)
-    stamps = current.select("review_id", *[F.col(c).alias(f"_cur{c}") for c in STAMP_COLUMNS]) \
-        .where(F.col("review_id").isNotNull()) \
-        .groupBy("review_id").agg(F.max(F.struct("_cur_applied_at", "_cur_applied_line"))
-                                  .alias("_cur"))
+    stamps = current.select("review_id", F.struct(*[F.col(c).alias(f"_cur{c}")
+                                                   for c in STAMP_COLUMNS]).alias("_cur"))
     newer = (incoming.join(stamps, on="review_id", how="left")
-             .where(F.col("_cur._cur_applied_at").isNull()
+             .where(F.col("_cur").isNull()
                     | (F.struct("_applied_at", "_applied_line") > F.col("_cur")))
              .select(*columns))
     return upsert(current.select(*columns), newer, "review_id", columns)
 
 
-def start_review_upsert(spark: SparkSession, lines: DataFrame, base_reviews: DataFrame,
-                        snapshots: SnapshotTable, checkpoint: str, quarantine_path: str,
+WINNER_SCHEMA = ("review_id string, user_id string, business_id string, stars float, "
+                 "useful int, funny int, cool int, text string, review_date timestamp, "
+                 "review_year int, _applied_at timestamp, _applied_line bigint")
+
+
+def start_review_upsert(spark: SparkSession, lines: DataFrame, snapshots: SnapshotTable,
+                        checkpoint: str, quarantine_path: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of delivered lines into the review table by review_id.
+    """Merge every micro-batch of delivered lines, by review_id, into the delivered winners.
 
-    Snapshot N = merge(newest committed snapshot before N, or the base table, batch N), so a
-    replayed batch rebuilds the same snapshot. Unreadable lines of batch N go to the quarantine
-    folder ``batch_id=N``, which a replay overwrites with the same lines.
+    The winners hold, per review_id, the delivered version that wins (greatest arrival time,
+    then line id) with its stamp. Snapshot N = merge(newest committed snapshot before N, batch N),
+    so a replayed batch rebuilds the same snapshot, and its cost grows with the delivered ids,
+    not with the review table. Unreadable lines of batch N go to the quarantine folder
+    ``batch_id=N``, which a replay overwrites with the same lines.
     """
-    base = base_reviews.select(*REVIEW_FIELDS,
-                               F.lit(None).cast("timestamp").alias("_applied_at"),
-                               F.lit(None).cast("bigint").alias("_applied_line"))
-
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        (corrupt_lines(batch).write.mode("overwrite").option("compression", "snappy")
-         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
-        records = (review_line_records(batch).where(F.col("json_valid"))
-                   .withColumn("_applied_at", F.col("arrived_at"))
-                   .withColumn("_applied_line", F.col("line_id")))
-        winners = latest_per_key(records, "review_id", DELIVERY_ORDER,
-                                 list(REVIEW_FIELDS) + list(STAMP_COLUMNS))
-        previous = snapshots.latest(before=batch_id)
-        current = base if previous is None else snapshots.read(previous)
-        snapshots.write(merge_if_newer(current, winners), batch_id)
+        # Parsed once, used by both outputs of the micro-batch.
+        records = review_line_records(batch, keep_line=True).persist()
+        try:
+            (records.where(~F.col("json_valid")).select("line_id", "source_file", "arrived_at",
+                                                        "line")
+             .write.mode("overwrite").option("compression", "snappy")
+             .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+            valid = (records.where(F.col("json_valid"))
+                     .withColumn("_applied_at", F.col("arrived_at"))
+                     .withColumn("_applied_line", F.col("line_id")))
+            winners = latest_per_key(valid, "review_id", DELIVERY_ORDER,
+                                     list(REVIEW_FIELDS) + list(STAMP_COLUMNS))
+            previous = snapshots.latest(before=batch_id)
+            current = (spark.createDataFrame([], WINNER_SCHEMA) if previous is None
+                       else snapshots.read(previous))
+            snapshots.write(merge_if_newer(current, winners), batch_id)
+        finally:
+            records.unpersist()
 
     return _trigger(
         lines.writeStream.foreachBatch(merge_batch)
@@ -136,11 +146,17 @@ def start_review_upsert(spark: SparkSession, lines: DataFrame, base_reviews: Dat
 
 
 def upserted_reviews(snapshots: SnapshotTable, base_reviews: DataFrame) -> DataFrame:
-    """The review table after every committed micro-batch (the base table before any)."""
+    """The review table after every committed micro-batch: the bulk rows merged with the winners.
+
+    Every bulk row whose review_id won a delivery is replaced by it (all copies), the other
+    bulk rows stay, and delivered reviews unknown to the bulk table are added once. Folding the
+    winners into the stored table (a batch upsert) compacts it.
+    """
     version = snapshots.latest()
     if version is None:
         return base_reviews.select(*REVIEW_FIELDS)
-    return snapshots.read(version).select(*REVIEW_FIELDS)
+    return upsert(base_reviews.select(*REVIEW_FIELDS),
+                  snapshots.read(version).select(*REVIEW_FIELDS), "review_id", REVIEW_FIELDS)
 
 
 # -- running metrics ---------------------------------------------------------------------------

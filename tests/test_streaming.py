@@ -53,7 +53,7 @@ def test_stream_upsert_equals_batch_merge_across_restarts(spark, sf001, scratch_
     for i, part in enumerate(slices(feed_df, 3)):
         land(part, landing, i)
         stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
-        streaming.start_review_upsert(spark, stream, base, snapshots, ck,
+        streaming.start_review_upsert(spark, stream, snapshots, ck,
                                       f"{scratch_dir}/quarantine").awaitTermination()
     got = streaming.upserted_reviews(snapshots, base)
     expected = deliveries.merge_review_lines(base, feed_df)
@@ -79,7 +79,7 @@ def test_late_line_with_earlier_arrival_does_not_win(spark, scratch_dir):
     for i, part in enumerate((first, late)):
         land(part, landing, i)
         stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
-        streaming.start_review_upsert(spark, stream, base, snapshots, ck,
+        streaming.start_review_upsert(spark, stream, snapshots, ck,
                                       f"{scratch_dir}/quarantine").awaitTermination()
     [row] = streaming.upserted_reviews(snapshots, base).collect()
     assert row.stars == 5.0
