@@ -50,7 +50,7 @@ def to_int(column: Column, source_type: DataType, booleans: bool = False) -> Col
     return column.try_cast("int")
 
 
-# The same lenient casts in DuckDB SQL, for reference queries.
+# The same lenient casts in DuckDB SQL, for the SQL statements of expected results.
 _NUMBER_SQL = r"\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*"
 
 

@@ -47,7 +47,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def review_date_sql(column: str) -> str:
-    """The same review date rule in DuckDB SQL, for reference queries (UTC TIMESTAMP or NULL)."""
+    """The same review date rule in DuckDB SQL, for SQL statements of expected results (UTC TIMESTAMP or NULL)."""
     c = column
     return rf"""(CASE
       WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

@@ -166,7 +166,7 @@ def exact_dedup(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+# -- the same results in DuckDB SQL -------------------------------------------------------------
 
 REVIEWS_PER_YEAR_SQL = STAGING_CTES_SQL + """
 SELECT review_year, count(*) AS n_reviews, count(DISTINCT business_id) AS n_businesses,

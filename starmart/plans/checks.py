@@ -115,7 +115,7 @@ def mart_gate_report(dim: DataFrame, fact: DataFrame) -> DataFrame:
     return check_report({"dim_business": dim, "fact_reviews": fact}, MART_GATE)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+# -- the same results in DuckDB SQL -------------------------------------------------------------
 
 REVIEW_ID_NULL_VIOLATIONS_SQL = STAGING_CTES_SQL + """
 SELECT * FROM stg_reviews WHERE review_id IS NULL"""

@@ -88,7 +88,7 @@ def refresh_review_years(wh: Warehouse, review_lines: DataFrame, years=(2024,))
     return spark.table(name)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+# -- the same results in DuckDB SQL -------------------------------------------------------------
 
 def _strip_with(sql: str) -> str:
     """A CTE block without its leading WITH, to append to another WITH list."""

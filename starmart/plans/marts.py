@@ -101,7 +101,7 @@ def rating_tier_by_state(top_rated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_businesses"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+# -- the same results in DuckDB SQL -------------------------------------------------------------
 
 _METRICS_CTE = """,
 metrics AS (

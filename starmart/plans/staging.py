@@ -50,7 +50,7 @@ def staging_audit(wh: Warehouse) -> DataFrame:
     ]).drop("layer")
 
 
-# DuckDB over the raw export tables: the typed staging relations every other reference query
+# DuckDB over the raw export tables: the typed staging relations every other DuckDB statement
 # starts from. Review dates accept 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS[.f]' (UTC) and ISO 8601
 # with 'T' and an offset, converted to UTC.
 STAGING_CTES_SQL = r"""

@@ -104,7 +104,7 @@ def delivery_file_summary(review_lines: DataFrame, business_lines: DataFrame) ->
     return per_file(review_lines, "reviews").unionByName(per_file(business_lines, "businesses"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------------
+# -- the same results in DuckDB SQL -------------------------------------------------------------
 # ``j`` is the line when it is exactly one valid JSON object, else NULL; extraction from NULL is
 # NULL, which gives the all-NULL columns of an unreadable line.
 

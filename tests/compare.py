@@ -49,7 +49,7 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
         only_left = sorted(set(left) - set(right))[:3]
         only_right = sorted(set(right) - set(left))[:3]
         raise AssertionError(f"{len(left)} vs {len(right)} rows; only in Spark: {only_left}; "
-                             f"only in reference: {only_right}")
+                             f"only in DuckDB: {only_right}")
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

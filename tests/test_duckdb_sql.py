@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB on the samples."""
+"""Every job with a DuckDB statement of its result returns the same rows on the samples."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, folder_name, job, sql, request):
+def test_matches_duckdb_sql(spark, folder_name, job, sql, request):
     folder = request.getfixturevalue("sf001" if folder_name == "sf0.01" else "odd")
     expected = duck_for(folder).execute(sql).fetchdf()
     assert_same_rows(job(spark, folder), expected)
