@@ -60,23 +60,41 @@ def null_key_counts(stg_businesses: DataFrame, stg_reviews: DataFrame, dim: Data
             .unionByName(null_key_check(fact, "fact_reviews", "review_id")))
 
 
-def _test_row(name: str, relation: str, column: str, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(name).alias("test_name"), F.lit(relation).alias("relation"),
-        F.lit(column).alias("column_name"), F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"))
+def _test_rows(counts: DataFrame, tests) -> DataFrame:
+    """Rows of (test_name, relation, column_name, failures, status) from one row of counts.
 
-
-def _not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-
-
-def _unique(df: DataFrame, column: str) -> DataFrame:
-    return duplicate_keys(df, column).agg(F.count(F.lit(1)).alias("failures"))
-
-
-def _in_range(df: DataFrame, column: str, low, high) -> DataFrame:
-    return accepted_range(df, column, low, high).agg(F.count(F.lit(1)).alias("failures"))
+    ``tests`` lists (test name, relation, column, count column); the rows come out of the single
+    counts row with ``inline``, so the checked relation is read once for all of them.
+    """
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("test_name"), F.lit(relation).alias("relation"),
+                 F.lit(column).alias("column_name"),
+                 F.col(count).cast("bigint").alias("failures"))
+        for name, relation, column, count in tests])
+    return (counts.select(F.inline(rows))
+            .withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS"))
+                        .otherwise(F.lit("FAIL"))))
+
+
+def key_and_range_failures(df: DataFrame, key: str, column: str, low, high) -> DataFrame:
+    """One row from one scan: NULL keys, repeated non-NULL keys, distinct values out of range.
+
+    ``GROUPING SETS ((key), (bad value))`` feeds both groupings from the same scan and shuffle:
+    the key grouping gives the NULL-key row count and the keys on more than one row (partially
+    aggregated, so a hot key is combined before the shuffle); the value grouping gives the
+    distinct non-NULL values outside the inclusive bounds.
+    """
+    bad = F.when(F.col(column).isNotNull() & ~F.col(column).between(low, high), F.col(column))
+    grouped = (df.select(F.col(key).alias("_key"), bad.alias("_bad"))
+               .groupingSets([["_key"], ["_bad"]], "_key", "_bad")
+               .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")))
+    by_key = F.col("_set") == 1   # grouped by _key, _bad aggregated away
+    by_bad = F.col("_set") == 2   # grouped by _bad
+    return grouped.agg(
+        F.coalesce(F.sum(F.when(by_key & F.col("_key").isNull(), F.col("_n"))), F.lit(0))
+        .alias("nulls"),
+        F.count_if(by_key & F.col("_key").isNotNull() & (F.col("_n") > 1)).alias("repeated"),
+        F.count_if(by_bad & F.col("_bad").isNotNull()).alias("out_of_range"))
 
 
 def model_test_suite(stg_businesses: DataFrame, stg_reviews: DataFrame, dim: DataFrame,
@@ -84,28 +102,24 @@ def model_test_suite(stg_businesses: DataFrame, stg_reviews: DataFrame, dim: Dat
     """The eight declared data tests, one row each with its failure count and status.
 
     not_null counts NULL rows; unique counts distinct non-NULL values on more than one row;
-    accepted_range counts distinct non-NULL values outside the inclusive bounds.
+    accepted_range counts distinct non-NULL values outside the inclusive bounds. Each relation
+    is scanned once for all of its tests.
     """
-    tests = [
-        _test_row("not_null_dim_business_business_id", "dim_business", "business_id",
-                  _not_null(dim, "business_id")),
-        _test_row("unique_dim_business_business_id", "dim_business", "business_id",
-                  _unique(dim, "business_id")),
-        _test_row("accepted_range_dim_business_avg_rating", "dim_business", "avg_rating",
-                  _in_range(dim, "avg_rating", *AVG_RATING_RANGE)),
-        _test_row("not_null_fact_reviews_review_id", "fact_reviews", "review_id",
-                  _not_null(fact, "review_id")),
-        _test_row("unique_fact_reviews_review_id", "fact_reviews", "review_id",
-                  _unique(fact, "review_id")),
-        _test_row("accepted_range_fact_reviews_stars", "fact_reviews", "stars",
-                  _in_range(fact, "stars", *STARS_RANGE)),
-        _test_row("source_not_null_stg_businesses_business_id", "stg_businesses", "business_id",
-                  _not_null(stg_businesses, "business_id")),
-        _test_row("source_not_null_stg_reviews_review_id", "stg_reviews", "review_id",
-                  _not_null(stg_reviews, "review_id")),
-    ]
-    report = tests[0]
-    for part in tests[1:]:
+    def tests_of(df, relation, key, column, low, high):
+        counts = key_and_range_failures(df, key, column, low, high)
+        return _test_rows(counts, [
+            (f"not_null_{relation}_{key}", relation, key, "nulls"),
+            (f"unique_{relation}_{key}", relation, key, "repeated"),
+            (f"accepted_range_{relation}_{column}", relation, column, "out_of_range")])
+
+    def not_null(df, relation, key):
+        counts = df.agg(F.count_if(F.col(key).isNull()).alias("nulls"))
+        return _test_rows(counts, [(f"source_not_null_{relation}_{key}", relation, key, "nulls")])
+
+    report = tests_of(dim, "dim_business", "business_id", "avg_rating", *AVG_RATING_RANGE)
+    for part in (tests_of(fact, "fact_reviews", "review_id", "stars", *STARS_RANGE),
+                 not_null(stg_businesses, "stg_businesses", "business_id"),
+                 not_null(stg_reviews, "stg_reviews", "review_id")):
         report = report.unionByName(part)
     return report
 
