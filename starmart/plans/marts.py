@@ -28,16 +28,34 @@ def top_rated_order():
             F.col("city").asc_nulls_first(), F.col("state").asc_nulls_first())
 
 
-def dim_business(stg_businesses: DataFrame, stg_reviews: DataFrame,
-                 fill_missing: bool = False) -> DataFrame:
+def business_review_stats(stg_reviews: DataFrame) -> DataFrame:
+    """Per non-NULL business_id: review rows, unrounded mean of non-NULL stars, distinct users.
+
+    Both the dimension and the ranking are derived from these figures; a refresh computes them
+    once (one pass over the reviews) and stores them.
+    """
+    return (stg_reviews.where(F.col("business_id").isNotNull())
+            .groupBy("business_id")
+            .agg(F.count(F.lit(1)).alias("total_reviews"),
+                 F.avg("stars").alias("actual_avg_rating"),
+                 F.count_distinct("user_id").alias("unique_customers")))
+
+
+def dim_business(stg_businesses: DataFrame, stg_reviews: DataFrame | None = None,
+                 fill_missing: bool = False, stats: DataFrame | None = None) -> DataFrame:
     """One row per staged business row with its review count and rounded mean rating.
 
     ``total_reviews`` counts the reviews whose business_id equals the business's exactly
     (repeats and NULL stars included); ``avg_rating`` is the mean of their non-NULL stars rounded
     half up to two decimals. Unreviewed businesses get NULL metrics, or 0 and 0.0 with
-    ``fill_missing`` (which also turns an all-NULL-stars mean into 0.0).
+    ``fill_missing`` (which also turns an all-NULL-stars mean into 0.0). ``stats`` may supply
+    precomputed ``business_review_stats``; otherwise count and mean are aggregated here.
     """
-    metrics = review_metrics(stg_reviews.where(F.col("business_id").isNotNull()))
+    if stats is None:
+        metrics = review_metrics(stg_reviews.where(F.col("business_id").isNotNull()))
+    else:
+        metrics = stats.select("business_id", "total_reviews",
+                               F.col("actual_avg_rating").alias("avg_rating"))
     joined = stg_businesses.join(metrics, on="business_id", how="left")
     total = F.col("total_reviews")
     rating = round_half_up(F.col("avg_rating"), 2)
@@ -64,24 +82,22 @@ def fact_reviews_calendar(stg_reviews: DataFrame) -> DataFrame:
             .select(*FACT_CALENDAR_FIELDS))
 
 
-def top_rated_businesses(stg_businesses: DataFrame, stg_reviews: DataFrame,
-                         min_reviews: int = TOP_RATED_MIN_REVIEWS) -> DataFrame:
+def top_rated_businesses(stg_businesses: DataFrame, stg_reviews: DataFrame | None = None,
+                         min_reviews: int = TOP_RATED_MIN_REVIEWS,
+                         stats: DataFrame | None = None) -> DataFrame:
     """Every business with at least ``min_reviews`` reviews, ranked by rounded mean rating.
 
-    Reviews are scanned once: count, mean and exact distinct reviewers come from one aggregate,
-    which is filtered on the threshold before it meets the businesses. One row per distinct
-    (business_id, name, city, state). Ordered by avg_rating and total_reviews descending, then
-    business_id (and the other key columns) ascending. Every qualifying business appears.
+    Reviews are scanned once: count, mean and exact distinct reviewers come from one aggregate
+    (or from precomputed ``stats``), which is filtered on the threshold before it meets the
+    businesses. One row per distinct (business_id, name, city, state). Ordered by avg_rating and
+    total_reviews descending, then business_id (and the other key columns) ascending. Every
+    qualifying business appears.
     """
-    stats = (stg_reviews.where(F.col("business_id").isNotNull())
-             .groupBy("business_id")
-             .agg(F.count(F.lit(1)).alias("total_reviews"),
-                  F.avg("stars").alias("actual_avg_rating"),
-                  F.count_distinct("user_id").alias("unique_customers"))
-             .where(F.col("total_reviews") >= min_reviews))
+    per_business = business_review_stats(stg_reviews) if stats is None else stats
+    qualified = per_business.where(F.col("total_reviews") >= min_reviews)
     businesses = stg_businesses.select("business_id", "name", "city", "state").distinct()
     avg_rating = F.coalesce(round_half_up(F.col("actual_avg_rating"), 2), F.lit(0.0))
-    return (businesses.join(stats, on="business_id", how="inner")
+    return (businesses.join(qualified, on="business_id", how="inner")
             .withColumn("avg_rating", avg_rating)
             .withColumn("rating_category", rating_category(F.col("avg_rating")))
             .select(*TOP_RATED_FIELDS)

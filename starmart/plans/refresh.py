@@ -17,7 +17,9 @@ from starmart.operators.quality import STAGING_GATE, QualityGateError, check_rep
 from starmart.operators.quality import relation_audit
 from starmart.plans.checks import mart_gate_report, model_test_suite
 from starmart.plans.ingest import FACT_FILES, Loaded, ingest_businesses, ingest_reviews, write_fact_table
-from starmart.plans.marts import dim_business, fact_reviews_calendar, top_rated_businesses
+from starmart.plans.marts import (
+    business_review_stats, dim_business, fact_reviews_calendar, top_rated_businesses,
+)
 from starmart.plans.staging import create_staging_views
 from starmart.sources.catalog import Warehouse
 
@@ -34,15 +36,21 @@ class Marts:
 
 def build_marts(wh: Warehouse, fact_files: int = FACT_FILES, fill_missing: bool = False) -> Marts:
     """Write dim_business and fact_reviews (with calendar columns) to the transform database
-    and top_rated_businesses, in ranking order, to the analytics database."""
+    and top_rated_businesses, in ranking order, to the analytics database.
+
+    The per-business review figures are aggregated once and stored (one row per business);
+    the dimension and the ranking both read them, so the reviews are aggregated in one pass.
+    """
     spark = wh.spark
     stg_b = spark.table(wh.transform("stg_businesses"))
     stg_r = spark.table(wh.transform("stg_reviews"))
     wh.ensure_database(wh.analytics_db)
-    dim = wh.write_table(dim_business(stg_b, stg_r, fill_missing=fill_missing),
+    stats = wh.write_table(business_review_stats(stg_r), wh.transform("business_review_stats"))
+    dim = wh.write_table(dim_business(stg_b, fill_missing=fill_missing, stats=stats),
                          wh.transform("dim_business"))
     fact = write_fact_table(wh, fact_reviews_calendar(stg_r), files=fact_files)
-    top = wh.write_table(top_rated_businesses(stg_b, stg_r), wh.analytics("top_rated_businesses"))
+    top = wh.write_table(top_rated_businesses(stg_b, stats=stats),
+                         wh.analytics("top_rated_businesses"))
     return Marts(dim, fact.table, top, fact.rows_written)
 
 
