@@ -33,18 +33,22 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def raw_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk business export of ``data_dir``, as stored."""
     return exports.read_export(spark, _path(data_dir, "businesses"))
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk review export of ``data_dir``, as stored."""
     return exports.read_export(spark, _path(data_dir, "reviews"))
 
 
 def review_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered review lines of ``data_dir``."""
     return lines.read_line_feed(spark, _path(data_dir, "review_lines"))
 
 
 def business_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered business lines of ``data_dir``."""
     return lines.read_line_feed(spark, _path(data_dir, "business_lines"))
 
 
@@ -170,19 +174,23 @@ def top_rated_businesses_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked businesses and their reviews per rating tier, to watch the tier mix."""
     return marts.rating_tier_counts(_top_rated(spark, data_dir))
 
 
 def rating_tier_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked businesses per (state, rating tier), states as stored."""
     return marts.rating_tier_by_state(_top_rated(spark, data_dir))
 
 
 def review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows and unrounded mean stars per business id, orphans and NULL ids included."""
     _, stg_r = staged(spark, data_dir)
     return _review_metrics(stg_r)
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct reviewers and unrounded mean stars per reviewed business id."""
     _, stg_r = staged(spark, data_dir)
     return _distinct_customers(stg_r)
 
@@ -190,119 +198,148 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- analytics --------------------------------------------------------------------------------
 
 def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review year: reviews, distinct businesses and mean stars (the year partitions' view)."""
     return analytics.reviews_per_year(staged(spark, data_dir)[1])
 
 
 def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean stars per calendar month of the review date."""
     return analytics.monthly_review_volume(marts.fact_reviews_calendar(staged(spark, data_dir)[1]))
 
 
 def business_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's review count and mean stars per calendar month."""
     return analytics.business_monthly_ratings(
         marts.fact_reviews_calendar(staged(spark, data_dir)[1]))
 
 
 def city_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviewed businesses, reviews and mean rating per (state, city) of the
+    dimension."""
     return analytics.city_rating_summary(_dim(spark, data_dir))
 
 
 def open_vs_closed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open against closed businesses: count, reviews and mean rating."""
     return analytics.open_vs_closed_ratings(_dim(spark, data_dir))
 
 
 def stars_vs_computed_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied star rating beside the rating computed from the loaded reviews."""
     return analytics.stars_vs_computed_rating(_dim(spark, data_dir))
 
 
 def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied review count beside the number of reviews actually loaded."""
     return analytics.review_count_reconciliation(_dim(spark, data_dir, fill_missing=True))
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews naming a business that does not exist, the rows the dimension drops."""
     stg_b, stg_r = staged(spark, data_dir)
     return analytics.orphan_reviews(stg_r, stg_b)
 
 
 def unreviewed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids no review names, with their business row counts."""
     stg_b, stg_r = staged(spark, data_dir)
     return analytics.unreviewed_businesses(stg_b, stg_r)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: reviews, businesses, mean stars, first and last review."""
     return analytics.user_activity(staged(spark, data_dir)[1])
 
 
 def business_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Useful, funny and cool vote totals per business id."""
     return analytics.business_vote_totals(staged(spark, data_dir)[1])
 
 
 def star_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per star value, the profile behind the star checks."""
     return analytics.star_value_counts(staged(spark, data_dir)[1])
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows and an HLL estimate of distinct reviewers per business id, in one shuffle."""
     return analytics.approx_unique_customers(staged(spark, data_dir)[1])
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows and an HLL estimate of distinct reviewers per review year."""
     return analytics.approx_distinct_reviewers(staged(spark, data_dir)[1])
 
 
 def review_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of review data defects: missing and repeated ids, bad stars, orphans, dates,
+    votes."""
     stg_b, stg_r = staged(spark, data_dir)
     return analytics.review_quality_profile(stg_r, stg_b)
 
 
 def review_date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk review rows whose date text is no accepted form (the unknown-year partition)."""
     return exports.unparsed_review_dates(raw_reviews(spark, data_dir))
 
 
 def review_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct typed review row."""
     return analytics.exact_dedup(staged(spark, data_dir)[1])
 
 
 def business_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct typed business row."""
     return analytics.exact_dedup(staged(spark, data_dir)[0])
 
 
 # -- checks -----------------------------------------------------------------------------------
 
 def review_id_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged review rows without a review id (failing rows of the not-null test)."""
     return checks.review_id_null_violations(staged(spark, data_dir)[1])
 
 
 def duplicate_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids on more than one fact row, with their row counts."""
     return checks.duplicate_review_ids(marts.fact_reviews(staged(spark, data_dir)[1]))
 
 
 def duplicate_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids on more than one dimension row, with their row counts."""
     return checks.duplicate_business_ids(_dim(spark, data_dir))
 
 
 def review_stars_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star values outside 1, 2, 3, 4, 5 in the fact, with their row counts."""
     return checks.review_stars_accepted_values(marts.fact_reviews(staged(spark, data_dir)[1]))
 
 
 def review_stars_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star values outside 1 to 5 in the fact, with their row counts."""
     return checks.review_stars_range_violations(marts.fact_reviews(staged(spark, data_dir)[1]))
 
 
 def avg_rating_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension average ratings outside 0 to 5, with their row counts."""
     return checks.avg_rating_range_violations(_dim(spark, data_dir))
 
 
 def mart_unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count against distinct key count for both marts, PASS or FAIL."""
     stg_b, stg_r = staged(spark, data_dir)
     return checks.mart_unique_checks(marts.dim_business(stg_b, stg_r), marts.fact_reviews(stg_r))
 
 
 def null_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL keys of the staging views and marts, each passing only at zero."""
     stg_b, stg_r = staged(spark, data_dir)
     return checks.null_key_counts(stg_b, stg_r, marts.dim_business(stg_b, stg_r),
                                   marts.fact_reviews(stg_r))
 
 
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight declared data tests over staging, dimension and fact, with failure counts."""
     stg_b, stg_r = staged(spark, data_dir)
     return checks.model_test_suite(stg_b, stg_r, marts.dim_business(stg_b, stg_r),
                                    marts.fact_reviews(stg_r))
@@ -352,10 +389,12 @@ def mart_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- delivered line feeds ---------------------------------------------------------------------
 
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered review lines as typed review rows, unreadable lines as NULL rows."""
     return lines.parse_review_lines(review_line_feed(spark, data_dir))
 
 
 def parse_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered business lines as typed business rows, unreadable lines as NULL rows."""
     return lines.parse_business_lines(business_line_feed(spark, data_dir))
 
 
@@ -379,6 +418,7 @@ def delivery_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file of both feeds: lines, unreadable lines, arrival span."""
     return lines.delivery_file_summary(review_line_feed(spark, data_dir),
                                        business_line_feed(spark, data_dir))
 
