@@ -486,7 +486,7 @@ def stream_review_lines_ingest(spark: SparkSession, data_dir: str,
     streams = streaming.start_review_ingest(stream, f"{out}/reviews", f"{out}/quarantine",
                                             checkpoint)
     streams.await_all()
-    return spark.read.parquet(f"{out}/reviews")
+    return spark.read.schema(streaming.INGESTED_REVIEW_SCHEMA).parquet(f"{out}/reviews")
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str, replay_files: int = 4) -> DataFrame:

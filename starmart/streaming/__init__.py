@@ -1,13 +1,13 @@
 """Structured Streaming jobs over the delivered line feeds."""
 
 from starmart.streaming.review_stream import (
-    business_metrics, merge_if_newer, read_line_stream, start_business_metrics,
+    INGESTED_REVIEW_SCHEMA, business_metrics, merge_if_newer, read_line_stream, start_business_metrics,
     start_daily_review_counts, start_review_ingest, start_review_upsert, upserted_reviews,
 )
 from starmart.streaming.versioned import SnapshotTable
 
 __all__ = [
-    "business_metrics", "merge_if_newer", "read_line_stream", "start_business_metrics",
+    "INGESTED_REVIEW_SCHEMA", "business_metrics", "merge_if_newer", "read_line_stream", "start_business_metrics",
     "start_daily_review_counts", "start_review_ingest", "start_review_upsert",
     "upserted_reviews", "SnapshotTable",
 ]

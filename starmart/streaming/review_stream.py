@@ -29,6 +29,10 @@ from starmart.sources.lines import corrupt_lines, review_line_records
 from starmart.streaming.versioned import SnapshotTable
 
 INGEST_COLUMNS = ("line_id",) + REVIEW_FIELDS
+# Schema of the ingested table, so reading it never depends on partition-value inference.
+INGESTED_REVIEW_SCHEMA = ("line_id bigint, review_id string, user_id string, business_id string, "
+                          "stars float, useful int, funny int, cool int, text string, "
+                          "review_date timestamp, review_year int")
 STAMP_COLUMNS = ("_applied_at", "_applied_line")
 
 
