@@ -10,17 +10,25 @@ from starmart.functions.timestamps import parse_review_timestamp, utc_year
 from starmart.schemas import BUSINESS_EXPORT_TEXT_SCHEMA, REVIEW_EXPORT_TEXT_SCHEMA
 
 
-def read_export(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+def read_export(spark: SparkSession, path: str, kind: str | None = None,
+                fmt: str | None = None) -> DataFrame:
     """Read a bulk export.
 
-    ``.parquet`` (or a folder of Parquet) keeps its native types. JSON Lines is read with every
-    known field as text, in PERMISSIVE mode, so a malformed line becomes an all-NULL row and a
-    quoted number is kept for the typed projection; ``kind`` ('businesses' or 'reviews') picks
-    the field list.
+    ``fmt`` is 'parquet' or 'json'; when omitted it follows the file extension (``.json``,
+    ``.jsonl``, ``.ndjson`` mean JSON, anything else Parquet). Parquet keeps its native types.
+    JSON Lines is read with every known field as text, in PERMISSIVE mode, so a malformed line
+    becomes an all-NULL row and a quoted number is kept for the typed projection; ``kind``
+    ('businesses' or 'reviews') picks the field list.
     """
-    if path.endswith(".json") or path.endswith(".jsonl") or (kind and path.endswith("/")):
+    if fmt is None:
+        fmt = "json" if path.rstrip("/").endswith((".json", ".jsonl", ".ndjson")) else "parquet"
+    if fmt == "json":
+        if kind not in ("businesses", "reviews"):
+            raise ValueError("a JSON export needs kind='businesses' or kind='reviews'")
         schema = BUSINESS_EXPORT_TEXT_SCHEMA if kind == "businesses" else REVIEW_EXPORT_TEXT_SCHEMA
         return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported export format {fmt!r}")
     return spark.read.parquet(path)
 
 

@@ -121,6 +121,8 @@ def test_json_export_ingest_edge_cases(spark, scratch_dir):
     assert "extra" not in typed.columns and len(typed.columns) == 10
     assert None in rows and all(v is None for v in rows[None].asDict().values())
     assert typed.count() == len(raw_lines)
+    folder = exports.read_export(spark, scratch_dir, kind="reviews", fmt="json")
+    assert folder.count() == len(raw_lines)
 
 
 def test_bulk_export_casts_keep_text_and_null_out_of_range(spark):
