@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.aggregates import value_counts
+
 
 class QualityGateError(RuntimeError):
     """Raised when a quality gate fails; ``report`` holds the collected check rows."""
@@ -29,23 +31,21 @@ def null_violations(df: DataFrame, column: str) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, column: str) -> DataFrame:
     """Each non-NULL key on more than one row, with its row count (NULL keys are ignored)."""
-    return (df.where(F.col(column).isNotNull())
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
-            .where(F.col("n_records") > 1)
+    return (value_counts(df, column, min_count=2, where=F.col(column).isNotNull())
             .select(F.col(column).alias("unique_field"), "n_records"))
 
 
 def accepted_values(df: DataFrame, column: str, values) -> DataFrame:
     """Each non-NULL value outside the accepted list, with its row count (NULL passes)."""
-    return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
+    outside = F.col(column).isNotNull() & ~F.col(column).isin(list(values))
+    return (value_counts(df, column, where=outside)
             .select(F.col(column).alias("value_field"), "n_records"))
 
 
 def accepted_range(df: DataFrame, column: str, low, high) -> DataFrame:
     """Each non-NULL value outside the inclusive range, with its row count (NULL passes)."""
-    return (df.where(F.col(column).isNotNull() & ~F.col(column).between(low, high))
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
+    outside = F.col(column).isNotNull() & ~F.col(column).between(low, high)
+    return (value_counts(df, column, where=outside)
             .select(F.col(column).alias("value_field"), "n_records"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.timestamps import utc_day
-from starmart.operators.aggregates import approx_distinct_customers
+from starmart.operators.aggregates import approx_distinct_customers, value_counts
 from starmart.plans.marts import MARTS_CTES_SQL
 from starmart.plans.staging import STAGING_CTES_SQL
 from starmart.sources.lines import PARSED_REVIEW_LINES_CTE_SQL, review_line_records
@@ -114,7 +114,7 @@ def business_vote_totals(stg_reviews: DataFrame) -> DataFrame:
 
 def star_value_counts(reviews: DataFrame) -> DataFrame:
     """Reviews per star value; NULL stars form one row."""
-    return reviews.groupBy("stars").agg(_count().alias("n_reviews"))
+    return value_counts(reviews, "stars", name="n_reviews")
 
 
 def approx_unique_customers(stg_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
