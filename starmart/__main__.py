@@ -1,8 +1,10 @@
 """Command line: ``python -m starmart`` (or ``spark-submit starmart/__main__.py``).
 
     python -m starmart refresh --exports DIR [--warehouse ROOT] [--fact-files N]
-        Full warehouse refresh from the exports in DIR; prints the gate report. Exits with 1
-        when a quality gate fails, after printing the failing checks.
+                               [--exports-format parquet|json]
+        Full warehouse refresh from the exports in DIR (businesses and reviews, as Parquet or
+        JSON Lines); prints the gate report. Exits with 1 when a quality gate fails, after
+        printing the failing checks.
 
     python -m starmart run JOB DATA_DIR [--output PATH]
         Run one job of starmart.jobs over DATA_DIR; writes its rows to PATH as Parquet, or
@@ -36,6 +38,8 @@ def main(argv=None) -> int:
     refresh_cmd.add_argument("--warehouse", default=None,
                              help="warehouse root; default: a new folder in the warehouse dir")
     refresh_cmd.add_argument("--fact-files", type=int, default=100)
+    refresh_cmd.add_argument("--exports-format", choices=("parquet", "json"), default="parquet",
+                             help="businesses/reviews as .parquet, or as .json JSON Lines")
     run_cmd = commands.add_parser("run", help="run one job")
     run_cmd.add_argument("job", choices=job_names())
     run_cmd.add_argument("data_dir")
@@ -49,8 +53,9 @@ def main(argv=None) -> int:
         wh = (Warehouse(spark, args.warehouse) if args.warehouse
               else Warehouse.isolated(spark))
         try:
-            result = warehouse_refresh(wh, jobs.raw_businesses(spark, args.exports),
-                                       jobs.raw_reviews(spark, args.exports),
+            result = warehouse_refresh(wh,
+                                       jobs.raw_businesses(spark, args.exports, args.exports_format),
+                                       jobs.raw_reviews(spark, args.exports, args.exports_format),
                                        fact_files=args.fact_files)
         except QualityGateError as failure:
             for row in failure.report:

@@ -32,13 +32,21 @@ def _path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def raw_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bulk business export of ``data_dir``, as stored."""
+def raw_businesses(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The bulk business export of ``data_dir``: ``businesses.parquet``, or with ``fmt='json'``
+    ``businesses.json`` (a JSON Lines file or folder)."""
+    if fmt == "json":
+        return exports.read_export(spark, f"{data_dir.rstrip('/')}/businesses.json",
+                                   kind="businesses", fmt="json")
     return exports.read_export(spark, _path(data_dir, "businesses"))
 
 
-def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bulk review export of ``data_dir``, as stored."""
+def raw_reviews(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The bulk review export of ``data_dir``: ``reviews.parquet``, or with ``fmt='json'``
+    ``reviews.json`` (a JSON Lines file or folder)."""
+    if fmt == "json":
+        return exports.read_export(spark, f"{data_dir.rstrip('/')}/reviews.json",
+                                   kind="reviews", fmt="json")
     return exports.read_export(spark, _path(data_dir, "reviews"))
 
 

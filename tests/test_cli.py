@@ -6,6 +6,10 @@ import os
 import subprocess
 import sys
 
+from starmart import jobs
+from starmart.plans.ingest import ingest_reviews
+from starmart.sources.catalog import Warehouse
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -27,3 +31,18 @@ def test_refresh_prints_the_gate(sf0001, scratch_dir):
                    "--fact-files", "2", cwd=scratch_dir)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "dim_business_not_empty" in done.stdout and "fact_reviews_not_empty" in done.stdout
+
+
+def test_refresh_from_json_lines_exports(spark, sf0001, scratch_dir):
+    exports = f"{scratch_dir}/exports"
+    jobs.raw_businesses(spark, sf0001).write.json(f"{exports}/businesses.json")
+    jobs.raw_reviews(spark, sf0001).write.json(f"{exports}/reviews.json")
+    done = run_cli("refresh", "--exports", exports, "--exports-format", "json",
+                   "--warehouse", f"{scratch_dir}/wh", "--fact-files", "2", cwd=scratch_dir)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "dim_business_not_empty" in done.stdout
+    from_json = ingest_reviews(Warehouse.isolated(spark), jobs.raw_reviews(spark, exports, "json"),
+                               preview_rows=0).table
+    from_parquet = jobs.staged(spark, sf0001)[1]
+    assert from_json.count() == from_parquet.count()
+    assert from_json.exceptAll(from_parquet.select(*from_json.columns)).count() == 0
