@@ -119,6 +119,13 @@ def stg_businesses_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.create_renamed_business_view(wh)
 
 
+def stg_reviews_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model form of the staging review view (nine columns, no review_year)."""
+    wh = Warehouse.isolated(spark)
+    ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0)
+    return staging.create_review_model_view(wh)
+
+
 def staging_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existence and row counts of both staging views after staging."""
     return staging.staging_audit(_loaded_warehouse(spark, data_dir))

@@ -41,6 +41,18 @@ def create_renamed_business_view(wh: Warehouse, name: str = "stg_businesses_rena
         f"SELECT {', '.join(RENAMED_BUSINESS_COLUMNS)} FROM {wh.raw('businesses')}")
 
 
+# Model form of the staging review view: nine columns in model order, without review_year.
+MODEL_REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "review_date", "text",
+                        "useful", "funny", "cool")
+
+
+def create_review_model_view(wh: Warehouse, name: str = "stg_reviews_model") -> DataFrame:
+    """The model form of the staging review view: nine columns, the partition year left out."""
+    return wh.create_view(
+        wh.transform(name),
+        f"SELECT {', '.join(MODEL_REVIEW_COLUMNS)} FROM {wh.raw('reviews')}")
+
+
 def staging_audit(wh: Warehouse) -> DataFrame:
     """After staging: does each staging view exist, and how many rows does it return."""
     from starmart.operators.quality import relation_audit
@@ -78,6 +90,10 @@ STG_BUSINESSES_SQL = STAGING_CTES_SQL + "SELECT * FROM stg_businesses"
 
 STG_REVIEWS_SQL = STAGING_CTES_SQL + "SELECT * FROM stg_reviews"
 
+STG_REVIEWS_MODEL_SQL = STAGING_CTES_SQL + """
+SELECT review_id, user_id, business_id, stars, review_date, text, useful, funny, cool
+FROM stg_reviews"""
+
 STG_BUSINESSES_RENAMED_SQL = STAGING_CTES_SQL + """
 SELECT business_id, name, address, city, state, postal_code, latitude, longitude,
        stars AS original_stars, review_count AS original_review_count, is_open, categories

@@ -66,6 +66,7 @@ CASES = [
     (jobs.reviews_of_year, deliveries.REVIEWS_OF_YEAR_SQL),
     (jobs.refresh_marts_after_delivery, deliveries.REFRESH_MARTS_AFTER_DELIVERY_SQL),
     (jobs.delivery_latency_profile, analytics.DELIVERY_LATENCY_PROFILE_SQL),
+    (jobs.stg_reviews_model, staging.STG_REVIEWS_MODEL_SQL),
 ]
 
 
