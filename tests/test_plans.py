@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starmart import jobs
+from starmart.plans import analytics, deliveries
 
 
 def plan_text(df) -> str:
@@ -57,3 +58,20 @@ def test_year_read_prunes_partitions(spark, sf001):
     assert re.search(r"PartitionFilters: \[[^\]]*review_year", plan)
     assert "review_year=2023" in plan or "(review_year#" in plan
     assert {r.review_year for r in df.select("review_year").distinct().collect()} == {2023}
+
+
+def _partial_before_shuffle(plan: str, partial: str) -> bool:
+    """True when a partial aggregate sits below (is computed before) a hash shuffle."""
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    partials = [i for i, line in enumerate(lines) if partial in line]
+    return any(p > e for e in exchanges for p in partials)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    stg_r = jobs.staged(spark, sf001)[1]
+    latest = deliveries.latest_review_lines(jobs.review_line_feed(spark, sf001))
+    assert _partial_before_shuffle(plan_text(latest), "partial_max")
+    assert _partial_before_shuffle(plan_text(jobs.review_metrics(spark, sf001)), "partial_count")
+    dedup = plan_text(analytics.exact_dedup(stg_r))
+    assert "HashAggregate" in dedup and dedup.count("HashAggregate") >= 2
