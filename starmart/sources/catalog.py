@@ -6,8 +6,9 @@ Layers follow the warehouse's data flow:
 * transform  - staging views over the raw tables, the business dimension and the review fact
 * analytics  - the top-rated ranking
 
-Every database gets an explicit location under ``root``, so a run never collides with files
-left by another run, and tables are always written with a named format and codec.
+Every database gets an explicit location under ``root`` and tables are always written with a
+named format and codec. An isolated warehouse (a fresh root and database names per run) never
+meets files of another run; a fixed root reattaches the table folders an earlier session left.
 """
 
 from __future__ import annotations
@@ -71,18 +72,73 @@ class Warehouse:
         """Replace a managed table (all partitions) and return it read back from the catalog.
 
         ``saveAsTable`` in overwrite mode replaces the whole table whatever the session's
-        partition overwrite mode. Writer options are stored with the table, so only the codec is
-        passed here; later partition-level inserts follow the session's setting.
+        partition overwrite mode. Writer options are stored with the table, so only the codec and
+        the given options are passed; later partition-level inserts follow the session's setting.
+
+        A session whose catalog does not outlive it (the in-memory catalog) finds, on a later
+        run, the table's folder but no table. The folder is then attached as a table again and
+        its contents replaced through ``INSERT OVERWRITE``, which is also how an attached table
+        is replaced from then on.
         """
         self.ensure_database(name.split(".")[0])
-        writer = df.write.format(fmt).mode("overwrite").option("compression", compression)
-        for key, value in (options or {}).items():
+        table_options = {"compression": compression, **(options or {})}
+        if not self.exists(name) and self._has_files(self.table_location(name)):
+            self._attach(name, df, fmt, partition_by, table_options)
+        if self.exists(name) and self._is_external(name):
+            return self._overwrite_through(name, df)
+        writer = df.write.format(fmt).mode("overwrite")
+        for key, value in table_options.items():
             writer = writer.option(key, value)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
         return self.spark.table(name)
 
+    def table_location(self, name: str) -> str:
+        """The folder of a managed table: ``<root>/<database>.db/<table>``."""
+        database, table = name.split(".")
+        return self.path(f"{database}.db", table)
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf)
+
+    def _has_files(self, folder: str) -> bool:
+        jvm, fs = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        return bool(fs.exists(path)) and len(fs.listStatus(path)) > 0
+
+    def _is_external(self, name: str) -> bool:
+        return self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+
+    def _attach(self, name: str, df: DataFrame, fmt: str, partition_by, options) -> None:
+        """Register an existing table folder (written by an earlier session) as a table."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} OPTIONS ({opts})"
+                       f"{partitioned} LOCATION '{self.table_location(name)}'")
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+    def _overwrite_through(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace every row (all partitions) of a registered table with ``df``."""
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode_key)
+        self.spark.conf.set(mode_key, "static")
+        try:
+            df.write.insertInto(name, overwrite=True)
+        finally:
+            self.spark.conf.set(mode_key, previous)
+        if self._partition_columns(name):
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        self.refresh(name)
+        return self.spark.table(name)
+
+    def _partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
+
     def replace_table(self, df: DataFrame, name: str, fmt: str = "parquet",
                       compression: str = "snappy", partition_by=None) -> DataFrame:
         """Replace a table with rows that may be computed from the table itself.
@@ -96,6 +152,11 @@ class Warehouse:
         database, table = name.split(".")
         staged = f"{database}.{table}__next_{new_run_id()}"
         self.write_table(df, staged, fmt=fmt, compression=compression, partition_by=partition_by)
+        if self.exists(name) and self._is_external(name):
+            # An attached table keeps its folder: copy the new rows in, then drop the sibling.
+            self._overwrite_through(name, self.spark.table(staged))
+            self.spark.sql(f"DROP TABLE {staged}")
+            return self.spark.table(name)
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")

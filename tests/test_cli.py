@@ -46,3 +46,13 @@ def test_refresh_from_json_lines_exports(spark, sf0001, scratch_dir):
     from_parquet = jobs.staged(spark, sf0001)[1]
     assert from_json.count() == from_parquet.count()
     assert from_json.exceptAll(from_parquet.select(*from_json.columns)).count() == 0
+
+
+def test_refresh_twice_in_separate_sessions_on_one_warehouse(sf0001, scratch_dir):
+    args = ("refresh", "--exports", sf0001, "--warehouse", f"{scratch_dir}/wh", "--fact-files", "3")
+    first = run_cli(*args, cwd=scratch_dir)
+    second = run_cli(*args, cwd=scratch_dir)
+    assert first.returncode == 0, first.stderr[-2000:]
+    assert second.returncode == 0, second.stderr[-2000:]
+    gate = [line for line in first.stdout.splitlines() if "|" in line]
+    assert gate and gate == [line for line in second.stdout.splitlines() if "|" in line]
