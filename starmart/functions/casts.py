@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-# A JSON number, or a string holding one: optional sign, digits, optional fraction and exponent.
-NUMBER_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+# A JSON number, or a string holding a decimal number: optional sign, digits with an optional
+# fraction (or a fraction alone), optional exponent; surrounding spaces allowed.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def json_float(text: Column) -> Column:
@@ -51,7 +52,7 @@ def to_int(column: Column, source_type: DataType, booleans: bool = False) -> Col
 
 
 # The same lenient casts in DuckDB SQL, for the SQL statements of expected results.
-_NUMBER_SQL = r"\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*"
+_NUMBER_SQL = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 
 def json_float_sql(column: str) -> str:
