@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def latest_per_key(records: DataFrame, key: str, order_by, columns) -> DataFrame:
     """For each non-NULL key, the record with the greatest ``order_by`` values.
 
-    Implemented as ``max(struct(order..., payload...))`` per key: a hash aggregate with a
-    map-side partial step, so a key that is delivered very often is reduced inside each input
-    partition and never gathered whole into one task (a row_number window would sort it all
-    in one place). Ties on every ordering column resolve by the payload columns, deterministically.
+    Implemented as ``max(struct(order..., payload...))`` per key: an aggregate with a map-side
+    partial step (sort-based, as the payload holds strings), so a key that is delivered very
+    often is reduced inside each input partition and never gathered whole into one task (a
+    row_number window would sort all of its rows in one place). Ties on every ordering column
+    resolve by the payload columns, deterministically.
     """
     payload = [c for c in columns if c != key]
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
