@@ -33,7 +33,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns) -> DataFrame
 
     Target rows with a NULL key cannot match and bypass the join altogether, so a large block
     of NULL keys adds no shuffle skew. The join is a left outer join (AQE may split a skewed
-    key); inserts are a left anti join on the distinct target keys.
+    key, and broadcasts a small delivery); inserts are an anti join against the target keys
+    that matched the delivery.
     """
     columns = list(columns)
     keyed = target.where(F.col(key).isNotNull())
@@ -46,7 +47,9 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns) -> DataFrame
         F.col(c) if c == key else
         F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         for c in columns])
-    # Distinct target keys (partially aggregated per partition) keep a hot key from piling up
-    # on one side of the anti join.
-    inserted = src.join(keyed.select(key).distinct(), on=key, how="left_anti").select(*columns)
+    # Keys that already exist: target keys semi-joined to the delivered keys, then made distinct.
+    # A delivery much smaller than the table is broadcast, so this filters the table map-side
+    # and only matched keys are shuffled; a hot key is combined before that shuffle.
+    matched = keyed.select(key).join(src.select(key), on=key, how="left_semi").distinct()
+    inserted = src.join(matched, on=key, how="left_anti").select(*columns)
     return updated.unionByName(unkeyed).unionByName(inserted)
