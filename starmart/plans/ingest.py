@@ -49,14 +49,18 @@ class FactWrite:
 
 
 def write_fact_table(wh: Warehouse, fact: DataFrame, name: str | None = None,
-                     files: int = FACT_FILES) -> FactWrite:
+                     files: int = FACT_FILES, max_rows_per_file: int | None = None) -> FactWrite:
     """Write the review fact spread evenly over ``files`` Parquet files and count what landed.
 
-    ``repartition(files)`` is a round-robin shuffle (sorted first, so a retried task rebuilds
-    the same files); choose ``files`` so that each file holds a few hundred MiB at the target
-    scale. The count reads the written table back.
+    ``repartition(files)`` is a round-robin shuffle of every review (sorted first, so a retried
+    task rebuilds the same files); choose ``files`` so that each file holds a few hundred MiB at
+    the target scale. ``files=0`` skips that shuffle and writes one file per input split, and
+    ``max_rows_per_file`` caps a file's rows either way. The count reads the written table back.
     """
     target = name or wh.transform("fact_reviews")
-    table = wh.write_table(fact.repartition(files), target, fmt="parquet", compression="snappy",
-                           options={"parquet.block.size": str(FACT_ROW_GROUP_BYTES)})
+    options = {"parquet.block.size": str(FACT_ROW_GROUP_BYTES)}
+    if max_rows_per_file:
+        options["maxRecordsPerFile"] = str(max_rows_per_file)
+    spread = fact.repartition(files) if files else fact
+    table = wh.write_table(spread, target, fmt="parquet", compression="snappy", options=options)
     return FactWrite(table, table.count())

@@ -154,3 +154,15 @@ def test_reingest_replaces_every_partition_even_in_dynamic_mode(spark, sf001):
         assert table.count() == one_year.count()
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+
+def test_fact_without_the_spreading_shuffle_caps_file_rows(spark, sf001):
+    wh = Warehouse.isolated(spark)
+    stg_r = jobs.staged(spark, sf001)[1]
+    written = ingest.write_fact_table(wh, marts.fact_reviews(stg_r), files=0,
+                                      max_rows_per_file=500)
+    assert written.rows_written == stg_r.count()
+    location = table_location(spark, wh.transform("fact_reviews"))
+    counts = [spark.read.parquet(os.path.join(location, name)).count()
+              for name in data_files(location)]
+    assert sum(counts) == stg_r.count() and max(counts) <= 500
