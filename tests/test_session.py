@@ -6,11 +6,21 @@ from starmart.session import DEFAULT_CONF, build_session, checkpoint_root, new_r
 
 
 def test_build_session_applies_the_runtime_defaults(spark):
-    session = build_session("starmart-tests", shuffle_partitions=8)
-    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
-    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
-    assert "RocksDB" in DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]
+    # The shared test session is reused: note its settings and put them back afterwards.
+    keys = list(DEFAULT_CONF) + ["spark.sql.shuffle.partitions"]
+    before = {key: spark.conf.get(key, None) for key in keys}
+    try:
+        session = build_session("starmart-tests", shuffle_partitions=8)
+        assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif spark.conf.isModifiable(key):
+                spark.conf.set(key, value)
 
 
 def test_checkpoint_root_reads_the_session_setting(spark):
