@@ -26,13 +26,6 @@ def test_run_writes_job_output(spark, sf0001, scratch_dir):
     assert spark.read.parquet(out).count() > 0
 
 
-def test_refresh_prints_the_gate(sf0001, scratch_dir):
-    done = run_cli("refresh", "--exports", sf0001, "--warehouse", f"{scratch_dir}/wh",
-                   "--fact-files", "2", cwd=scratch_dir)
-    assert done.returncode == 0, done.stderr[-2000:]
-    assert "dim_business_not_empty" in done.stdout and "fact_reviews_not_empty" in done.stdout
-
-
 def test_refresh_from_json_lines_exports(spark, sf0001, scratch_dir):
     exports = f"{scratch_dir}/exports"
     jobs.raw_businesses(spark, sf0001).write.json(f"{exports}/businesses.json")
@@ -54,5 +47,6 @@ def test_refresh_twice_in_separate_sessions_on_one_warehouse(sf0001, scratch_dir
     second = run_cli(*args, cwd=scratch_dir)
     assert first.returncode == 0, first.stderr[-2000:]
     assert second.returncode == 0, second.stderr[-2000:]
+    assert "dim_business_not_empty" in first.stdout and "fact_reviews_not_empty" in first.stdout
     gate = [line for line in first.stdout.splitlines() if "|" in line]
     assert gate and gate == [line for line in second.stdout.splitlines() if "|" in line]
