@@ -35,9 +35,10 @@ def create_staging_views(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def create_renamed_business_view(wh: Warehouse, name: str = "stg_businesses_renamed") -> DataFrame:
-    """The model form of the staging business view, with ``original_`` prefixes."""
+    """The model form of the staging business view, with ``original_`` prefixes, stored in the
+    staging database."""
     return wh.create_view(
-        wh.transform(name),
+        wh.staging(name),
         f"SELECT {', '.join(RENAMED_BUSINESS_COLUMNS)} FROM {wh.raw('businesses')}")
 
 
@@ -47,9 +48,10 @@ MODEL_REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "review_
 
 
 def create_review_model_view(wh: Warehouse, name: str = "stg_reviews_model") -> DataFrame:
-    """The model form of the staging review view: nine columns, the partition year left out."""
+    """The model form of the staging review view: nine columns, the partition year left out,
+    stored in the staging database."""
     return wh.create_view(
-        wh.transform(name),
+        wh.staging(name),
         f"SELECT {', '.join(MODEL_REVIEW_COLUMNS)} FROM {wh.raw('reviews')}")
 
 

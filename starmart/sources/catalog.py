@@ -4,6 +4,7 @@ Layers follow the warehouse's data flow:
 
 * raw        - typed copies of the bulk exports (ORC; reviews partitioned by review_year)
 * transform  - staging views over the raw tables, the business dimension and the review fact
+* staging    - the model forms of the staging views
 * analytics  - the top-rated ranking
 
 Every database gets an explicit location under ``root`` and tables are always written with a
@@ -27,6 +28,7 @@ class Warehouse:
     raw_db: str = "raw"
     transform_db: str = "transform"
     analytics_db: str = "analytics"
+    staging_db: str = "staging"
 
     @classmethod
     def isolated(cls, spark: SparkSession, root: str | None = None, prefix: str = "starmart"):
@@ -38,7 +40,7 @@ class Warehouse:
         run = new_run_id()
         base = root or f"{warehouse_dir(spark).rstrip('/')}/{prefix}_{run}"
         return cls(spark, base, f"{prefix}_{run}_raw", f"{prefix}_{run}_transform",
-                   f"{prefix}_{run}_analytics")
+                   f"{prefix}_{run}_analytics", f"{prefix}_{run}_staging")
 
     # -- names -----------------------------------------------------------------------------
     def raw(self, table: str) -> str:
@@ -50,6 +52,9 @@ class Warehouse:
     def analytics(self, table: str) -> str:
         return f"{self.analytics_db}.{table}"
 
+    def staging(self, table: str) -> str:
+        return f"{self.staging_db}.{table}"
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 

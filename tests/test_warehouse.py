@@ -166,3 +166,14 @@ def test_fact_without_the_spreading_shuffle_caps_file_rows(spark, sf001):
     counts = [spark.read.parquet(os.path.join(location, name)).count()
               for name in data_files(location)]
     assert sum(counts) == stg_r.count() and max(counts) <= 500
+
+
+def test_model_form_views_live_in_the_staging_database(spark, sf001):
+    wh = Warehouse.isolated(spark)
+    ingest.ingest_businesses(wh, jobs.raw_businesses(spark, sf001), preview_rows=0)
+    ingest.ingest_reviews(wh, jobs.raw_reviews(spark, sf001), preview_rows=0)
+    staging.create_renamed_business_view(wh)
+    staging.create_review_model_view(wh)
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(wh.staging_db)}
+    assert kinds == {"stg_businesses_renamed": "VIEW", "stg_reviews_model": "VIEW"}
+    assert "original_stars" in spark.table(wh.staging("stg_businesses_renamed")).columns
