@@ -480,10 +480,6 @@ def _stream_dirs(spark: SparkSession, wh: Warehouse, name: str) -> tuple[str, st
     return wh.path("streams", name), f"{checkpoint_root(spark).rstrip('/')}/{run}/{name}"
 
 
-def _review_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.read_line_stream(spark, data_dir, file_glob="review_lines.parquet")
-
-
 def _replayed_line_stream(spark: SparkSession, wh: Warehouse, data_dir: str,
                           files: int) -> DataFrame:
     """The stored review feed replayed as ``files`` deliveries in line_id order, one per batch."""
@@ -517,13 +513,18 @@ def stream_review_upsert(spark: SparkSession, data_dir: str, replay_files: int =
     return streaming.upserted_reviews(snapshots, base)
 
 
-def stream_business_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running review counts and mean stars per business from the review line stream."""
+def stream_business_review_metrics(spark: SparkSession, data_dir: str,
+                                   replay_files: int = 4) -> DataFrame:
+    """Running review counts and mean stars per business from the review line stream.
+
+    The stored feed is replayed as ``replay_files`` deliveries, one per micro-batch, so the
+    running totals are carried in the state store from batch to batch.
+    """
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "business_review_metrics")
     snapshots = streaming.SnapshotTable(spark, out)
-    streaming.start_business_metrics(spark, _review_line_stream(spark, data_dir), snapshots,
-                                     checkpoint).awaitTermination()
+    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    streaming.start_business_metrics(spark, stream, snapshots, checkpoint).awaitTermination()
     return streaming.business_metrics(spark, snapshots)
 
 
