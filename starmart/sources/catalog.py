@@ -1,4 +1,4 @@
-"""The warehouse catalog: three layers of databases, their tables, views and replacements.
+"""The warehouse catalog: layered databases, their tables, views and replacements.
 
 Layers follow the warehouse's data flow:
 
@@ -172,8 +172,15 @@ class Warehouse:
 
     def table_from_query(self, name: str, select_sql: str, fmt: str = "parquet",
                          compression: str = "snappy") -> DataFrame:
-        """Rebuild a table from a SQL SELECT (CTEs allowed): drop it, then CREATE TABLE AS."""
+        """Rebuild a table from a SQL SELECT (CTEs allowed): drop it, then CREATE TABLE AS.
+
+        A folder left by an earlier session, unknown to this session's catalog, is reattached
+        and overwritten instead, as in ``write_table``.
+        """
         self.ensure_database(name.split(".")[0])
+        if not self.exists(name) and self._has_files(self.table_location(name)):
+            return self.write_table(self.spark.sql(select_sql), name, fmt=fmt,
+                                    compression=compression)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} USING {fmt} "
                        f"OPTIONS (compression '{compression}') AS {select_sql}")
