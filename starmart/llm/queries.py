@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, simhash
+from starmart.llm import decontamination, mixing, simhash
 from starmart.llm.tables import table
 
 
@@ -25,3 +25,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def three_one_two(sizes: DataFrame) -> DataFrame:
+    """Word targets of the mix: 150% of all words, sources weighing 3, 1, 2 in turn, twice at most."""
+    return mixing.weighted_targets(sizes, weights=[3, 1, 2], share=1.5, cap=2.0)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words a mix of the sources takes from it, repeats counted."""
+    chosen = mixing.mix(table(spark, data_dir, "documents"), three_one_two, cap=2)
+    return chosen.select("doc_id", "size", "source_size", "target",
+                         (F.col("copies") * F.col("size")).alias("taken"))
