@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, mixing, simhash
-from starmart.llm.tables import table
+from starmart.llm import decontamination, mixing, simhash, token_shards
+from starmart.llm.tables import shared_folder, table
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +41,19 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = mixing.mix(table(spark, data_dir, "documents"), three_one_two, cap=2)
     return chosen.select("doc_id", "size", "source_size", "target",
                          (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def tokenizer_json(folder: str | None = None) -> str:
+    """The byte-level tokenizer file, from ``folder`` or the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+CHECKSUM = {"ids_crc32": ("bigint", pa.int64(), lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))}
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token shards and read back where each lies, with a checksum."""
+    path = shared_folder(spark, "token-shards")
+    token_shards.write_shards(table(spark, data_dir, "documents"), tokenizer_json(), path)
+    return token_shards.read_shards(spark, path, CHECKSUM)
