@@ -6,10 +6,10 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, mixing, simhash, token_shards
+from starmart.llm import decontamination, mixing, simhash, token_shards, toxicity
 from starmart.llm.tables import shared_folder, table
 
 
@@ -57,3 +57,21 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_folder(spark, "token-shards")
     token_shards.write_shards(table(spark, data_dir, "documents"), tokenizer_json(), path)
     return token_shards.read_shards(spark, path, CHECKSUM)
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by a checksum of their id, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Model:
+    return toxicity.fit(docs, table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document a toxicity score from 0 to 1, learned from labels outside the held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity_model(spark, docs, data_dir)
+    scored = docs.select("doc_id", _held_out().alias("held_out"),
+                         toxicity.toxicity(docs, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
