@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, mixing, simhash, token_shards, toxicity
+from starmart.llm import decontamination, mixing, simhash, token_shards, top_k, toxicity
 from starmart.llm.tables import shared_folder, table
 
 
@@ -75,3 +75,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", _held_out().alias("held_out"),
                          toxicity.toxicity(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector id with all other vectors."""
+    return top_k.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
