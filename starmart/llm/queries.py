@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, mixing, simhash, token_shards, top_k, toxicity
+from starmart.llm import decontamination, html_text, mixing, simhash, token_shards, top_k, toxicity
 from starmart.llm.tables import shared_folder, table
 
 
@@ -80,3 +80,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector id with all other vectors."""
     return top_k.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page its article's text, without the site's template and other surroundings."""
+    found = html_text.main_text(table(spark, data_dir, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
