@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, html_text, mixing, simhash, token_shards, top_k, toxicity
+from starmart.llm import decontamination, html_text, licenses, mixing, simhash, token_shards, top_k, toxicity
 from starmart.llm.tables import shared_folder, table
 
 
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page its article's text, without the site's template and other surroundings."""
     found = html_text.main_text(table(spark, data_dir, "pages"))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license text or notice in the documents, with how much of its template matched."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"), licenses.templates())
