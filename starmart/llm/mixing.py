@@ -103,7 +103,8 @@ def _running(rows: DataFrame, order: list[Column], value: Column, name: str) ->
     Adds column ``name``.
     """
     keys = ["source_key", "size_class", "bucket"]
-    rows = rows.withColumn("_value", value)
+    # Dealt by all three keys: a join by source alone may have left a large source in one task.
+    rows = rows.withColumn("_value", value).repartition(*keys)
     totals = rows.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
     source = Window.partitionBy("source_key").orderBy("size_class", "bucket")
     totals = totals.select(*keys, (F.sum("_sum").over(source) - F.col("_sum")).alias("_before"))
