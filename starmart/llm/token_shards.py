@@ -61,8 +61,8 @@ def compress(tokens: np.ndarray, starts: np.ndarray) -> tuple[int, np.ndarray, n
         usable = np.ones(len(pairs), bool)
         usable[starts[starts > 0] - 1] = False
         counts = np.bincount(slots[usable], minlength=1 << SLOT_BITS)
-        frequent = np.argsort(-counts, kind="stable")[:PAIRS_PER_PASS]
-        frequent = frequent[counts[frequent] >= LEAST_COUNT]
+        frequent = np.flatnonzero(counts >= LEAST_COUNT)
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:PAIRS_PER_PASS]]
         if not len(frequent):
             break
         # Slots may hold several pairs; the one seen last stands for its slot.

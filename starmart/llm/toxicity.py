@@ -169,9 +169,9 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, labels
             for label, belief in enumerate((1 - toxic, toxic)):
                 part = mass * belief
                 rest = patterns - fires[label]
-                spread = np.sqrt(fires[label] * (1 - fires[label]))
+                spread = np.sqrt(np.clip(fires[label] * (1 - fires[label]), 1e-6, None))
                 excess += part.sum() * np.clip(
-                    (rest.T * part) @ rest / part.sum() / np.outer(spread, spread), 0, 1) / mass.sum()
+                    (rest.T * part) @ rest / max(part.sum(), 1e-9) / np.outer(spread, spread), 0, 1) / mass.sum()
             np.fill_diagonal(excess, 0)
             weight = 1 / (1 + excess.sum(0))
         odds = np.log(share / (1 - share)) + (
