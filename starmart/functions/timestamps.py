@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 #   'YYYY-MM-DD'                                  a date alone, read as midnight UTC
 #   'YYYY-MM-DD HH:MM:SS[.fraction]'              wall-clock time in UTC
 #   'YYYY-MM-DDTHH:MM:SS[.fraction](Z|+HH:MM|-HH:MM)'  ISO 8601 with an offset, converted to UTC
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_TIME_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 ISO_WITH_OFFSET = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-                   r"(Z|[+-][0-9]{2}:[0-9]{2})$")
+                   r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 
 def parse_review_timestamp(text: Column) -> Column:

@@ -34,16 +34,17 @@ def distinct_customers(reviews: DataFrame, key: str = "business_id", user: str =
 
 
 def approx_distinct_customers(reviews: DataFrame, key: str = "business_id",
-                              user: str = "user_id", rsd: float = 0.01) -> DataFrame:
-    """Row count and HyperLogLog++ estimate of distinct non-NULL users per non-NULL key.
+                              user: str = "user_id", lg_buckets: int = 14) -> DataFrame:
+    """Row count and HyperLogLog estimate of distinct non-NULL users per non-NULL key.
 
-    One shuffle on the key with mergeable sketches; ``rsd`` is the relative standard deviation
-    (0.01 keeps the estimate within a few percent, and small counts are exact in practice).
+    One shuffle on the key with mergeable sketches of up to 2 to the ``lg_buckets`` buckets (14
+    keeps the estimate within a few percent). A sketch starts as a short list of hashes, so a key
+    with few users is counted exactly in practice and takes little memory.
     """
     return (reviews.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("total_reviews"),
-                 F.approx_count_distinct(user, rsd).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_buckets)).cast("double")
                  .alias("approx_unique_customers")))
 
 

@@ -76,7 +76,8 @@ def review_count_reconciliation(dim_zero_filled: DataFrame) -> DataFrame:
 
 
 def _business_keys(stg_businesses: DataFrame) -> DataFrame:
-    return stg_businesses.select("business_id").where(F.col("business_id").isNotNull()).distinct()
+    """Business ids as they come: an aggregate here would keep AQE from splitting a hot business."""
+    return stg_businesses.select("business_id").where(F.col("business_id").isNotNull())
 
 
 def orphan_reviews(stg_reviews: DataFrame, stg_businesses: DataFrame) -> DataFrame:
@@ -117,44 +118,47 @@ def star_value_counts(reviews: DataFrame) -> DataFrame:
     return value_counts(reviews, "stars", name="n_reviews")
 
 
-def approx_unique_customers(stg_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_customers(stg_reviews: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """Per business id: exact review rows and an estimate of distinct reviewers."""
-    return approx_distinct_customers(stg_reviews, "business_id", "user_id", rsd)
+    return approx_distinct_customers(stg_reviews, "business_id", "user_id", lg_buckets)
 
 
-def approx_distinct_reviewers(stg_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers(stg_reviews: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """Per review year (NULL its own row): exact rows and an estimate of distinct reviewers."""
     return stg_reviews.groupBy("review_year").agg(
         _count().alias("n_reviews"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_buckets)).cast("double").alias("approx_users"))
 
 
 def review_quality_profile(stg_reviews: DataFrame, stg_businesses: DataFrame) -> DataFrame:
     """One row profiling review defects: missing and repeated ids, bad ratings, orphans, dates.
 
-    The reviews are scanned once: rows are flagged (orphans through a left join with the
-    distinct business ids), folded per review_id with partial aggregation, then folded into one
-    row. Repeated ids are the non-NULL review_id groups holding more than one row.
+    Rows are flagged, folded per review_id with partial aggregation, then folded into one row.
+    Repeated ids are the non-NULL review_id groups holding more than one row. For orphans, reviews are
+    counted per business first, so no review row enters the join with the businesses.
     """
-    known = _business_keys(stg_businesses).withColumn("_known", F.lit(True))
-    flagged = stg_reviews.join(known, on="business_id", how="left")
+    orphans = (stg_reviews.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(_count().alias("n"))
+               .join(_business_keys(stg_businesses), on="business_id", how="left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
     flags = {
         "null_stars": F.col("stars").isNull(),
         "out_of_range_stars": F.col("stars").isNotNull() & ((F.col("stars") < 1) | (F.col("stars") > 5)),
         "null_business_id": F.col("business_id").isNull(),
-        "orphan_rows": F.col("business_id").isNotNull() & F.col("_known").isNull(),
         "null_review_date": F.col("review_date").isNull(),
         "null_votes": F.col("useful").isNull() | F.col("funny").isNull() | F.col("cool").isNull(),
     }
-    per_id = flagged.groupBy("review_id").agg(
+    per_id = stg_reviews.groupBy("review_id").agg(
         _count().alias("n"), *[F.count_if(cond).alias(name) for name, cond in flags.items()])
-    return per_id.agg(
+    profile = per_id.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("review_id").isNull(), F.col("n"))), F.lit(0))
         .cast("bigint").alias("null_review_id"),
         F.count_if(F.col("review_id").isNotNull() & (F.col("n") > 1)).cast("bigint")
         .alias("repeated_review_ids"),
         *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in flags])
+    # Both sides are a single row.
+    columns = [*profile.columns[:6], "orphan_rows", *profile.columns[6:]]
+    return profile.crossJoin(orphans).select(*columns)
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:

@@ -91,6 +91,9 @@ class Warehouse:
             self._attach(name, df, fmt, partition_by, table_options)
         if self.exists(name) and self._is_external(name):
             return self._overwrite_through(name, df)
+        if partition_by:
+            # Few files per partition however many tasks read the input; large ones are split.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format(fmt).mode("overwrite")
         for key, value in table_options.items():
             writer = writer.option(key, value)

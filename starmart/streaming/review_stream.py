@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.timestamps import utc_day
 from starmart.operators.merge import latest_per_key, upsert
 from starmart.plans.deliveries import DELIVERY_ORDER
 from starmart.schemas import LINE_FEED_SCHEMA, REVIEW_FIELDS
@@ -220,7 +221,7 @@ def start_daily_review_counts(lines: DataFrame, table_path: str, checkpoint: str
                .withWatermark("review_date", lateness)
                .groupBy(F.window("review_date", "1 day"))
                .agg(F.count(F.lit(1)).alias("n_reviews"))
-               .select(F.to_date(F.col("window.start")).alias("review_day"),
+               .select(utc_day(F.col("window.start")).alias("review_day"),
                        F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "n_reviews"))
     return _trigger(
