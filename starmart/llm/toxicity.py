@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from starmart.llm.tables import stored
+
 TERMS = 4096
 MINED_VOTERS = 8
 WORDS = re.compile(r"[^\W\d_]+")
@@ -42,14 +45,17 @@ PATTERNS = [
     re.compile(r"\b[A-ZÀ-Þ]{4,}(?:\s+[A-ZÀ-Þ]{4,}){2,}"),
     re.compile(r"!{3,}"),
 ]
+#: Strings whose terms a worker process remembers; a full cache starts anew.
+CACHED_STRINGS = 300_000
 VOTERS = len(LEXICONS) + MINED_VOTERS + len(PATTERNS)
 #: What is assumed before any document is seen: share of toxic texts, and log odds of a lexicon's vote.
 PRIOR, LEXICON_ODDS = 0.05, 5.0
 
 
-def terms_of(word: str) -> list[str]:
+@lru_cache(CACHED_STRINGS)
+def terms_of(word: str) -> tuple[str, ...]:
     """A lower-case word and its beginnings of 4 to 6 letters, which catch inflected forms."""
-    return [word, *(f"{word[:size]}*" for size in (4, 5, 6) if len(word) > size)]
+    return (word, *(f"{word[:size]}*" for size in (4, 5, 6) if len(word) > size))
 
 
 @F.arrow_udf(LongType())
@@ -72,26 +78,41 @@ class Model:
     bias: float = 0.0
 
     def __post_init__(self):
-        self.cache: dict[str, tuple[tuple[int, ...], int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the cache: strings seen before, and what those with known terms tell."""
+        self.seen: set[str] = set()
+        self.telling: dict[str, tuple[list[int], int]] = {}
+        self.telling_strings: set[str] = set()
+
+    def _learn(self, strings: set[str]) -> None:
+        if len(self.seen) > CACHED_STRINGS:
+            self.forget()
+        for string in strings:
+            names = [name for word in WORDS.findall(string) for name in terms_of(word)]
+            numbers, bits = [self.terms[name] for name in names if name in self.terms], 0
+            for name in names:
+                bits |= self.voters.get(name, 0)
+            if numbers or bits:
+                self.telling[string] = numbers, bits
+                self.telling_strings.add(string)
+        self.seen |= strings
 
     def features(self, text: str | None) -> tuple[int, set[int]]:
         """The votes of a text as bits, and the numbers of the known terms it holds."""
-        votes, found, cache = 0, set(), self.cache
+        votes, found = 0, set()
         if not text:
             return votes, found
-        for word in set(WORDS.findall(text.lower())):
-            known = cache.get(word)
-            if known is None:
-                names, bits = terms_of(word), 0
-                for name in names:
-                    bits |= self.voters.get(name, 0)
-                known = (tuple(self.terms[name] for name in names if name in self.terms), bits)
-                if len(cache) > 300_000:
-                    cache.clear()
-                cache[word] = known
-            if known[0]:
-                found.update(known[0])
-            votes |= known[1]
+        # White space parts words, so a text's words are those of its strings between white space.
+        strings = set(text.lower().split())
+        if not strings <= self.seen:
+            # A full cache forgets this text's strings as well, so all of them are learned again.
+            self._learn(strings if len(self.seen) > CACHED_STRINGS else strings - self.seen)
+        for string in strings & self.telling_strings:
+            numbers, bits = self.telling[string]
+            found.update(numbers)
+            votes |= bits
         for number, pattern in enumerate(PATTERNS, VOTERS - len(PATTERNS)):
             if pattern.search(text):
                 votes |= 1 << number
@@ -111,7 +132,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             for toxic, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = set(WORDS.findall((text or "").lower()))
-                totals[toxic].update({term for word in words for term in terms_of(word)})
+                totals[toxic].update(set().union(*map(terms_of, words)))
         names = list(totals[0].keys() | totals[1].keys())
         for at in range(0, len(names), 50_000):
             part = names[at:at + 50_000]
@@ -221,8 +242,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         F.max(label).cast("int").alias("toxic")).orderBy(F.xxhash64("key"), "key").limit(max_labelled)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # Copies of one document are one piece of evidence.
-    sample = texts.join(F.broadcast(chosen), "key").groupBy("toxic", _copy_key("text").alias("copy_key")).agg(
-        F.min("text").alias("text")).select("toxic", "text")
+    sample = stored(texts.join(F.broadcast(chosen), "key").groupBy("toxic", _copy_key("text").alias("copy_key")).agg(
+        F.min("text").alias("text")).select("toxic", "text"))
     model = _vocabulary(sample)
     shared = spark.sparkContext.broadcast(model)
 
@@ -251,7 +272,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     odds += np.where(gold == 1, 1, -1) * np.log(19)
     _train(model, [np.array(row["terms"], np.int64) for row in known], fired,
            1 / (1 + np.exp(-np.clip(odds, -30, 30))))
-    model.cache.clear()
+    model.forget()
     return model
 
 
