@@ -19,6 +19,7 @@ from starmart.operators.aggregates import distinct_customers as _distinct_custom
 from starmart.operators.aggregates import review_metrics as _review_metrics
 from starmart.operators.quality import MART_GATE, STAGING_GATE, check_report, quality_gate
 from starmart.plans import analytics, checks, deliveries, ingest, marts, refresh, staging
+from starmart.schemas import REVIEW_FIELDS
 from starmart.session import checkpoint_root
 from starmart.sources import exports, landing, lines, sinks
 from starmart.sources.catalog import Warehouse
@@ -481,65 +482,72 @@ def _stream_dirs(spark: SparkSession, wh: Warehouse, name: str) -> tuple[str, st
 
 
 def _replayed_line_stream(spark: SparkSession, wh: Warehouse, data_dir: str,
-                          files: int) -> DataFrame:
-    """The stored review feed replayed as ``files`` deliveries in line_id order, one per batch."""
+                          batches: int) -> DataFrame:
+    """The stored review feed replayed in line_id order over ``batches`` micro-batches.
+
+    A batch has as many files as its share of the feed's input splits, so its tasks grow with the
+    feed.
+    """
     folder = wh.path("landing", "reviews")
-    landing.replay_feed(spark, review_line_feed(spark, data_dir), folder, files)
-    return streaming.read_line_stream(spark, folder, max_files_per_trigger=1)
+    feed = review_line_feed(spark, data_dir)
+    per_batch = -(-feed.rdd.getNumPartitions() // batches)
+    landing.replay_feed(spark, feed, folder, batches * per_batch)
+    return streaming.read_line_stream(spark, folder, max_files_per_trigger=per_batch)
 
 
 def stream_review_lines_ingest(spark: SparkSession, data_dir: str,
-                               replay_files: int = 4) -> DataFrame:
+                               batches: int = 4) -> DataFrame:
     """Stream delivered review lines, in line_id order, into a review_year-partitioned table."""
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "review_lines_ingest")
-    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    stream = _replayed_line_stream(spark, wh, data_dir, batches)
     streams = streaming.start_review_ingest(stream, f"{out}/reviews", f"{out}/quarantine",
                                             checkpoint)
     streams.await_all()
     return spark.read.schema(streaming.INGESTED_REVIEW_SCHEMA).parquet(f"{out}/reviews")
 
 
-def stream_review_upsert(spark: SparkSession, data_dir: str, replay_files: int = 4) -> DataFrame:
-    """Stream delivered review lines in line_id order, merging each micro-batch by review_id
-    into the loaded review table."""
+def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Stream delivered review lines in line_id order, merging each micro-batch by review_id.
+
+    The batches' winners are merged into the stored review table when the feed ends.
+    """
     wh = Warehouse.isolated(spark)
     base = ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0).table
     out, checkpoint = _stream_dirs(spark, wh, "review_upsert")
     snapshots = streaming.SnapshotTable(spark, f"{out}/winners")
-    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    stream = _replayed_line_stream(spark, wh, data_dir, batches)
     streaming.start_review_upsert(spark, stream, snapshots, checkpoint,
                                   f"{out}/quarantine").awaitTermination()
-    return streaming.upserted_reviews(snapshots, base)
+    return wh.replace_table(streaming.upserted_reviews(snapshots, base), wh.raw("reviews"), fmt="orc",
+                            partition_by=("review_year",)).select(*REVIEW_FIELDS)
 
 
 def stream_business_review_metrics(spark: SparkSession, data_dir: str,
-                                   replay_files: int = 4) -> DataFrame:
+                                   batches: int = 4) -> DataFrame:
     """Running review counts and mean stars per business from the review line stream.
 
-    The stored feed is replayed as ``replay_files`` deliveries, one per micro-batch, so the
+    The stored feed is replayed over ``batches`` micro-batches, so the
     running totals are carried in the state store from batch to batch.
     """
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "business_review_metrics")
     snapshots = streaming.SnapshotTable(spark, out)
-    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    stream = _replayed_line_stream(spark, wh, data_dir, batches)
     streaming.start_business_metrics(spark, stream, snapshots, checkpoint).awaitTermination()
     return streaming.business_metrics(spark, snapshots)
 
 
-def stream_daily_review_counts(spark: SparkSession, data_dir: str,
-                               replay_files: int = 10) -> DataFrame:
-    """Reviews per review day from the line stream, days closed by a three-day watermark.
+def stream_daily_review_counts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Reviews per review day from the line stream, without lines over three days late.
 
-    The stored feed is replayed into a landing folder as ``replay_files`` files in line_id
-    order and read one file per micro-batch, so the watermark advances as deliveries arrive and
-    lines arriving after their day was closed are dropped.
+    After the stored feed a closing line without content is delivered, which arrives late enough to
+    close all days; the stream resumes from its checkpoint for it.
     """
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "daily_review_counts")
-    stream = _replayed_line_stream(spark, wh, data_dir, replay_files)
+    stream = _replayed_line_stream(spark, wh, data_dir, batches)
+    streaming.start_daily_review_counts(stream, out, checkpoint).awaitTermination()
+    landing.close_feed(review_line_feed(spark, data_dir), wh.path("landing", "reviews"))
     streaming.start_daily_review_counts(stream, out, checkpoint).awaitTermination()
-    return spark.read.schema(
-        "review_day date, window_start timestamp, window_end timestamp, n_reviews bigint"
-    ).parquet(out)
+    return streaming.daily_review_counts(spark, out)

@@ -76,8 +76,8 @@ class Warehouse:
                     compression: str = "snappy", partition_by=None, options=None) -> DataFrame:
         """Replace a managed table (all partitions) and return it read back from the catalog.
 
-        ``saveAsTable`` in overwrite mode replaces the whole table whatever the session's
-        partition overwrite mode. Writer options are stored with the table, so only the codec and
+        An existing table is replaced only once the new rows are written, so it survives a write
+        that fails. Writer options are stored with the table, so only the codec and
         the given options are passed; later partition-level inserts follow the session's setting.
 
         A session whose catalog does not outlive it (the in-memory catalog) finds, on a later
@@ -89,8 +89,10 @@ class Warehouse:
         table_options = {"compression": compression, **(options or {})}
         if not self.exists(name) and self._has_files(self.table_location(name)):
             self._attach(name, df, fmt, partition_by, table_options)
-        if self.exists(name) and self._is_external(name):
-            return self._overwrite_through(name, df)
+        if self.exists(name):
+            if self._is_external(name):
+                return self._overwrite_through(name, df)
+            return self.replace_table(df, name, fmt, compression, partition_by, options)
         if partition_by:
             # Few files per partition however many tasks read the input; large ones are split.
             df = df.hint("rebalance", *partition_by)
@@ -148,7 +150,7 @@ class Warehouse:
         return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
 
     def replace_table(self, df: DataFrame, name: str, fmt: str = "parquet",
-                      compression: str = "snappy", partition_by=None) -> DataFrame:
+                      compression: str = "snappy", partition_by=None, options=None) -> DataFrame:
         """Replace a table with rows that may be computed from the table itself.
 
         Spark refuses to overwrite a table it is reading, so the new rows are written once, to a
@@ -159,7 +161,7 @@ class Warehouse:
         """
         database, table = name.split(".")
         staged = f"{database}.{table}__next_{new_run_id()}"
-        self.write_table(df, staged, fmt=fmt, compression=compression, partition_by=partition_by)
+        self.write_table(df, staged, fmt, compression, partition_by, options)
         if self.exists(name) and self._is_external(name):
             # An attached table keeps its folder: copy the new rows in, then drop the sibling.
             self._overwrite_through(name, self.spark.table(staged))

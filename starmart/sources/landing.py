@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def replay_feed(spark: SparkSession, feed: DataFrame, folder: str, files: int,
@@ -32,3 +33,15 @@ def replay_feed(spark: SparkSession, feed: DataFrame, folder: str, files: int,
     for index, part in enumerate(parts):
         fs.setTimes(jvm.org.apache.hadoop.fs.Path(part), start + 1000 * index, -1)
     return parts
+
+
+def close_feed(feed: DataFrame, folder: str, days: int = 30) -> None:
+    """Deliver one line without content, ``days`` after the last arrival of ``feed``, to ``folder``.
+
+    It moves a watermark on arrival times past all lines before it. An empty feed gets none.
+    """
+    last = feed.agg(F.max("arrived_at").alias("last")).where("last is not null")
+    (last.select(F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("string").alias("source_file"),
+                 (F.col("last") + F.expr(f"INTERVAL {days} DAYS")).alias("arrived_at"),
+                 F.lit(None).cast("string").alias("line"))
+     .write.mode("append").parquet(folder))

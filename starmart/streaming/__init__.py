@@ -1,14 +1,14 @@
 """Structured Streaming jobs over the delivered line feeds."""
 
 from starmart.streaming.review_stream import (
-    INGESTED_REVIEW_SCHEMA, business_metrics, merge_if_newer, read_line_stream,
+    INGESTED_REVIEW_SCHEMA, business_metrics, daily_review_counts, merge_if_newer, read_line_stream,
     start_business_metrics, start_daily_review_counts, start_review_ingest, start_review_upsert,
     upserted_reviews,
 )
 from starmart.streaming.versioned import SnapshotTable
 
 __all__ = [
-    "INGESTED_REVIEW_SCHEMA", "business_metrics", "merge_if_newer", "read_line_stream",
+    "INGESTED_REVIEW_SCHEMA", "business_metrics", "daily_review_counts", "merge_if_newer", "read_line_stream",
     "start_business_metrics", "start_daily_review_counts", "start_review_ingest",
     "start_review_upsert", "upserted_reviews", "SnapshotTable",
 ]

@@ -10,15 +10,15 @@ checkpoint folder, so a stopped or failed job resumes where it left off:
                 delivered winners, which the review table is read through;
 * metrics     - running per-business counts and mean stars in the state store, published to a
                 snapshot table per micro-batch;
-* daily counts - reviews per review day in event-time windows, closed by a watermark, with
-                lines that arrive after their day was closed dropped.
+* daily counts - reviews per review day, counted in windows of arrival time that a watermark
+                closes; lines that arrive too long after their review day are dropped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -203,28 +203,45 @@ def business_metrics(spark: SparkSession, snapshots: SnapshotTable) -> DataFrame
 
 # -- daily counts ------------------------------------------------------------------------------
 
-DAILY_COLUMNS = ("review_day", "window_start", "window_end", "n_reviews")
+DAILY_SCHEMA = "arrival_day date, review_day date, n_reviews bigint"
 
 
 def start_daily_review_counts(lines: DataFrame, table_path: str, checkpoint: str,
-                              lateness: str = "3 days", available_now: bool = True
-                              ) -> StreamingQuery:
-    """Reviews per review day (UTC) in one-day event-time windows.
-
-    The watermark trails the latest review date seen by ``lateness``. A day is written, once,
-    when the watermark passes its end; a line arriving after its day was written is dropped,
-    while a line within ``lateness`` of the newest review still counts. The file sink appends
-    each closed day exactly once.
+                              accept_days: int = 3, disorder: str = "7 days",
+                              available_now: bool = True) -> StreamingQuery:
+    """Count in-time reviews per arrival day and review day (both UTC), closing arrival days.
+
+    A line counts if it arrives before the end of the ``accept_days``-th day after its review day.
+    That depends on the line alone, so neither batches nor other lines change it. The watermark
+    follows arrival times and trails the latest by ``disorder``, the most that arrivals may run
+    out of order; a wrong review date cannot move it. Once it passes the end of an arrival day, that
+    day's counts are appended, exactly once. A review day is final when the arrival days that
+    may still add to it are closed.
     """
-    counted = (review_line_records(lines)
-               .where(F.col("json_valid") & F.col("review_date").isNotNull())
-               .withWatermark("review_date", lateness)
-               .groupBy(F.window("review_date", "1 day"))
-               .agg(F.count(F.lit(1)).alias("n_reviews"))
-               .select(utc_day(F.col("window.start")).alias("review_day"),
-                       F.col("window.start").alias("window_start"),
-                       F.col("window.end").alias("window_end"), "n_reviews"))
+    day = utc_day(F.col("review_date"))
+    in_time = F.col("arrived_at") < _utc_midnight(F.date_add(day, accept_days + 1))
+    # Lines that do not count stay in a group without a day: they too move the watermark.
+    counted = (review_line_records(lines.withWatermark("arrived_at", disorder))
+               .select("arrived_at", F.when(F.col("json_valid") & in_time, day).alias("review_day"))
+               .groupBy(F.window("arrived_at", "1 day"), "review_day")
+               .agg(F.count("review_day").alias("n_reviews"))
+               .where("n_reviews > 0")
+               .select(utc_day(F.col("window.start")).alias("arrival_day"), "review_day", "n_reviews"))
     return _trigger(
         counted.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/daily"),
         available_now).start(table_path)
+
+
+def _utc_midnight(day: Column) -> Column:
+    """The instant a UTC day starts, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
+
+
+def daily_review_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Reviews per review day over all closed arrival days."""
+    day = F.col("review_day")
+    return (spark.read.schema(DAILY_SCHEMA).parquet(table_path)
+            .groupBy("review_day").agg(F.sum("n_reviews").alias("n_reviews"))
+            .select("review_day", _utc_midnight(day).alias("window_start"),
+                    _utc_midnight(F.date_add(day, 1)).alias("window_end"), "n_reviews"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart import jobs, streaming
 from starmart.plans import deliveries
 from starmart.schemas import LINE_FEED_SCHEMA
-from starmart.sources import lines
+from starmart.sources import landing, lines
 from tests.compare import rows_of
 
 
@@ -29,12 +29,12 @@ def slices(feed_df, n):
 def test_ingest_survives_restart(spark, sf001, scratch_dir):
     feed_df = jobs.review_line_feed(spark, sf001)
     parts = slices(feed_df, 3)
-    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    land(parts[0], landing, 0)
-    land(parts[1], landing, 1)
-    stream = lambda: streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
+    folder, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    land(parts[0], folder, 0)
+    land(parts[1], folder, 1)
+    stream = lambda: streaming.read_line_stream(spark, folder, max_files_per_trigger=1)
     streaming.start_review_ingest(stream(), f"{out}/reviews", f"{out}/quarantine", ck).await_all()
-    land(parts[2], landing, 2)
+    land(parts[2], folder, 2)
     streaming.start_review_ingest(stream(), f"{out}/reviews", f"{out}/quarantine", ck).await_all()
     streaming.start_review_ingest(stream(), f"{out}/reviews", f"{out}/quarantine", ck).await_all()
     got = spark.read.parquet(f"{out}/reviews")
@@ -48,11 +48,11 @@ def test_ingest_survives_restart(spark, sf001, scratch_dir):
 def test_stream_upsert_equals_batch_merge_across_restarts(spark, sf001, scratch_dir):
     base = jobs.staged(spark, sf001)[1]
     feed_df = jobs.review_line_feed(spark, sf001)
-    landing, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
+    folder, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
     snapshots = streaming.SnapshotTable(spark, f"{scratch_dir}/snapshots")
     for i, part in enumerate(slices(feed_df, 3)):
-        land(part, landing, i)
-        stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
+        land(part, folder, i)
+        stream = streaming.read_line_stream(spark, folder, max_files_per_trigger=1)
         streaming.start_review_upsert(spark, stream, snapshots, ck,
                                       f"{scratch_dir}/quarantine").awaitTermination()
     got = streaming.upserted_reviews(snapshots, base)
@@ -74,11 +74,11 @@ def test_late_line_with_earlier_arrival_does_not_win(spark, scratch_dir):
     schema = ("review_id string, user_id string, business_id string, stars float, useful int, "
               "funny int, cool int, text string, review_date timestamp, review_year int")
     base = spark.createDataFrame([], schema)
-    landing, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
+    folder, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
     snapshots = streaming.SnapshotTable(spark, f"{scratch_dir}/snapshots")
     for i, part in enumerate((first, late)):
-        land(part, landing, i)
-        stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
+        land(part, folder, i)
+        stream = streaming.read_line_stream(spark, folder, max_files_per_trigger=1)
         streaming.start_review_upsert(spark, stream, snapshots, ck,
                                       f"{scratch_dir}/quarantine").awaitTermination()
     [row] = streaming.upserted_reviews(snapshots, base).collect()
@@ -87,11 +87,11 @@ def test_late_line_with_earlier_arrival_does_not_win(spark, scratch_dir):
 
 def test_running_metrics_equal_batch_aggregate(spark, sf001, scratch_dir):
     feed_df = jobs.review_line_feed(spark, sf001)
-    landing, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
+    folder, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
     snapshots = streaming.SnapshotTable(spark, f"{scratch_dir}/metrics")
     for i, part in enumerate(slices(feed_df, 2)):
-        land(part, landing, i)
-        stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
+        land(part, folder, i)
+        stream = streaming.read_line_stream(spark, folder, max_files_per_trigger=1)
         streaming.start_business_metrics(spark, stream, snapshots, ck).awaitTermination()
     got = streaming.business_metrics(spark, snapshots)
     expected = (lines.review_line_records(feed_df)
@@ -101,33 +101,40 @@ def test_running_metrics_equal_batch_aggregate(spark, sf001, scratch_dir):
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
 
 
-def test_daily_counts_drop_lines_behind_the_watermark(spark, scratch_dir):
-    def line(rid, date):
+def utc(*parts):
+    return dt.datetime(*parts, tzinfo=dt.timezone.utc)
+
+
+def test_daily_counts_depend_on_arrival_alone(spark, scratch_dir):
+    def line(date):
         # A made-up delivered review.
-        return json.dumps({"review_id": rid, "business_id": "b", "stars": 4, "date": date})
-    t = dt.datetime(2024, 7, 20, tzinfo=dt.timezone.utc)
-    deliveries_in_order = [
-        [(1, "f1", t, line("r1", "2024-07-01 10:00:00")),
-         (2, "f1", t, line("r2", "2024-07-02 10:00:00")),
-         (3, "f1", t, line("r3", "2024-07-10 10:00:00"))],
-        [(4, "f2", t, line("r4", "2024-07-12 09:00:00"))],
-        [(5, "f3", t, line("r5", "2024-07-01 12:00:00")),   # its day is closed: dropped
-         (6, "f3", t, line("r6", "2024-07-11 08:00:00"))],  # within the lateness: counted
+        return json.dumps({"review_id": "r", "business_id": "b", "stars": 4, "date": date})
+    feed = [
+        (1, "f1", utc(2024, 7, 1, 12), line("2024-07-01 10:00:00")),
+        (2, "f1", utc(2024, 7, 4, 23, 59), line("2024-07-01 10:00:00")),  # the last minute it may
+        (3, "f1", utc(2024, 7, 5), line("2024-07-01 10:00:00")),          # too late
+        (4, "f2", utc(2024, 7, 6), line("2099-01-01 00:00:00")),          # dated after its arrival
+        (5, "f2", utc(2024, 7, 4), line("2024-07-03 23:59:59")),          # arrives out of order
+        (6, "f3", utc(2024, 7, 20), "{"),                                 # unreadable
+        (7, "f3", utc(2024, 7, 20), line("2024-07-19")),
+        (8, "f3", utc(2024, 7, 20), line(None)),
     ]
-    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/daily", f"{scratch_dir}/ck"
-    for i, rows in enumerate(deliveries_in_order):
-        land(spark.createDataFrame(rows, LINE_FEED_SCHEMA), landing, i)
-    stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
-    streaming.start_daily_review_counts(stream, out, ck).awaitTermination()
-    got = {str(r.review_day): r.n_reviews for r in spark.read.parquet(out).collect()}
-    assert got.get("2024-07-01") == 1
-    assert got.get("2024-07-02") == 1
-    # The watermark ends at 07-12 09:00 minus three days: later days are still open.
-    assert "2024-07-10" not in got and "2024-07-12" not in got
+    expected = {"2024-07-01": 2, "2024-07-03": 1, "2024-07-19": 1, "2099-01-01": 1}
+    for name, cuts in (("one", [0, 8]), ("many", [0, 1, 3, 4, 6, 8])):
+        folder, out, ck = (f"{scratch_dir}/{name}/{part}" for part in ("landing", "out", "ck"))
+        run = lambda: streaming.start_daily_review_counts(
+            streaming.read_line_stream(spark, folder), out, ck).awaitTermination()
+        for start, stop in zip(cuts, cuts[1:]):
+            land(spark.createDataFrame(feed[start:stop], LINE_FEED_SCHEMA), folder, start)
+            run()  # a stop and a restart after every delivery
+        landing.close_feed(spark.createDataFrame(feed, LINE_FEED_SCHEMA), folder)
+        run()
+        run()
+        got = {str(r.review_day): r.n_reviews for r in streaming.daily_review_counts(spark, out).collect()}
+        assert got == expected
 
 
 def test_replay_keeps_line_order_across_files(spark, sf001, scratch_dir):
-    from starmart.sources import landing
     feed_df = jobs.review_line_feed(spark, sf001)
     parts = landing.replay_feed(spark, feed_df, f"{scratch_dir}/landing", 5)
     assert len(parts) == 5
@@ -136,13 +143,25 @@ def test_replay_keeps_line_order_across_files(spark, sf001, scratch_dir):
     assert sum(spark.read.parquet(p).count() for p in parts) == feed_df.count()
 
 
-def test_daily_counts_job_never_overcounts_and_drops_only_late_lines(spark, sf001):
-    got = {r.review_day: r.n_reviews for r in jobs.stream_daily_review_counts(spark, sf001).collect()}
+def test_daily_counts_job_equals_a_batch_count(spark, sf001):
     records = (lines.review_line_records(jobs.review_line_feed(spark, sf001))
-               .where(F.col("json_valid") & F.col("review_date").isNotNull()))
-    truth = {r.d: r.n for r in records.groupBy(F.to_date("review_date").alias("d"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert got and all(got[day] <= truth[day] for day in got)
-    newest = records.agg(F.max("review_date")).first()[0].date()
-    assert all((newest - day).days >= 3 for day in got)
-    assert sum(got.values()) < sum(truth.values())  # some deliveries arrive after their day closed
+               .where("json_valid and review_date is not null").select("review_date", "arrived_at").collect())
+    truth = {}
+    for review_date, arrived_at in records:
+        day = review_date.date()
+        if arrived_at < dt.datetime.combine(day, dt.time()) + dt.timedelta(days=4):
+            truth[day] = truth.get(day, 0) + 1
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for batches, session_zone in ((4, zone), (7, "America/Los_Angeles")):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            got = {r.review_day: r.n_reviews
+                   for r in jobs.stream_daily_review_counts(spark, sf001, batches=batches).collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+        assert got == truth
+
+
+def test_stream_upsert_job_stores_the_merged_table(spark, sf0001):
+    got = jobs.stream_review_upsert(spark, sf0001)
+    assert rows_of(got.toPandas()) == rows_of(jobs.review_upsert(spark, sf0001).select(*got.columns).toPandas())

@@ -177,3 +177,14 @@ def test_model_form_views_live_in_the_staging_database(spark, sf001):
     kinds = {t.name: t.tableType for t in spark.catalog.listTables(wh.staging_db)}
     assert kinds == {"stg_businesses_renamed": "VIEW", "stg_reviews_model": "VIEW"}
     assert "original_stars" in spark.table(wh.staging("stg_businesses_renamed")).columns
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    wh = Warehouse.isolated(spark)
+    name = wh.transform("dim_business")
+    wh.write_table(spark.range(3), name)
+    broken = spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        wh.write_table(broken, name)
+    assert spark.table(name).count() == 3
+    assert wh.write_table(spark.range(7), name).count() == 7
