@@ -6,6 +6,10 @@
         JSON Lines); prints the gate report. Exits with 1 when a quality gate fails, after
         printing the failing checks.
 
+    python -m starmart marts --warehouse ROOT [--feeds DIR] [--fact-files N]
+        Rebuild the marts of a warehouse that an earlier refresh wrote; with --feeds, merge the
+        delivered line feeds in DIR into its raw tables first. Prints the gate report.
+
     python -m starmart run JOB DATA_DIR [--output PATH]
         Run one job of starmart.jobs over DATA_DIR; writes its rows to PATH as Parquet, or
         prints the first rows.
@@ -40,6 +44,11 @@ def main(argv=None) -> int:
     refresh_cmd.add_argument("--fact-files", type=int, default=100)
     refresh_cmd.add_argument("--exports-format", choices=("parquet", "json"), default="parquet",
                              help="businesses/reviews as .parquet, or as .json JSON Lines")
+    marts_cmd = commands.add_parser("marts", help="rebuild the marts of an existing warehouse")
+    marts_cmd.add_argument("--warehouse", required=True)
+    marts_cmd.add_argument("--feeds", default=None,
+                           help="folder of review_lines.parquet and business_lines.parquet to merge first")
+    marts_cmd.add_argument("--fact-files", type=int, default=100)
     run_cmd = commands.add_parser("run", help="run one job")
     run_cmd.add_argument("job", choices=job_names())
     run_cmd.add_argument("data_dir")
@@ -64,6 +73,9 @@ def main(argv=None) -> int:
             return 1
         result.gate.show(truncate=False)
         return 0
+    if args.command == "marts":
+        jobs.rebuild_marts(spark, args.warehouse, args.feeds, args.fact_files).show(truncate=False)
+        return 0
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)

@@ -473,6 +473,22 @@ def refresh_marts_after_delivery(spark: SparkSession, data_dir: str) -> DataFram
     return built.top_rated_businesses.orderBy(*marts.top_rated_order())
 
 
+def rebuild_marts(spark: SparkSession, warehouse: str, feeds: str | None = None,
+                  fact_files: int = ingest.FACT_FILES) -> DataFrame:
+    """Rebuild the marts of the warehouse at ``warehouse`` from its raw tables; returns the gate report.
+
+    With ``feeds`` the delivered lines of that folder are merged into the raw tables first.
+    """
+    wh = Warehouse(spark, warehouse)
+    wh.reattach()
+    if feeds:
+        deliveries.apply_business_delivery(wh, business_line_feed(spark, feeds))
+        deliveries.apply_review_delivery(wh, review_line_feed(spark, feeds))
+    staging.create_staging_views(wh)
+    built = refresh.build_marts(wh, fact_files=fact_files)
+    return checks.mart_gate_report(built.dim_business, built.fact_reviews)
+
+
 # -- streaming ----------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, wh: Warehouse, name: str) -> tuple[str, str]:

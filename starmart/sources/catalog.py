@@ -122,6 +122,25 @@ class Warehouse:
     def _is_external(self, name: str) -> bool:
         return self.spark.catalog.getTable(name).tableType == "EXTERNAL"
 
+    def reattach(self) -> list[str]:
+        """Register the tables that an earlier application left under this root; returns their names.
+
+        Only tables that the catalog does not know are registered. Views hold no data; they are created
+        anew from the tables.
+        """
+        layouts = [(self.raw("businesses"), "orc", ()), (self.raw("reviews"), "orc", ("review_year",)),
+                   *((self.transform(table), "parquet", ())
+                     for table in ("business_review_stats", "dim_business", "fact_reviews")),
+                   (self.analytics("top_rated_businesses"), "parquet", ())]
+        found = []
+        for name, fmt, partition_by in layouts:
+            self.ensure_database(name.split(".")[0])
+            if not self.exists(name) and self._has_files(self.table_location(name)):
+                rows = self.spark.read.format(fmt).load(self.table_location(name))
+                self._attach(name, rows, fmt, partition_by, {"compression": "snappy"})
+                found.append(name)
+        return found
+
     def _attach(self, name: str, df: DataFrame, fmt: str, partition_by, options) -> None:
         """Register an existing table folder (written by an earlier session) as a table."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)

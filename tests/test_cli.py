@@ -9,6 +9,7 @@ import sys
 from starmart import jobs
 from starmart.plans.ingest import ingest_reviews
 from starmart.sources.catalog import Warehouse
+from tests.compare import rows_of
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -50,3 +51,16 @@ def test_refresh_twice_in_separate_sessions_on_one_warehouse(sf0001, scratch_dir
     assert "dim_business_not_empty" in first.stdout and "fact_reviews_not_empty" in first.stdout
     gate = [line for line in first.stdout.splitlines() if "|" in line]
     assert gate and gate == [line for line in second.stdout.splitlines() if "|" in line]
+
+
+def test_later_sessions_deliver_to_a_warehouse_and_rebuild_its_marts(spark, sf0001, scratch_dir):
+    root = f"{scratch_dir}/wh"
+    for args in (("refresh", "--exports", sf0001), ("marts", "--feeds", sf0001), ("marts",)):
+        done = run_cli(*args, "--warehouse", root, "--fact-files", "2", cwd=scratch_dir)
+        assert done.returncode == 0, done.stderr[-2000:]
+        assert "fact_reviews_not_empty" in done.stdout
+    expected = jobs.refresh_marts_after_delivery(spark, sf0001)
+    got = spark.read.parquet(f"{root}/analytics.db/top_rated_businesses").select(*expected.columns)
+    assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
+    reviews = spark.read.orc(f"{root}/raw.db/reviews")
+    assert reviews.count() == jobs.review_upsert(spark, sf0001).count()
