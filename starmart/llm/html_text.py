@@ -1,8 +1,8 @@
 """Main text of web pages: site templates are found by counting repeated subtrees per host.
 
 Every element subtree of a page outside running prose is hashed, with its tags and its text. Spark counts on
-how many different pages of a host each hash occurs; subtrees that recur on many are the site's template
-and are deleted. Pages with equal main text count as one, so a copied article is no template. What markup
+how many different pages of a host each hash occurs; subtrees that recur on a large share of them
+are the site's template and are deleted. Pages with equal main text count as one, so a copied article is no template. What markup
 itself declares to be navigation, adverts, forms, notices or comments goes as well, which also serves
 hosts with a single page.
 """
@@ -68,6 +68,8 @@ class Page(HTMLParser):
         self.open[-1][4].append(str(digest))
         if tag not in INLINE:
             self.pieces.append(None)
+            # The last bit tells prose from other elements.
+            digest = digest & ~1 | (tag in PROSE)
             if not dropped and not (region == ARTICLE and tag in PROSE | {"article"}) and tag not in ("html", "body", "main"):
                 self.subtrees.append((digest - (1 << 63), first, len(self.pieces)))
 
@@ -159,7 +161,8 @@ class Page(HTMLParser):
         return {name for name, same in zip(names, templates[at] == codes) if same}
 
     def code(self, host: str, digest: int) -> int:
-        return self.digest(f"{host} {digest}") - (1 << 63)
+        """A number for a subtree of a host; it keeps the subtree's last bit."""
+        return (self.digest(f"{host} {digest}") & ~1 | digest & 1) - (1 << 63)
 
 
 def host_of(url: Column) -> Column:
@@ -167,23 +170,33 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def template_codes(pages: DataFrame, html: str, url: str, min_pages: int) -> DataFrame:
-    """Codes of (host, subtree) for subtrees on at least ``min_pages`` different pages of their host."""
+def template_codes(pages: DataFrame, html: str, url: str, share: float, prose_share: float, min_pages: int) -> DataFrame:
+    """Codes of (host, subtree) for subtrees on enough of their host's different pages.
+
+    Headings, paragraphs, lists and tables must stand on ``prose_share`` of them, other elements on ``share``,
+    and all on ``min_pages``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, texts = [], []
+            hosts, codes, texts = [], [], []
             for host, source in zip(*batch.columns):
                 host = host.as_py()
                 if host and source.as_py():
                     page = Page(source.as_py())
-                    own = {page.code(host, digest) for digest, _, _ in page.subtrees}
+                    name = page.digest(host) - (1 << 63)
+                    own = {page.code(host, digest) for digest, _, _ in page.subtrees} | {name}
+                    hosts += [name] * len(own)
                     codes += own
                     texts += [page.digest(page.text()) - (1 << 63)] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(texts, pa.int64())], ["code", "page"])
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in (hosts, codes, texts)], ["host", "code", "page"])
 
-    found = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(read, "code long, page long")
-    return found.distinct().groupBy("code").count().where(F.col("count") >= min_pages).select("code")
+    found = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(read, "host long, code long, page long")
+    counts = stored(found.distinct().groupBy("host", "code").count().where(F.col("count") >= min_pages))
+    # The host's own code stands on each of its pages.
+    totals = counts.where("code = host").select("host", F.col("count").alias("pages"))
+    least = F.when(F.col("code") % 2 == 0, share).otherwise(prose_share) * F.col("pages")
+    return counts.where("code != host").join(totals, "host").where(F.col("count") >= least).select("code")
 
 
 def _reader(shared, last: bool):
@@ -199,17 +212,19 @@ def _reader(shared, last: bool):
     return F.arrow_udf(read, StringType() if last else ArrayType(LongType()))
 
 
-def main_text(pages: DataFrame, html: str = "html", url: str = "url", min_pages: int = 5,
-              block_templates: int = 4_000_000) -> DataFrame:
+def main_text(pages: DataFrame, html: str = "html", url: str = "url", share: float = 0.2,
+              prose_share: float = 0.8, min_pages: int = 3, block_templates: int = 4_000_000) -> DataFrame:
     """Columns ``row`` (the input row as a struct) and ``text``, the page's main text.
 
     Text inside a block has single spaces, blocks are lines. NULL, empty and text-free pages give an empty
-    text; pages without a host are cleaned by their markup alone; repeated rows are treated alike.
+    text; pages without a host are cleaned by their markup alone; repeated rows are treated alike. A template
+    stands on at least ``share`` of its host's different pages, or ``prose_share`` if it is a heading, paragraph,
+    list or table, and on ``min_pages``.
     Template codes are broadcast, eight bytes each, at most ``block_templates`` at a time; what earlier blocks
     found is kept with the page.
     """
     spark = pages.sparkSession
-    codes = stored(template_codes(pages, html, url, min_pages))
+    codes = stored(template_codes(pages, html, url, share, prose_share, min_pages))
     blocks = max(1, math.ceil(codes.count() / block_templates))
     rows = pages.select(F.struct("*").alias("row"), F.lit(None).cast("array<bigint>").alias("known"))
     for block in range(blocks):

@@ -176,6 +176,15 @@ def test_main_text_drops_templates(spark):
     assert found[7] == "T\nx y" and found[8] == found[9] == ""
 
 
+def test_repeated_headings_and_paragraphs_stay(spark):
+    page = "<div>Site of h</div><div><h2>{}</h2><p>Body {}</p><p>{}</p></div>"
+    rows = [(n, f"http://h.example/{n}", page.format("Background" if n % 2 else f"Part {n}", n, "As said." if n % 3 else f"End {n}"))
+            for n in range(20)] + [(n, f"http://small.example/{n}", f"<div>Site of s</div><p>Body {n}</p>") for n in range(30, 33)]
+    found = {r["page_id"]: r["text"] for r in html_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).select("row.page_id", "text").collect()}
+    assert found[1] == "Background\nBody 1\nAs said." and found[6] == "Part 6\nBody 6\nEnd 6" and found[31] == "Body 31"
+
+
 def test_licenses_are_aligned(spark, docs):
     text = f"{prose(8, 30)} Released under the MIT  license. {prose(9, 30)}"
     more = spark.createDataFrame([(9, text, None, None, None)], DOCS)
