@@ -27,8 +27,10 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "strong sub sup time tt u var br wbr img".split())
 #: Running prose: never taken for a template inside an article.
 PROSE = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
-NEVER_TEXT = set("head script style noscript template svg math nav aside form button select textarea iframe object "
-                 "canvas audio video dialog menu".split())
+NEVER_TEXT = set("head script style noscript template svg math button select textarea iframe object canvas audio video".split())
+#: Surroundings by their tag, unless they hold the article.
+SURROUNDINGS = set("nav aside form dialog menu".split())
+PARAGRAPHS = {"p", "pre", "blockquote"}
 #: Words in class, id or role that declare an element to be no part of the article.
 DECLARED = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
                "consent gdpr notice notification alert newsletter subscribe subscription signup login sidebar menu nav "
@@ -55,17 +57,46 @@ class Page(HTMLParser):
         self.pieces: list[tuple[str, int] | None] = []
         #: (hash, first piece, end of pieces) of every subtree that may be a template.
         self.subtrees: list[tuple[int, int, int]] = []
-        #: Open elements: tag, whether its text is dropped, region, first piece, content so far.
-        self.open: list[tuple[str, bool, int, int, list[str]]] = [("", False, PAGE, 0, [])]
+        #: First piece and end of pieces of elements declared to be no part of the article, and of article and main elements.
+        self.declared: list[tuple[int, int]] = []
+        self.articles: list[tuple[int, int]] = []
+        self.mains: list[tuple[int, int]] = []
+        #: Places and lengths of text in paragraphs.
+        self.prose: list[tuple[int, int]] = []
+        #: Open elements: tag, whether its text is never shown, region, first piece, content so far, whether it is declared.
+        self.open: list[tuple[str, bool, int, int, list[str], bool]] = [("", False, PAGE, 0, [], False)]
         self.feed(html)
         self.close()
         while len(self.open) > 1:
             self._end()
+        self._drop_declared()
+
+    def _drop_declared(self) -> None:
+        """Empties declared elements, except those that are or hold the page's article, main element or most of its prose."""
+        inside = lambda part, whole: whole[0] <= part[0] and part[1] <= whole[1]
+        held = list(self.mains)
+        if self.articles and self.declared:
+            # Comments may be article elements too: the page's own lies in the fewest declared elements, then is the longest.
+            held.append(min(self.articles, key=lambda part: (sum(inside(part, whole) for whole in self.declared), part[0] - part[1])))
+        prose = self.prose
+        if not prose and not held:
+            prose = [(at, len(piece[0].strip())) for at, piece in enumerate(self.pieces) if piece]
+        total = sum(length for _, length in prose)
+        for first, end in self.declared:
+            if not any(inside(part, (first, end)) for part in held) and (
+                    2 * sum(length for at, length in prose if first <= at < end) <= total):
+                self.pieces[first:end] = [None] * (end - first)
 
     def _end(self) -> None:
-        tag, dropped, region, first, content = self.open.pop()
+        tag, dropped, region, first, content, declared = self.open.pop()
         digest = self.digest(f"<{tag}>{'|'.join(content)}")
         self.open[-1][4].append(str(digest))
+        if declared:
+            self.declared.append((first, len(self.pieces)))
+        if tag == "article":
+            self.articles.append((first, len(self.pieces)))
+        elif region == MAIN > self.open[-1][2]:
+            self.mains.append((first, len(self.pieces)))
         if tag not in INLINE:
             self.pieces.append(None)
             # The last bit tells prose from other elements.
@@ -96,22 +127,24 @@ class Page(HTMLParser):
             self._end_open("p", "article section div td th li body aside nav footer header form blockquote")
         if tag not in INLINE:
             self.pieces.append(None)
-        _, dropped, region, _, _ = self.open[-1]
+        _, dropped, region, _, _, _ = self.open[-1]
         dropped = dropped or tag in NEVER_TEXT
+        declared = False
         if not dropped and tag not in ("html", "body", "main"):
-            found = dict(attrs)
-            words = set(WORD.findall(" ".join(found.get(name) or "" for name in ("class", "id", "role")).lower())) if attrs else set()
-            dropped = bool(words & DECLARED) or "hidden" in found or found.get("aria-hidden") == "true" or (
-                "display:none" in (found.get("style") or "").replace(" ", "").lower())
-            if region != ARTICLE:
-                dropped = dropped or tag in ("header", "footer") or bool(words & DECLARED_OUTSIDE)
-            elif tag == "footer":
-                dropped = True
+            declared = tag in SURROUNDINGS or tag == "footer" or tag == "header" and region != ARTICLE
+            if attrs and not declared:
+                found = dict(attrs)
+                names = " ".join(found.get(name) or "" for name in ("class", "id", "role")).lower()
+                # An article's longer names, such as comments-open, tell its state and not what it is.
+                words = set(names.split() if tag == "article" else WORD.findall(names))
+                declared = bool(words & DECLARED) or "hidden" in found or found.get("aria-hidden") == "true" or (
+                    "display:none" in (found.get("style") or "").replace(" ", "").lower()) or (
+                    region != ARTICLE and bool(words & DECLARED_OUTSIDE))
         if tag == "article":
             region = ARTICLE
         elif tag == "main" or ("role", "main") in attrs:
             region = max(region, MAIN)
-        self.open.append((tag, dropped, region, len(self.pieces), []))
+        self.open.append((tag, dropped, region, len(self.pieces), [], declared))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,9 +160,11 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, dropped, region, _, content = self.open[-1]
+        _, dropped, region, _, content, _ = self.open[-1]
         content.append(" ".join(data.split()))
         if not dropped:
+            if any(element[0] in PARAGRAPHS for element in self.open):
+                self.prose.append((len(self.pieces), len(data.strip())))
             self.pieces.append((data, region))
 
     def text(self, templates: np.ndarray | None = None, known: list[int] | None = None, host: str = "") -> str:

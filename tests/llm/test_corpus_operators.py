@@ -176,6 +176,15 @@ def test_main_text_drops_templates(spark):
     assert found[7] == "T\nx y" and found[8] == found[9] == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><article><p>Body</p></article><div class="sidebar">x</div></div>',
+    '<article class="post comments-open"><p>Body</p><div class="comments"><article class="comment">x</article></div></article>',
+    '<form><nav>x</nav><div><p>Body</p></div></form>', '<form>Body<br></form>', '<div class="widget"><main>Body</main></div><p>x</p>',
+    '<div class="content-sidebar-wrap"><p>Body</p></div><div class="ad">x</div>'])
+def test_wrappers_keep_the_article(page):
+    assert html_text.Page(page).text() == "Body"
+
+
 def test_repeated_headings_and_paragraphs_stay(spark):
     page = "<div>Site of h</div><div><h2>{}</h2><p>Body {}</p><p>{}</p></div>"
     rows = [(n, f"http://h.example/{n}", page.format("Background" if n % 2 else f"Part {n}", n, "As said." if n % 3 else f"End {n}"))
