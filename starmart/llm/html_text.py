@@ -1,10 +1,10 @@
 """Main text of web pages: site templates are found by counting repeated subtrees per host.
 
-Every element subtree of a page outside running prose is hashed, with its tags and its text. Spark counts on
-how many different pages of a host each hash occurs; subtrees that recur on a large share of them
-are the site's template and are deleted. Pages with equal main text count as one, so a copied article is no template. What markup
-itself declares to be navigation, adverts, forms, notices or comments goes as well, which also serves
-hosts with a single page.
+Every block element of a page, prose in articles included, is hashed with its tags and its text. Spark counts
+on how many different pages of a host each hash occurs; subtrees that recur on a large share of them are the
+site's template and are deleted. Pages with equal main text count as one, so a copied article is no template.
+What markup itself declares to be navigation, adverts, forms, notices or comments goes as well: that serves
+surroundings whose text varies from page to page, and hosts with a single page.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from starmart.llm.tables import stored
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var br wbr img".split())
-#: Running prose: never taken for a template inside an article.
+#: Prose, which must recur on more pages than other elements to be a template.
 PROSE = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
 NEVER_TEXT = set("head script style noscript template svg math button select textarea iframe object canvas audio video".split())
 #: Surroundings by their tag, unless they hold the article.
@@ -101,7 +101,7 @@ class Page(HTMLParser):
             self.pieces.append(None)
             # The last bit tells prose from other elements.
             digest = digest & ~1 | (tag in PROSE)
-            if not dropped and not (region == ARTICLE and tag in PROSE | {"article"}) and tag not in ("html", "body", "main"):
+            if not dropped and tag not in ("html", "body", "main") and any(self.pieces[first:]):
                 self.subtrees.append((digest - (1 << 63), first, len(self.pieces)))
 
     def _end_open(self, tags: str, within: str) -> None:
@@ -170,10 +170,10 @@ class Page(HTMLParser):
     def text(self, templates: np.ndarray | None = None, known: list[int] | None = None, host: str = "") -> str:
         """The article's blocks, a line each, without the subtrees in ``templates`` or ``known``."""
         pieces = list(self.pieces)
-        for digest in self.templates(templates, host).union(known or ()):
-            for found, first, end in self.subtrees:
-                if found == digest:
-                    pieces[first:end] = [None] * (end - first)
+        recurring = self.templates(templates, host).union(known or ())
+        for digest, first, end in self.subtrees:
+            if digest in recurring:
+                pieces[first:end] = [None] * (end - first)
         for region in (ARTICLE, MAIN, PAGE):
             blocks: list[list[str]] = [[]]
             for piece in pieces:

@@ -185,6 +185,13 @@ def test_wrappers_keep_the_article(page):
     assert html_text.Page(page).text() == "Body"
 
 
+def test_templates_inside_articles_go(spark):
+    page = "<article><h1>Title {0}</h1><p>Body {0}</p><h2>Read on</h2><ul><li>Home<li>News</ul><p>All rights reserved.</p></article>"
+    rows = [(f"http://h.example/{n}", page.format(n)) for n in range(8)] + [("http://h.example/copy", page.format(1))] * 9
+    found = html_text.main_text(spark.createDataFrame(rows, "url string, html string")).select("text").distinct().collect()
+    assert {r["text"] for r in found} == {f"Title {n}\nBody {n}" for n in range(8)}
+
+
 def test_repeated_headings_and_paragraphs_stay(spark):
     page = "<div>Site of h</div><div><h2>{}</h2><p>Body {}</p><p>{}</p></div>"
     rows = [(n, f"http://h.example/{n}", page.format("Background" if n % 2 else f"Part {n}", n, "As said." if n % 3 else f"End {n}"))
