@@ -14,7 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9+/_.~-]{16,}={0,2}"
+#: The slashes after a URL's scheme are no part of it.
+CANDIDATE = r"(?!//)(?<!:/)[A-Za-z0-9+/_.~-]{16,}={0,2}"
+#: A mail address. What stands before the @ of a URL is a login instead.
+MAIL = r"""(?<!://[^\s/@"'<>]{0,200})[A-Za-z0-9._%+~-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"""
+#: Characters before a candidate that tell what it is; a line without white space may hold many others.
+NEAR = 40
 #: Words before a credential, and before strings that look like one.
 SECRET_WORDS = "token|secret|passw|pwd|api|key|auth|bearer|credential|private|access"
 HARMLESS_WORDS = "commit|sha\\d*|md5|checksum|digest|hash|revision|rev|uuid|guid|etag|build|version|image|file|page|order|ticket|id"
@@ -23,24 +28,25 @@ COMMON_WORDS = ("example sample test user page file image static assets content
                 "document article news blog post download upload public local home http www com org net html json mail "
                 "name time date list view item the and for with from this that").split()
 FEATURES = ["length", "digit_share", "changes", "case_changes", "variety", "hex", "word_cover", "path_parts", "assigned",
-            "secret_near", "harmless_near"]
+            "login", "secret_near", "harmless_near"]
 
 
 def candidates(rows: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """Candidate strings of whole texts with ``keep`` columns, place (word number) and features.
 
     Only texts that match the pattern are cut into words. A candidate has a digit and a letter and is no
-    mail address.
+    part of a mail address.
     """
     rows = rows.select(*keep, F.col(text).alias("_text")).where(F.col("_text").rlike(CANDIDATE))
     words = rows.withColumn("_words", F.split("_text", r"\s+")).drop("_text")
     at = F.filter(F.transform("_words", lambda word, number: F.when(
-        word.rlike(CANDIDATE) & word.rlike("[0-9]") & word.rlike("[A-Za-z]") & ~word.contains("@"), number)), lambda n: n.isNotNull())
+        word.rlike(CANDIDATE) & word.rlike("[0-9]") & word.rlike("[A-Za-z]"), number)), lambda n: n.isNotNull())
     found = words.select(*keep, "_words", F.explode(at).alias("place"))
     start = F.greatest(F.col("place") - 3, F.lit(0))
     found = found.select(*keep, "place", F.try_element_at("_words", F.col("place") + 1).alias("word"),
                          F.lower(F.array_join(F.slice("_words", start + 1, F.col("place") - start), " ")).alias("before"))
-    found = found.select(*keep, "place", "word", "before", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
+    found = found.select(*keep, "place", "word", "before", F.explode(F.regexp_extract_all(
+        F.when(F.col("word").contains("@"), F.regexp_replace("word", MAIL, " ")).otherwise(F.col("word")), F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
     return _measured(found.where(F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")))
 
 
@@ -50,7 +56,8 @@ def _share(text: Column, pattern: str) -> Column:
 
 def _measured(found: DataFrame) -> DataFrame:
     value = F.col("candidate")
-    near = F.concat_ws(" ", "before", F.lower(F.expr("substring_index(word, candidate, 1)")))
+    near = F.right(F.concat_ws(" ", "before", F.lower(F.expr("substring_index(word, candidate, 1)"))), F.lit(NEAR))
+    path = F.concat(F.regexp_extract(near, r"""[^\s"'=,;]*$""", 0), value)
     uncovered = F.length(F.regexp_replace(F.lower(value), "|".join(COMMON_WORDS), ""))
     features = {
         "length": F.length(value), "digit_share": _share(value, "[0-9]"),
@@ -58,7 +65,8 @@ def _measured(found: DataFrame) -> DataFrame:
         "case_changes": _share(value, "(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.length(value),
         "hex": value.rlike("^[0-9a-fA-F]+$"), "word_cover": 1 - uncovered / F.length(value),
-        "path_parts": F.regexp_count(F.col("word"), F.lit("[/.]")), "assigned": near.rlike("[=:]\\s*[\"'(]*$"),
+        "path_parts": F.regexp_count(path, F.lit("[/.]")), "assigned": near.rlike("[=:]\\s*[\"'(]*$"),
+        "login": F.col("word").contains(F.concat(value, F.lit("@"))),
         "secret_near": near.rlike(SECRET_WORDS), "harmless_near": near.rlike(rf"\b(?:{HARMLESS_WORDS})\b")}
     return found.withColumns({name: column.cast("double") for name, column in features.items()})
 

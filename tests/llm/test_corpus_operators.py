@@ -5,6 +5,7 @@ All texts, credentials and insults below are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -234,6 +235,21 @@ def test_secret_forest_drops_checksums(spark, docs):
     assert {(r["doc_id"], r["is_secret"]) for r in found} == {(20, True), (21, False)}
 
 
+def test_secrets_beside_an_at_sign_are_found(spark):
+    code = lambda n: "%040x" % (random.Random(n).getrandbits(160))  # made-up 40-digit strings
+    forms = [("token = {}", 1), ("postgres://app:{}@db.example.com/main", 1), ('{{"mail":"a@example.com","token":"{}"}}', 1),
+             ("commit {}", 0), ('{{"mail":"a@example.com","commit":"{}"}}', 0)]
+    findings = spark.createDataFrame([(form.format(code(n)), label) for n in range(300) for form, label in [forms[n % 5]]],
+                                     "text string, is_secret int")
+    rows = [(1, f"clone https://bot:{code(-1)}@git.example.com/a.git"), (2, f"https://{code(-2)}@git.example.com/a.git"),
+            (3, f'{{"id":7,"commit":"{code(-3)}","mail":"b@example.com","token":"{code(-4)}"}}'),
+            (4, "write to first.last.name.1234567@mail.example-1234567.com")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), secrets.train(findings)).collect()
+    named = {hashlib.sha256(code(-n).encode()).hexdigest(): n for n in range(1, 5)}
+    verdicts = {named[r["candidate_sha256"]]: r["is_secret"] for r in found if r["candidate_sha256"] in named}
+    assert verdicts == {1: True, 2: True, 3: False, 4: True} and not any(r["doc_id"] == 4 for r in found)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_contaminated_documents_equal_brute_force(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
