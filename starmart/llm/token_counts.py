@@ -8,8 +8,13 @@ started, which stitches documents that cross blocks.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -17,13 +22,45 @@ from pyspark.sql.types import ArrayType, LongType
 from starmart.llm.tables import stored
 
 
-def read_blocks(spark: SparkSession, path: str, width: int = 2, block_tokens: int = 1 << 20) -> DataFrame:
-    """Blocks (file, block, ids) of the flat token files under ``path``, each file below 2 GiB."""
+#: Bytes of token files that one task reads.
+TASK_BYTES = 64 << 20
+
+
+def opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Spark path, and the path in it."""
+    if uri.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
+def read_blocks(spark: SparkSession, path: str | list[str], width: int = 2, block_tokens: int = 1 << 20) -> DataFrame:
+    """Blocks (file, block, ids) of the flat token files under ``path``, of any size.
+
+    Files are listed by name and length only; tasks then seek to their own blocks, so one large file is
+    read by many. In a store that Arrow cannot open, Spark reads whole files, each below 2 GiB.
+    """
     files = spark.read.format("binaryFile").load(path)
     size = width * block_tokens
-    block = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("length") / size) - 1, F.lit(0))))
-    return files.select(F.col("path").alias("file"), block.alias("block"), "content").select(
-        "file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("ids"))
+    block = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("length") / size) - 1, F.lit(0)))).alias("block")
+    listed = files.agg(F.min("path").alias("path"), F.sum("length").alias("bytes")).first()
+    try:
+        system, name = opened(listed["path"] or "/")
+        system.get_file_info(name)
+    except (OSError, ValueError):
+        return files.select(F.col("path").alias("file"), block, "content").select(
+            "file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("ids"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                system, name = opened(row["file"])
+                with system.open_input_file(name) as file:
+                    ids = file.read_at(min(size, row["length"] - row["block"] * size), row["block"] * size)
+                yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": [row["block"]], "ids": [ids]})
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((listed["bytes"] or 0) / TASK_BYTES))
+    ranges = files.select(F.col("path").alias("file"), "length", block).repartition(tasks)
+    return ranges.mapInArrow(read, "file string, block long, ids binary")
 
 
 def document_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFrame:

@@ -152,6 +152,19 @@ def test_separator_scan_stitches_blocks(spark):
     assert [tuple(r)[1:] for r in found] == [(0, 0, 2, True), (1, 3, 0, True), (2, 4, 5, True), (3, 10, 1, False)]
 
 
+def test_token_files_beyond_two_gib_are_read_in_blocks(spark, scratch_dir):
+    with open(f"{scratch_dir}/a b.bin", "wb") as file:  # a hole of zeros takes no disk
+        for place in (5, 1_200_000_000):
+            file.seek(2 * place)
+            file.write(b"\x09\x00\x01\x00")
+    with open(f"{scratch_dir}/small.bin", "wb") as file:
+        file.write(np.array([1, 9, 2], "<u2").tobytes())
+    blocks = token_counts.read_blocks(spark, scratch_dir)
+    found = token_counts.document_tokens(blocks, 9).orderBy("file", "document").collect()
+    assert [tuple(r)[1:] for r in found] == [(0, 0, 5, True), (1, 6, 1_199_999_994, True), (2, 1_200_000_001, 1, False),
+                                             (0, 0, 1, True), (1, 2, 1, False)]
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(n, rng.normal(size=4).tolist()) for n in range(300)] + [
