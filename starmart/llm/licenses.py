@@ -2,12 +2,15 @@
 
 Templates of license texts and notices are cut into five-word windows; of every four neighbouring window
 hashes the smallest is kept in an inverted index. A document's windows look up the index; hits on nearby
-diagonals point to one occurrence, whose words are then aligned with the template's within a band. The
-result is the share of the template that matched and the words it spans.
+diagonals point to one occurrence, whose words are then aligned with the template's: within a band for
+notices, by longest common runs for full texts, where whole sentences may differ. The result is the share of
+the template that matched and the words it spans. Of similar licenses the one with fewest unmatched words wins.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from difflib import SequenceMatcher
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +21,19 @@ from pyspark.sql import functions as F
 from starmart.llm.decontamination import FACTOR, FOLD, word_codes
 
 GRAM, WINNOW, BAND = 5, 4, 8
+#: Templates of more words are full texts: a tenth of their fingerprints must occur, and runs of this many words count.
+LONG, RUN = 100, 3
 FOUND = "array<struct<license:string,coverage:double,start:int,stop:int>>"
 
 
 def templates(folder: str | None = None) -> dict[str, str]:
-    """Template texts by license name: one .txt file each; blank lines part alternative texts."""
+    """Template texts by license name: one .txt file each; blank lines part alternative texts.
+
+    Files in the folder ``full`` are full license texts, each one template.
+    """
     root = Path(folder) if folder else Path(__file__).with_name("license_texts")
-    return {f"{path.stem}#{number}" if number else path.stem: text
+    whole = {f"{path.stem}#full": path.read_text(encoding="utf-8") for path in sorted(root.glob("full/*.txt"))}
+    return whole | {f"{path.stem}#{number}" if number else path.stem: text
             for path in sorted(root.glob("*.txt"))
             for number, text in enumerate(path.read_text(encoding="utf-8").split("\n\n")) if text.strip()}
 
@@ -41,11 +50,15 @@ class Index:
 
     def __init__(self, texts: dict[str, str]):
         self.words = {name: text.encode().translate(FOLD).split() for name, text in texts.items()}
+        self.bags = {name: Counter(words) for name, words in self.words.items()}
+        self.hits: dict[str, int] = {}
         self.places: dict[int, list[tuple[str, int]]] = {}
         for name, words in self.words.items():
             grams = gram_codes(word_codes(b" ".join(words))[2])
             windows = range(max(1, len(grams) - WINNOW + 1)) if len(grams) else ()
-            for at in sorted({at + int(np.argmin(grams[at:at + WINNOW])) for at in windows}):
+            chosen = sorted({at + int(np.argmin(grams[at:at + WINNOW])) for at in windows})
+            self.hits[name] = len(chosen) // 10 if len(words) > LONG else 1
+            for at in chosen:
                 self.places.setdefault(int(grams[at]), []).append((name, at))
         self.codes = np.array(sorted(self.places), np.uint64)
 
@@ -63,19 +76,33 @@ class Index:
         found = []
         for name, diagonals in groups.items():
             words, last = self.words[name], None
-            for diagonal in sorted(diagonals):
-                if last is not None and diagonal - last <= BAND:
+            band = max(BAND, len(words) // 10) if len(words) > LONG else BAND
+            diagonals = np.sort(diagonals)
+            for diagonal in diagonals.tolist():
+                if last is not None and diagonal - last <= band:
                     continue  # the same occurrence
-                last, first = diagonal, max(0, diagonal - BAND)
-                end = min(len(start), diagonal + len(words) + BAND)
+                if np.searchsorted(diagonals, diagonal + band, "right") - np.searchsorted(diagonals, diagonal) < self.hits[name]:
+                    continue
+                last, first = diagonal, max(0, diagonal - band)
+                end = min(len(start), diagonal + len(words) + 2 * band if band > BAND else diagonal + len(words) + BAND)
                 part = [data[a:b] for a, b in zip(start[first:end].tolist(), stop[first:end].tolist())]
-                pairs = align(words, part, diagonal - first)
-                if len(pairs) >= least * len(words):
+                if (self.bags[name] & Counter(part)).total() < least * len(words):
+                    continue  # too few common words in any order
+                pairs = runs(words, part) if len(words) > LONG else align(words, part, diagonal - first)
+                if pairs and len(pairs) >= least * len(words):
+                    span = pairs[-1][1] + 1 - pairs[0][1]
                     found.append({"license": name.split("#")[0], "coverage": len(pairs) / len(words),
-                                  "start": first + pairs[0][1], "stop": first + pairs[-1][1] + 1})
+                                  "start": first + pairs[0][1], "stop": first + pairs[-1][1] + 1,
+                                  "fit": 3 * len(pairs) - span - len(words)})
         return _best(found)
 
 
+def runs(template: list[bytes], words: list[bytes]) -> list[tuple[int, int]]:
+    """Places of equal words in common runs, longest first, of at least ``RUN`` words."""
+    blocks = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()
+    return [(a + at, b + at) for a, b, size in blocks if size >= RUN for at in range(size)]
+
+
 def align(template: list[bytes], words: list[bytes], shift: int) -> list[tuple[int, int]]:
     """Longest common subsequence within ``BAND`` of the diagonal ``shift``: pairs of equal words' places."""
     width = 2 * BAND + 1
@@ -102,12 +129,12 @@ def align(template: list[bytes], words: list[bytes], shift: int) -> list[tuple[i
 
 
 def _best(found: list[dict]) -> list[dict]:
-    """Of overlapping matches the one that covers most words, then the fullest, then the first name."""
+    """Of overlapping matches the one with most matched less unmatched words, then the fullest, then the first name."""
     kept: list[dict] = []
-    for match in sorted(found, key=lambda m: (m["start"] - m["stop"], -m["coverage"], m["license"], m["start"])):
+    for match in sorted(found, key=lambda m: (-m["fit"], -m["coverage"], m["license"], m["start"])):
         if all(match["stop"] <= other["start"] or match["start"] >= other["stop"] for other in kept):
             kept.append(match)
-    return sorted(kept, key=lambda match: match["start"])
+    return [{name: match[name] for name in ("license", "coverage", "start", "stop")} for match in sorted(kept, key=lambda m: m["start"])]
 
 
 def find_licenses(docs: DataFrame, texts: dict[str, str], key: str = "doc_id", text: str = "text",

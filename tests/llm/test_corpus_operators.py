@@ -226,6 +226,16 @@ def test_licenses_are_aligned(spark, docs):
     assert match["license"] == "ISC" and match["coverage"] > 0.95
 
 
+def test_full_texts_and_variants_are_told_apart():
+    texts = licenses.templates()
+    index = licenses.Index(texts)
+    for name, text in texts.items():
+        changed = f"{prose(1, 50)} {text.replace('COPYRIGHT HOLDERS', 'PEOPLE OF THE PROJECT')} {prose(2, 50)}"
+        found = index.scan(changed.encode(), 0.8)
+        assert [match["license"] for match in found] == [name.split("#")[0]], name
+        assert found[0]["coverage"] > 0.95 and abs(found[0]["stop"] - found[0]["start"] - len(index.words[name])) < 20
+
+
 def test_toxicity_learns_from_labels(spark, nothing):
     rows = [(n, prose(n, 60) + (" zorgul" + "aeiou"[n % 5] if n % 4 == 0 else ""), None, None, None) for n in range(400)]
     table = spark.createDataFrame(rows, DOCS)
