@@ -132,11 +132,11 @@ def write_shards(docs: DataFrame, tokenizer_json: str, path: str, key: str = "do
     """Encode whole texts, append ``end_id`` to each and write them to ``path`` in ascending key order.
 
     NULL and empty texts have the end id alone. NULL keys come first; rows with equal keys are in
-    the order of their texts' hashes. Spark's writer commits the files, so a repeated task leaves no
-    half-written shard. Other columns are left out.
+    the order of their texts' hashes, which also deals a frequent key over many tasks. Spark's
+    writer commits the files, so a repeated task leaves no half-written shard. Other columns are left out.
     """
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    ordered = ordered.repartitionByRange("key").sortWithinPartitions("key", F.xxhash64("text"))
+    ordered = ordered.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     schema = pa.schema([
         ("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),

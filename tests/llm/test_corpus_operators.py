@@ -144,6 +144,17 @@ def test_token_shards_round_trip(spark, docs, scratch_dir):
     assert all(r["ids"] == [*encoder.whole(texts[r["doc_id"]].encode()).tolist(), 0] for r in found)
 
 
+def test_a_frequent_key_is_dealt_over_many_tasks(spark, scratch_dir):
+    rows = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_shards.write_shards(rows, queries.tokenizer_json(), f"{scratch_dir}/shards")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [len(r["doc_ids"]) for r in spark.read.parquet(f"{scratch_dir}/shards").collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
 def test_separator_scan_stitches_blocks(spark):
     ids = [1, 2, 9, 9, 3, 4, 5, 6, 7, 9, 8]  # separator 9, blocks of three
     blocks = [("f", at // 3, np.array(ids[at:at + 3], "<u2").tobytes()) for at in range(0, len(ids), 3)]
