@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, html_text, licenses, mixing, simhash, token_shards, top_k, toxicity
+from starmart.llm import (decontamination, html_text, licenses, mixing, quality_rules, simhash, token_shards, top_k,
+                          toxicity)
 from starmart.llm.tables import shared_folder, table
 
 
@@ -91,3 +92,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license text or notice in the documents, with how much of its template matched."""
     return licenses.find_licenses(table(spark, data_dir, "documents"), licenses.templates())
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its text statistics, and whether base rules and learned ones keep it.
+
+    The rules are learned from the labels outside the held-out fifth.
+    """
+    docs = table(spark, data_dir, "documents")
+    rules = quality_rules.train(docs, table(spark, data_dir, "labels").where(~_held_out()))
+    return quality_rules.judge(docs, rules).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
