@@ -9,6 +9,7 @@ analytic jobs return lazy plans over the typed exports.
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from starmart import streaming
 from starmart.operators.aggregates import distinct_customers as _distinct_customers
 from starmart.operators.aggregates import review_metrics as _review_metrics
-from starmart.operators.quality import MART_GATE, STAGING_GATE, check_report, quality_gate
+from starmart.operators.quality import (
+    MART_GATE, STAGING_GATE, check_report, observed_report, observed_while_writing, quality_gate,
+)
 from starmart.plans import analytics, checks, deliveries, ingest, marts, refresh, staging
 from starmart.schemas import REVIEW_FIELDS
 from starmart.session import checkpoint_root
@@ -367,9 +370,10 @@ def transform_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     stg_b, stg_r = staged(spark, data_dir)
     quality_gate(check_report({"stg_businesses": stg_b, "stg_reviews": stg_r}, STAGING_GATE),
                  "staging gate")
-    dim = wh.write_table(marts.dim_business(stg_b, stg_r), wh.transform("dim_business"))
-    fact = ingest.write_fact_table(wh, marts.fact_reviews(stg_r)).table
-    report = check_report({"dim_business": dim, "fact_reviews": fact}, MART_GATE)
+    dim, seen = observed_while_writing(marts.dim_business(stg_b, stg_r), "dim_business", MART_GATE)
+    wh.write_table(dim, wh.transform("dim_business"))
+    fact = ingest.write_fact_table(wh, marts.fact_reviews(stg_r))
+    report = observed_report(spark, {"dim_business": seen, "fact_reviews": fact.seen}, MART_GATE)
     quality_gate(report, "transform quality gate")
     return report
 
@@ -485,8 +489,29 @@ def rebuild_marts(spark: SparkSession, warehouse: str, feeds: str | None = None,
         deliveries.apply_business_delivery(wh, business_line_feed(spark, feeds))
         deliveries.apply_review_delivery(wh, review_line_feed(spark, feeds))
     staging.create_staging_views(wh)
-    built = refresh.build_marts(wh, fact_files=fact_files)
-    return checks.mart_gate_report(built.dim_business, built.fact_reviews)
+    return refresh.build_marts(wh, fact_files=fact_files).gate
+
+
+def layered_warehouse_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest, staging, delivery, marts and checks as separate jobs on one stored warehouse; returns the dimension.
+
+    After each job the catalog forgets the warehouse, as when its application ends, so the next one finds
+    it by its ``root`` alone. ``python -m starmart layer JOB`` runs one of them as an application.
+    """
+    names = Warehouse.isolated(spark, root)
+
+    def opened() -> Warehouse:
+        names.detach()
+        return dataclasses.replace(names, written={})
+
+    refresh.ingest_job(opened(), raw_businesses(spark, data_dir), raw_reviews(spark, data_dir))
+    refresh.staging_job(opened())
+    refresh.delivery_job(opened(), business_line_feed(spark, data_dir), review_line_feed(spark, data_dir))
+    refresh.marts_job(opened())
+    gate, tests = refresh.check_job(opened())
+    for row in gate.collect() + tests.collect():
+        log.info("%s", row)
+    return spark.table(names.transform("dim_business"))
 
 
 # -- streaming ----------------------------------------------------------------------------------
@@ -535,7 +560,7 @@ def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -
     stream = _replayed_line_stream(spark, wh, data_dir, batches)
     streaming.start_review_upsert(spark, stream, snapshots, checkpoint,
                                   f"{out}/quarantine").awaitTermination()
-    return wh.replace_table(streaming.upserted_reviews(snapshots, base), wh.raw("reviews"), fmt="orc",
+    return wh.write_table(streaming.upserted_reviews(snapshots, base), wh.raw("reviews"), fmt="orc",
                             partition_by=("review_year",)).select(*REVIEW_FIELDS)
 
 

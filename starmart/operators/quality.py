@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import value_counts
@@ -118,6 +118,25 @@ def check_report(relations: dict[str, DataFrame], checks) -> DataFrame:
     return report
 
 
+def observed_while_writing(df: DataFrame, relation: str, checks) -> tuple[DataFrame, Observation]:
+    """``df``, and the values that the relation's checks will have once ``df`` is written.
+
+    Spark collects them in the tasks that write, so the written table is not read again for its checks.
+    """
+    seen = Observation()
+    wanted = [check for check in checks if check.relation == relation]
+    values = [_observed(df, check.observed).alias(check.name) for check in wanted]
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *values), seen
+
+
+def observed_report(spark: SparkSession, seen: dict[str, Observation], checks) -> DataFrame:
+    """The rows of ``check_report``, from what was seen of each relation while it was written."""
+    values = {relation: observation.get for relation, observation in seen.items()}
+    rows = [(check.name, check.relation, count, count > 0 if check.rule == "positive" else count == 0)
+            for check in checks for count in [int(values[check.relation].get(check.name) or 0)]]
+    return spark.createDataFrame(rows, "check_name string, relation string, observed bigint, passed boolean")
+
+
 def quality_gate(report: DataFrame, what: str = "quality gate"):
     """Collect a (small) check report and raise QualityGateError if any check failed."""
     rows = report.collect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.merge import latest_per_key, upsert
 from starmart.plans.staging import STAGING_CTES_SQL
-from starmart.schemas import BUSINESS_FIELDS, REVIEW_FIELDS
+from starmart.schemas import BUSINESS_FIELDS, REVIEW_COLUMNS, REVIEW_FIELDS
 from starmart.sources.catalog import Warehouse
 from starmart.sources.lines import (
     PARSED_BUSINESS_LINES_CTE_SQL, PARSED_REVIEW_LINES_CTE_SQL, business_line_records,
@@ -49,21 +49,21 @@ def apply_review_delivery(wh: Warehouse, review_lines: DataFrame) -> DataFrame:
     """
     name = wh.raw("reviews")
     merged = merge_review_lines(wh.spark.table(name), review_lines)
-    return wh.replace_table(merged, name, fmt="orc", partition_by=("review_year",))
+    return wh.write_table(merged, name, fmt="orc", partition_by=("review_year",))
 
 
 def apply_business_delivery(wh: Warehouse, business_lines: DataFrame) -> DataFrame:
     """Merge delivered business lines into the raw business table and put the result in its place."""
     name = wh.raw("businesses")
     merged = merge_business_lines(wh.spark.table(name), business_lines)
-    return wh.replace_table(merged, name, fmt="orc")
+    return wh.write_table(merged, name, fmt="orc")
 
 
 def refresh_review_years(wh: Warehouse, review_lines: DataFrame, years=(2024,)) -> DataFrame:
     """Replace only the review_year partitions in ``years`` with the delivery's rows of those years.
 
     One dynamic-partition overwrite rewrites exactly the partitions the delivery has rows for;
-    a requested year without delivered rows is dropped, since its old rows must go too. Every
+    a requested year without delivered rows is emptied, since its old rows must go too. Every
     other partition's files stay as they were.
     """
     spark = wh.spark
@@ -81,9 +81,11 @@ def refresh_review_years(wh: Warehouse, review_lines: DataFrame, years=(2024,))
         rows.write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(mode_key, previous)
+    columns = ", ".join(f"CAST(NULL AS {kind})" for column, kind in REVIEW_COLUMNS if column != "review_year")
     for year in wanted:
         if year not in delivered:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (review_year = {year})")
+            # Overwriting with no rows empties the folder too, which a later application would attach again.
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (review_year = {year}) SELECT {columns} WHERE false")
     wh.refresh(name)
     return spark.table(name)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from starmart.operators.quality import MART_GATE, observed_while_writing
 from starmart.sources.catalog import Warehouse
 from starmart.sources.exports import typed_businesses, typed_reviews
 
@@ -44,8 +45,13 @@ def ingest_reviews(wh: Warehouse, raw_reviews: DataFrame, preview_rows: int = 5)
 
 @dataclass
 class FactWrite:
+    """A written table, its rows, and the values of its gate's checks, both seen during the write."""
     table: DataFrame
-    rows_written: int
+    seen: Observation
+
+    @property
+    def rows_written(self) -> int:
+        return int(self.seen.get.get("rows") or 0)
 
 
 def write_fact_table(wh: Warehouse, fact: DataFrame, name: str | None = None,
@@ -55,12 +61,13 @@ def write_fact_table(wh: Warehouse, fact: DataFrame, name: str | None = None,
     ``repartition(files)`` is a round-robin shuffle of every review (sorted first, so a retried
     task rebuilds the same files); choose ``files`` so that each file holds a few hundred MiB at
     the target scale. ``files=0`` skips that shuffle and writes one file per input split, and
-    ``max_rows_per_file`` caps a file's rows either way. The count reads the written table back.
+    ``max_rows_per_file`` caps a file's rows either way. Rows are counted in the tasks that write them.
     """
     target = name or wh.transform("fact_reviews")
     options = {"parquet.block.size": str(FACT_ROW_GROUP_BYTES)}
     if max_rows_per_file:
         options["maxRecordsPerFile"] = str(max_rows_per_file)
     spread = fact.repartition(files) if files else fact
-    table = wh.write_table(spread, target, fmt="parquet", compression="snappy", options=options)
-    return FactWrite(table, table.count())
+    counted, seen = observed_while_writing(spread, "fact_reviews", MART_GATE)
+    table = wh.write_table(counted, target, fmt="parquet", compression="snappy", options=options)
+    return FactWrite(table, seen)

@@ -7,17 +7,18 @@ Layers follow the warehouse's data flow:
 * staging    - the model forms of the staging views
 * analytics  - the top-rated ranking
 
-Every database gets an explicit location under ``root`` and tables are always written with a
-named format and codec. An isolated warehouse (a fresh root and database names per run) never
-meets files of another run; a fixed root reattaches the table folders an earlier session left.
+Every table is a folder of versions under ``root``. A write makes a new version beside the old one and only
+then points the table to it, so readers see the old rows or the new ones, and a write that stops midway changes
+nothing. Whoever knows the root finds the newest complete version of every table, and the stored views, there.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.schemas import REVIEW_COLUMNS, struct_of
 from starmart.session import new_run_id, warehouse_dir
 
 
@@ -29,6 +30,8 @@ class Warehouse:
     transform_db: str = "transform"
     analytics_db: str = "analytics"
     staging_db: str = "staging"
+    #: Versions that this object wrote, per table, oldest first.
+    written: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def isolated(cls, spark: SparkSession, root: str | None = None, prefix: str = "starmart"):
@@ -72,40 +75,34 @@ class Warehouse:
         if self.exists(name):
             self.spark.catalog.refreshTable(name)
 
+    # -- tables ----------------------------------------------------------------------------------
     def write_table(self, df: DataFrame, name: str, fmt: str = "parquet",
                     compression: str = "snappy", partition_by=None, options=None) -> DataFrame:
-        """Replace a managed table (all partitions) and return it read back from the catalog.
+        """Replace a table (all partitions) and return it read back from the catalog.
 
-        An existing table is replaced only once the new rows are written, so it survives a write
-        that fails. Writer options are stored with the table, so only the codec and
-        the given options are passed; later partition-level inserts follow the session's setting.
-
-        A session whose catalog does not outlive it (the in-memory catalog) finds, on a later
-        run, the table's folder but no table. The folder is then attached as a table again and
-        its contents replaced through ``INSERT OVERWRITE``, which is also how an attached table
-        is replaced from then on.
+        ``df`` may be computed from the table itself. The rows go to a new version folder, which counts once
+        Spark has marked it as complete. Of the versions that this object wrote, the last two stay, so
+        readers that started on the one before can finish. Versions of earlier applications are never
+        removed; ``superseded`` lists them.
         """
         self.ensure_database(name.split(".")[0])
-        table_options = {"compression": compression, **(options or {})}
-        if not self.exists(name) and self._has_files(self.table_location(name)):
-            self._attach(name, df, fmt, partition_by, table_options)
-        if self.exists(name):
-            if self._is_external(name):
-                return self._overwrite_through(name, df)
-            return self.replace_table(df, name, fmt, compression, partition_by, options)
         if partition_by:
             # Few files per partition however many tasks read the input; large ones are split.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.format(fmt).mode("overwrite")
-        for key, value in table_options.items():
-            writer = writer.option(key, value)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+        table_options = {"compression": compression, **(options or {})}
+        newest = max((int(version[1:7]) for version in self._versions(name)), default=0)
+        folder = f"{self.table_location(name)}/v{newest + 1:06d}-{new_run_id()}"
+        df.write.format(fmt).options(**table_options).partitionBy(*(partition_by or ())).save(folder)
+        self._point(name, folder, df, fmt, partition_by or (), table_options)
+        versions = self.written.setdefault(name, [])
+        versions.append(folder)
+        while len(versions) > 2:
+            jvm, fs = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(versions.pop(0)), True)
         return self.spark.table(name)
 
     def table_location(self, name: str) -> str:
-        """The folder of a managed table: ``<root>/<database>.db/<table>``."""
+        """The folder of a table's versions: ``<root>/<database>.db/<table>``."""
         database, table = name.split(".")
         return self.path(f"{database}.db", table)
 
@@ -114,106 +111,102 @@ class Warehouse:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf)
 
-    def _has_files(self, folder: str) -> bool:
+    def _listed(self, folder: str) -> list[str]:
         jvm, fs = self._fs()
         path = jvm.org.apache.hadoop.fs.Path(folder)
-        return bool(fs.exists(path)) and len(fs.listStatus(path)) > 0
+        return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _versions(self, name: str, complete: bool = False) -> list[str]:
+        """Names of a table's version folders, oldest first."""
+        folder = self.table_location(name)
+        found = [version for version in self._listed(folder) if version.startswith("v")]
+        return [version for version in found if not complete or "_SUCCESS" in self._listed(f"{folder}/{version}")]
+
+    def superseded(self) -> list[str]:
+        """Version folders that no table uses any more, for whoever looks after the storage to remove."""
+        return [f"{self.table_location(name)}/{version}" for name, _, _ in self._layouts()
+                for version in self._versions(name, complete=True)[:-1]]
 
-    def _is_external(self, name: str) -> bool:
-        return self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+    def _point(self, name: str, folder: str, df: DataFrame, fmt: str, partition_by, options) -> None:
+        """Make ``folder`` the table's location.
+
+        That is one change in the catalog where columns stay as they are. A partitioned table's partitions have
+        locations of their own, so it is registered anew beside the old one and takes over its name.
+        """
+        columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
+        if self.exists(name) and not partition_by and columns == [
+                f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.table(name).schema]:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        else:
+            incoming = f"{name}__{new_run_id()}"
+            opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+            partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {incoming} ({', '.join(columns)}) USING {fmt} OPTIONS ({opts})"
+                           f"{partitioned} LOCATION '{folder}'")
+            if partition_by:
+                self.spark.sql(f"MSCK REPAIR TABLE {incoming}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
+        self.refresh(name)
+
+    def _layouts(self) -> list[tuple[str, str, tuple]]:
+        """(name, format, partition columns) of the tables a warehouse holds."""
+        return [(self.raw("businesses"), "orc", ()), (self.raw("reviews"), "orc", ("review_year",)),
+                *((self.transform(table), "parquet", ())
+                  for table in ("business_review_stats", "dim_business", "fact_reviews")),
+                (self.analytics("top_rated_businesses"), "parquet", ())]
 
     def reattach(self) -> list[str]:
-        """Register the tables that an earlier application left under this root; returns their names.
+        """Register what earlier applications stored under this root; returns the names of the tables.
 
-        Only tables that the catalog does not know are registered. Views hold no data; they are created
-        anew from the tables.
+        Only tables that the catalog does not know are registered, each with its newest complete version,
+        and then the stored views over them.
         """
-        layouts = [(self.raw("businesses"), "orc", ()), (self.raw("reviews"), "orc", ("review_year",)),
-                   *((self.transform(table), "parquet", ())
-                     for table in ("business_review_stats", "dim_business", "fact_reviews")),
-                   (self.analytics("top_rated_businesses"), "parquet", ())]
         found = []
-        for name, fmt, partition_by in layouts:
+        for name, fmt, partition_by in self._layouts():
             self.ensure_database(name.split(".")[0])
-            if not self.exists(name) and self._has_files(self.table_location(name)):
-                rows = self.spark.read.format(fmt).load(self.table_location(name))
-                self._attach(name, rows, fmt, partition_by, {"compression": "snappy"})
+            if not self.exists(name) and (versions := self._versions(name, complete=True)):
+                folder = f"{self.table_location(name)}/{versions[-1]}"
+                reader = self.spark.read.format(fmt)
+                # The partition column's type cannot be read off an empty table.
+                rows = (reader.schema(struct_of(REVIEW_COLUMNS)) if partition_by else reader).load(folder)
+                self._point(name, folder, rows, fmt, partition_by, {"compression": "snappy"})
                 found.append(name)
+        for name in self._listed(self.path("views")):
+            if not self.exists(name):
+                select_sql = self.spark.read.text(self.path("views", name), wholetext=True).first()[0]
+                self.create_view(name, select_sql, store=False)
         return found
 
-    def _attach(self, name: str, df: DataFrame, fmt: str, partition_by, options) -> None:
-        """Register an existing table folder (written by an earlier session) as a table."""
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} OPTIONS ({opts})"
-                       f"{partitioned} LOCATION '{self.table_location(name)}'")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-
-    def _overwrite_through(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace every row (all partitions) of a registered table with ``df``."""
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(mode_key)
-        self.spark.conf.set(mode_key, "static")
-        try:
-            df.write.insertInto(name, overwrite=True)
-        finally:
-            self.spark.conf.set(mode_key, previous)
-        if self._partition_columns(name):
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        self.refresh(name)
-        return self.spark.table(name)
-
-    def _partition_columns(self, name: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
-
-    def replace_table(self, df: DataFrame, name: str, fmt: str = "parquet",
-                      compression: str = "snappy", partition_by=None, options=None) -> DataFrame:
-        """Replace a table with rows that may be computed from the table itself.
-
-        Spark refuses to overwrite a table it is reading, so the new rows are written once, to a
-        sibling table, which also cuts the lineage back to the old table; a failure while writing
-        leaves the old table untouched. The sibling is then renamed into place. A rename moves
-        the files but leaves the old partition locations in the catalog, so a partitioned table's
-        partitions are re-synchronised from its folder (metadata only, no data is copied).
-        """
-        database, table = name.split(".")
-        staged = f"{database}.{table}__next_{new_run_id()}"
-        self.write_table(df, staged, fmt, compression, partition_by, options)
-        if self.exists(name) and self._is_external(name):
-            # An attached table keeps its folder: copy the new rows in, then drop the sibling.
-            self._overwrite_through(name, self.spark.table(staged))
-            self.spark.sql(f"DROP TABLE {staged}")
-            return self.spark.table(name)
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        self.refresh(name)
-        return self.spark.table(name)
+    def detach(self) -> None:
+        """Forget all databases of this warehouse in the catalog, as when an application ends. Files stay."""
+        for database in (self.raw_db, self.transform_db, self.analytics_db, self.staging_db):
+            if self.spark.catalog.databaseExists(database):
+                for table in self.spark.catalog.listTables(database):
+                    if not table.isTemporary:
+                        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+                        self.spark.sql(f"DROP {kind} {database}.{table.name}")
 
     def table_from_query(self, name: str, select_sql: str, fmt: str = "parquet",
                          compression: str = "snappy") -> DataFrame:
-        """Rebuild a table from a SQL SELECT (CTEs allowed): drop it, then CREATE TABLE AS.
+        """Rebuild a table from a SQL SELECT (CTEs allowed)."""
+        return self.write_table(self.spark.sql(select_sql), name, fmt, compression)
 
-        A folder left by an earlier session, unknown to this session's catalog, is reattached
-        and overwritten instead, as in ``write_table``.
-        """
-        self.ensure_database(name.split(".")[0])
-        if not self.exists(name) and self._has_files(self.table_location(name)):
-            return self.write_table(self.spark.sql(select_sql), name, fmt=fmt,
-                                    compression=compression)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING {fmt} "
-                       f"OPTIONS (compression '{compression}') AS {select_sql}")
-        return self.spark.table(name)
+    # -- views -----------------------------------------------------------------------------------
+    def create_view(self, name: str, select_sql: str, store: bool = True) -> DataFrame:
+        """CREATE OR REPLACE VIEW in the catalog, creating its database first.
 
-    def create_view(self, name: str, select_sql: str) -> DataFrame:
-        """CREATE OR REPLACE VIEW in the catalog, creating its database first."""
+        Its SELECT is stored under the root too, for applications whose catalog does not know the view.
+        """
         self.ensure_database(name.split(".")[0])
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
+        if store:
+            jvm, fs = self._fs()
+            file = fs.create(jvm.org.apache.hadoop.fs.Path(self.path("views", name)), True)
+            try:
+                file.write(bytearray(select_sql.encode()))
+            finally:
+                file.close()
         return self.spark.table(name)
 
     def preview(self, name: str, columns, n: int = 5):

@@ -15,7 +15,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def run_cli(*args, cwd):
-    env = dict(os.environ, PYTHONPATH=REPO)
+    env = dict(os.environ, PYTHONPATH=REPO, PYSPARK_SUBMIT_ARGS="--conf spark.sql.shuffle.partitions=4 pyspark-shell")
     return subprocess.run([sys.executable, "-m", "starmart", *args], cwd=cwd, env=env,
                           capture_output=True, text=True, timeout=600)
 
@@ -60,7 +60,13 @@ def test_later_sessions_deliver_to_a_warehouse_and_rebuild_its_marts(spark, sf00
         assert done.returncode == 0, done.stderr[-2000:]
         assert "fact_reviews_not_empty" in done.stdout
     expected = jobs.refresh_marts_after_delivery(spark, sf0001)
-    got = spark.read.parquet(f"{root}/analytics.db/top_rated_businesses").select(*expected.columns)
+    wh = Warehouse(spark, root)
+    wh.reattach()
+    got = spark.table(wh.analytics("top_rated_businesses")).select(*expected.columns)
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
-    reviews = spark.read.orc(f"{root}/raw.db/reviews")
+    reviews = spark.table(wh.raw("reviews"))
     assert reviews.count() == jobs.review_upsert(spark, sf0001).count()
+    # The first delivery left the versions of the refresh behind, and the last run those of the first delivery.
+    listed = run_cli("superseded", "--warehouse", root, cwd=scratch_dir).stdout.split()
+    assert sorted(listed) == sorted(wh.superseded()) and len(listed) == 2 + 2 * 4
+    wh.detach()
