@@ -24,14 +24,13 @@ def json_int(text: Column, booleans: bool = False) -> Column:
     """INT of a number written as text, fractions truncated toward zero.
 
     Values outside the 32-bit range and non-numeric text give NULL. With ``booleans`` the JSON
-    literals ``true`` and ``false`` give 1 and 0.
+    literals ``true`` and ``false`` give 1 and 0, spelt just so.
     """
     number = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double").try_cast("int"))
     if not booleans:
         return number
-    lowered = F.lower(F.trim(text))
-    return (F.when(lowered == "true", F.lit(1))
-            .when(lowered == "false", F.lit(0))
+    return (F.when(text == "true", F.lit(1))
+            .when(text == "false", F.lit(0))
             .otherwise(number))
 
 
@@ -65,5 +64,4 @@ def json_int_sql(column: str, booleans: bool = False) -> str:
               f"THEN TRY_CAST(trunc(TRY_CAST(trim({column}) AS DOUBLE)) AS INTEGER) END)")
     if not booleans:
         return number
-    return (f"(CASE WHEN lower(trim({column})) = 'true' THEN 1 "
-            f"WHEN lower(trim({column})) = 'false' THEN 0 ELSE {number} END)")
+    return f"(CASE WHEN {column} = 'true' THEN 1 WHEN {column} = 'false' THEN 0 ELSE {number} END)"

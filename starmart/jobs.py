@@ -21,7 +21,7 @@ from starmart.operators.aggregates import review_metrics as _review_metrics
 from starmart.operators.quality import (
     MART_GATE, STAGING_GATE, check_report, observed_report, observed_while_writing, quality_gate,
 )
-from starmart.plans import analytics, checks, deliveries, ingest, marts, refresh, staging
+from starmart.plans import analytics, audience, checks, deliveries, history, ingest, marts, refresh, reviewer_sketches, staging
 from starmart.schemas import REVIEW_FIELDS
 from starmart.session import checkpoint_root
 from starmart.sources import exports, landing, lines, sinks
@@ -192,6 +192,16 @@ def top_rated_businesses_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_rated(spark, data_dir)
 
 
+def business_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the per-business review figures, build the dimension and the ranking from them, and return them."""
+    wh = Warehouse.isolated(spark)
+    stg_b, stg_r = staged(spark, data_dir)
+    stats = wh.write_table(marts.business_review_stats(stg_r), wh.transform("business_review_stats"))
+    wh.write_table(marts.dim_business(stg_b, stats=stats), wh.transform("dim_business"))
+    wh.write_table(marts.top_rated_businesses(stg_b, stats=stats), wh.analytics("top_rated_businesses"))
+    return stats
+
+
 def rating_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked businesses and their reviews per rating tier, to watch the tier mix."""
     return marts.rating_tier_counts(_top_rated(spark, data_dir))
@@ -290,6 +300,22 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_reviewers(staged(spark, data_dir)[1])
 
 
+def city_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated businesses of each city and category."""
+    stg_b, stg_r = staged(spark, data_dir)
+    return audience.city_category_leaders(stg_b, marts.business_review_stats(stg_r))
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's new reviewers, and how many of them write in every later year."""
+    return audience.reviewer_retention(staged(spark, data_dir)[1])
+
+
+def review_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, the reviews that use it and how they rate."""
+    return audience.review_word_ratings(staged(spark, data_dir)[1])
+
+
 def review_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of review data defects: missing and repeated ids, bad stars, orphans, dates,
     votes."""
@@ -457,6 +483,21 @@ def business_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.apply_business_delivery(wh, business_line_feed(spark, data_dir))
 
 
+def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each business from the export through all delivered lines, with its time of validity."""
+    wh = Warehouse.isolated(spark)
+    history.start_history(wh, staged(spark, data_dir)[0])
+    return history.apply_history_delivery(wh, business_line_feed(spark, data_dir))
+
+
+def audience_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per business, by year and to date, kept current through a delivery."""
+    wh = Warehouse.isolated(spark)
+    ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0)
+    reviewer_sketches.store_summaries(wh)
+    return reviewer_sketches.audience(reviewer_sketches.apply_delivery(wh, review_line_feed(spark, data_dir)))
+
+
 def review_year_partition_refresh(spark: SparkSession, data_dir: str,
                                   years=(2024,)) -> DataFrame:
     """Load the raw review table, then rebuild only the partitions of ``years`` from the feed."""
@@ -582,8 +623,8 @@ def stream_business_review_metrics(spark: SparkSession, data_dir: str,
 def stream_daily_review_counts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Reviews per review day from the line stream, without lines over three days late.
 
-    After the stored feed a closing line without content is delivered, which arrives late enough to
-    close all days; the stream resumes from its checkpoint for it.
+    After the stored feed a line without content is delivered, which arrives late enough to mark all days
+    as closed; the stream resumes from its checkpoint for it.
     """
     wh = Warehouse.isolated(spark)
     out, checkpoint = _stream_dirs(spark, wh, "daily_review_counts")

@@ -162,3 +162,14 @@ SELECT business_id, name, city, state, avg_rating, total_reviews, unique_custome
             WHEN avg_rating >= 3.5 THEN 'Good' WHEN avg_rating >= 3.0 THEN 'Average'
             ELSE 'Below Average' END AS rating_category
 FROM delivered_ranking ORDER BY avg_rating DESC, total_reviews DESC, business_id"""
+
+LAYERED_DIM_BUSINESS_SQL = _FEEDS_CTES + _MERGED_REVIEWS_CTE + _MERGED_BUSINESSES_CTE + """,
+merged_metrics AS (
+    SELECT business_id, count(*) AS total_reviews,
+           CAST(round(CAST(avg(stars) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_rating
+    FROM merged_reviews WHERE business_id IS NOT NULL GROUP BY business_id
+)
+SELECT b.business_id, b.name, b.address, b.city, b.state, b.postal_code, b.latitude, b.longitude,
+       b.stars AS original_stars, b.review_count AS original_review_count, b.is_open, b.categories,
+       m.total_reviews, m.avg_rating
+FROM merged_businesses b LEFT JOIN merged_metrics m ON b.business_id = m.business_id"""

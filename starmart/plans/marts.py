@@ -171,6 +171,11 @@ SELECT review_id, user_id, business_id, stars, review_date, text, useful, funny,
        review_year, CAST(month(review_date) AS INTEGER) AS review_month
 FROM stg_reviews"""
 
+BUSINESS_REVIEW_STATS_SQL = STAGING_CTES_SQL + """
+SELECT business_id, count(*) AS total_reviews, avg(stars) AS actual_avg_rating,
+       count(DISTINCT user_id) AS unique_customers
+FROM stg_reviews WHERE business_id IS NOT NULL GROUP BY business_id"""
+
 TOP_RATED_BUSINESSES_SQL = MARTS_CTES_SQL + """
 SELECT business_id, name, city, state, avg_rating, total_reviews, unique_customers,
        actual_avg_rating, rating_category

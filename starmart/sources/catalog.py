@@ -152,8 +152,10 @@ class Warehouse:
     def _layouts(self) -> list[tuple[str, str, tuple]]:
         """(name, format, partition columns) of the tables a warehouse holds."""
         return [(self.raw("businesses"), "orc", ()), (self.raw("reviews"), "orc", ("review_year",)),
+                (self.raw("business_changes"), "parquet", ()),
                 *((self.transform(table), "parquet", ())
-                  for table in ("business_review_stats", "dim_business", "fact_reviews")),
+                  for table in ("business_review_stats", "dim_business", "fact_reviews", "business_history",
+                                "reviewer_sketches")),
                 (self.analytics("top_rated_businesses"), "parquet", ())]
 
     def reattach(self) -> list[str]:

@@ -60,12 +60,12 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         "text", "review_date", "review_year")
 
 
-def business_line_records(lines: DataFrame) -> DataFrame:
-    """Typed twelve business columns of every line, plus ``json_valid``."""
-    parsed = _with_record(lines, BUSINESS_FIELDS)
+def business_line_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Typed twelve business columns of every line, plus ``json_valid``, and the raw text with ``keep_line``."""
+    parsed = _with_record(lines, BUSINESS_FIELDS, keep_line)
     rec = F.col("_record")
     return parsed.select(
-        *FEED_COLUMNS,
+        *FEED_COLUMNS, *(("line",) if keep_line else ()),
         *[rec[name].alias(name) for name in ("business_id", "name", "address", "city", "state",
                                              "postal_code")],
         json_float(rec["latitude"]).alias("latitude"),

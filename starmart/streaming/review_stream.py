@@ -10,15 +10,15 @@ checkpoint folder, so a stopped or failed job resumes where it left off:
                 delivered winners, which the review table is read through;
 * metrics     - running per-business counts and mean stars in the state store, published to a
                 snapshot table per micro-batch;
-* daily counts - reviews per review day, counted in windows of arrival time that a watermark
-                closes; lines that arrive too long after their review day are dropped.
+* daily counts - in-time reviews per review day, counted batch by batch; a watermark on arrival times marks
+                days as closed and drops nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -203,34 +203,30 @@ def business_metrics(spark: SparkSession, snapshots: SnapshotTable) -> DataFrame
 
 # -- daily counts ------------------------------------------------------------------------------
 
-DAILY_SCHEMA = "arrival_day date, review_day date, n_reviews bigint"
+DAILY_SCHEMA = "review_day date, n_reviews bigint, latest_arrival timestamp"
+#: Days after a review day on which its lines still count.
+ACCEPT_DAYS = 3
 
 
 def start_daily_review_counts(lines: DataFrame, table_path: str, checkpoint: str,
-                              accept_days: int = 3, disorder: str = "7 days",
-                              available_now: bool = True) -> StreamingQuery:
-    """Count in-time reviews per arrival day and review day (both UTC), closing arrival days.
-
-    A line counts if it arrives before the end of the ``accept_days``-th day after its review day.
-    That depends on the line alone, so neither batches nor other lines change it. The watermark
-    follows arrival times and trails the latest by ``disorder``, the most that arrivals may run
-    out of order; a wrong review date cannot move it. Once it passes the end of an arrival day, that
-    day's counts are appended, exactly once. A review day is final when the arrival days that
-    may still add to it are closed.
+                              accept_days: int = ACCEPT_DAYS, available_now: bool = True) -> StreamingQuery:
+    """Count in-time reviews per review day (UTC), batch by batch.
+
+    A line counts if it arrives before the end of the ``accept_days``-th day after its review day. That depends on
+    the line alone: neither batches, nor the order of lines, nor a wrong time on another line change it. A
+    batch's counts lie in a folder named after it, which a repeated batch writes anew. They also hold the
+    batch's latest arrival, by which ``review_day_states`` closes days.
     """
-    day = utc_day(F.col("review_date"))
-    in_time = F.col("arrived_at") < _utc_midnight(F.date_add(day, accept_days + 1))
-    # Lines that do not count stay in a group without a day: they too move the watermark.
-    counted = (review_line_records(lines.withWatermark("arrived_at", disorder))
-               .select("arrived_at", F.when(F.col("json_valid") & in_time, day).alias("review_day"))
-               .groupBy(F.window("arrived_at", "1 day"), "review_day")
-               .agg(F.count("review_day").alias("n_reviews"))
-               .where("n_reviews > 0")
-               .select(utc_day(F.col("window.start")).alias("arrival_day"), "review_day", "n_reviews"))
-    return _trigger(
-        counted.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint}/daily"),
-        available_now).start(table_path)
+    def count(batch: DataFrame, number: int) -> None:
+        day = utc_day(F.col("review_date"))
+        in_time = F.col("arrived_at") < _utc_midnight(F.date_add(day, accept_days + 1))
+        # Lines that do not count stay in a group without a day: they too tell how far the feed has come.
+        (review_line_records(batch).select("arrived_at", F.when(F.col("json_valid") & in_time, day).alias("review_day"))
+         .groupBy("review_day").agg(F.count("review_day").alias("n_reviews"), F.max("arrived_at").alias("latest_arrival"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch_id={number}"))
+
+    return _trigger(lines.writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint}/daily"),
+                    available_now).start()
 
 
 def _utc_midnight(day: Column) -> Column:
@@ -238,10 +234,23 @@ def _utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
 
 
-def daily_review_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Reviews per review day over all closed arrival days."""
+def review_day_states(spark: SparkSession, table_path: str, accept_days: int = ACCEPT_DAYS,
+                      disorder: str = "7 days") -> DataFrame:
+    """Reviews per review day so far, and whether the day is ``closed``.
+
+    The watermark trails the latest arrival by ``disorder``, the most that arrivals usually run out of order.
+    It closes a day once no line that still counts is expected. It drops nothing: a line that comes even later
+    than that is still added to its day.
+    """
+    batches = spark.read.schema(DAILY_SCHEMA).parquet(table_path)
     day = F.col("review_day")
-    return (spark.read.schema(DAILY_SCHEMA).parquet(table_path)
-            .groupBy("review_day").agg(F.sum("n_reviews").alias("n_reviews"))
-            .select("review_day", _utc_midnight(day).alias("window_start"),
-                    _utc_midnight(F.date_add(day, 1)).alias("window_end"), "n_reviews"))
+    return (batches.groupBy("review_day").agg(F.sum("n_reviews").alias("n_reviews"), F.max("latest_arrival").alias("latest"))
+            .withColumn("watermark", F.max("latest").over(Window.partitionBy(F.lit(0))) - F.expr(f"INTERVAL {disorder}"))
+            .where("n_reviews > 0")
+            .select("review_day", _utc_midnight(day).alias("window_start"), _utc_midnight(F.date_add(day, 1)).alias("window_end"),
+                    "n_reviews", (F.col("watermark") >= _utc_midnight(F.date_add(day, accept_days + 1))).alias("closed")))
+
+
+def daily_review_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Reviews per review day, of open and closed days."""
+    return review_day_states(spark, table_path).drop("closed")

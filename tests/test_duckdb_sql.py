@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, checks, deliveries, marts, staging
+from starmart.plans import analytics, audience, checks, deliveries, history, marts, staging
 from starmart.sources import lines
 from tests.compare import assert_same_rows, duck_for
 
@@ -67,9 +67,21 @@ CASES = [
     (jobs.refresh_marts_after_delivery, deliveries.REFRESH_MARTS_AFTER_DELIVERY_SQL),
     (jobs.delivery_latency_profile, analytics.DELIVERY_LATENCY_PROFILE_SQL),
     (jobs.stg_reviews_model, staging.STG_REVIEWS_MODEL_SQL),
+    (jobs.layered_warehouse_run, deliveries.LAYERED_DIM_BUSINESS_SQL),
+    (jobs.business_review_stats, marts.BUSINESS_REVIEW_STATS_SQL),
+    (jobs.business_history, history.BUSINESS_HISTORY_SQL),
+    (jobs.reviewer_retention, audience.REVIEWER_RETENTION_SQL),
+    (jobs.review_word_ratings, audience.REVIEW_WORD_RATINGS_SQL),
 ]
 
 
+def test_city_leaders_match_duckdb_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        expected = duck_for(folder).execute(audience.CITY_CATEGORY_LEADERS_SQL).fetchdf()
+        # Which of a business's names is shown is open.
+        assert_same_rows(jobs.city_category_leaders(spark, folder).drop("name"), expected)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_matches_duckdb_sql(spark, folder_name, job, sql, request):

@@ -134,6 +134,29 @@ def test_daily_counts_depend_on_arrival_alone(spark, scratch_dir):
         assert got == expected
 
 
+def test_wrong_arrival_times_lose_no_other_line(spark, scratch_dir):
+    line = json.dumps({"review_id": "r", "date": "2024-07-01"})  # a made-up delivered review
+    feed = [(n, "f", utc(2024, 7, 2), line) for n in range(10)]
+    feed.insert(3, (98, "f", utc(2099, 1, 1), line))
+    # Thirty days behind what was delivered before them.
+    feed += [(n, "f", utc(2024, 6, 2), json.dumps({"review_id": "r", "date": "2024-06-01"})) for n in range(20, 25)]
+    for cuts in ([0, 16], [0, 4, 5, 12, 16], list(range(0, 17, 2))):
+        folder, out, ck = (f"{scratch_dir}/{len(cuts)}/{part}" for part in ("landing", "out", "ck"))
+        for start, stop in zip(cuts, cuts[1:]):
+            land(spark.createDataFrame(feed[start:stop], LINE_FEED_SCHEMA), folder, start)
+            streaming.start_daily_review_counts(streaming.read_line_stream(spark, folder), out, ck).awaitTermination()
+        assert {str(r.review_day): r.n_reviews for r in streaming.daily_review_counts(spark, out).collect()} == {
+            "2024-07-01": 10, "2024-06-01": 5}
+
+
+def test_days_close_by_watermark(spark, scratch_dir):
+    rows = [(1, "f", utc(2024, 7, 1, 9), json.dumps({"date": "2024-07-01"})), (2, "f", utc(2024, 7, 13), json.dumps({"date": "2024-07-12"}))]
+    land(spark.createDataFrame(rows, LINE_FEED_SCHEMA), f"{scratch_dir}/in", 0)
+    streaming.start_daily_review_counts(streaming.read_line_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    states = streaming.review_day_states(spark, f"{scratch_dir}/out").collect()
+    assert {str(r.review_day): r.closed for r in states} == {"2024-07-01": True, "2024-07-12": False}
+
+
 def test_replay_keeps_line_order_across_files(spark, sf001, scratch_dir):
     feed_df = jobs.review_line_feed(spark, sf001)
     parts = landing.replay_feed(spark, feed_df, f"{scratch_dir}/landing", 5)
