@@ -1,18 +1,21 @@
 """Token shards: documents as token ids, Re-Pair compressed, readable document by document.
 
-Re-Pair replaces frequent pairs of neighbouring ids by new symbols, again and again, so that a shard
-becomes a shorter sequence of symbols and a list of rules. Each pass here replaces many frequent
-pairs at once. No pair crosses the end of a document, so a document is a range of symbols and can be
-expanded alone; the rules' expansion lengths tell where in that range any single token lies.
+Re-Pair replaces frequent pairs of neighbouring ids by new symbols, again and again until no pair is frequent,
+so that a shard becomes a shorter sequence of symbols and a list of rules. A round replaces many pairs at once;
+where two of them overlap, the more frequent one wins. Later rounds look only at places beside a change. No pair
+crosses the end of a document, so a document is a range of symbols and can be expanded alone; the rules' expansion
+lengths tell where in that range any single token lies.
 
 A table of shards is a folder of Parquet files in which each row is one shard of bounded size:
 
 ====================  =====================================================================
 part, shard           place in the corpus: shards in this order hold ascending documents
+before                tokens of the shards before it in its part
 doc_ids               the documents' keys
 n_tokens              tokens per document, the end id included
 first_symbol          per document, where its symbols start; one more entry for the end
-base                  the smallest symbol that is a rule; smaller symbols are token ids
+alphabet              the token ids that occur, unsigned 32-bit little-endian
+base                  the smallest symbol that is a rule; smaller ones are places in the alphabet
 rules                 left and right symbol of each rule, unsigned 32-bit little-endian
 lengths               tokens that each rule expands to, unsigned 32-bit little-endian
 symbols               the sequence, unsigned little-endian, of ``width`` bytes each
@@ -33,60 +36,87 @@ from starmart.llm.encoding import encoder
 
 #: Tokens after which a shard is closed; a longer document is a shard of its own.
 SHARD_TOKENS = 2_000_000
-PASSES = 6
-PAIRS_PER_PASS = 2048
-#: A rule costs about as much as it saves on this many pairs.
+#: A pair is frequent from this count on; a rule costs about as much as it saves on so many.
 LEAST_COUNT = 8
 SLOT_BITS = 20
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SHARD = ("part int, shard int, doc_ids array<bigint>, n_tokens array<bigint>, first_symbol array<bigint>, "
-         "base bigint, rules binary, lengths binary, width int, symbols binary")
+FACTOR = 0x9E3779B97F4A7C15
+SHARD = ("part int, shard int, before bigint, doc_ids array<bigint>, n_tokens array<bigint>, first_symbol array<bigint>, "
+         "alphabet binary, base bigint, rules binary, lengths binary, width int, symbols binary")
+
+
+def _winners(places: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """Which pairs to replace: those stronger than the pairs they overlap, and every other one of equal neighbours."""
+    won = strength > 0
+    left, right, touch = strength[:-1], strength[1:], np.diff(places) == 1
+    won[1:] &= ~(touch & (left > right))
+    won[:-1] &= ~(touch & (right > left))
+    follows = np.flatnonzero(touch & (left == right) & (left > 0)) + 1
+    if len(follows):
+        rank = np.arange(len(follows))
+        run = np.maximum.accumulate(np.where(np.diff(follows, prepend=-1) > 1, rank, 0))
+        won[follows[(rank - run) % 2 == 0]] = False
+    return won
 
 
 def compress(tokens: np.ndarray, starts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair one shard. ``starts`` are the documents' first tokens.
+    """Re-Pair one shard until no pair is frequent. ``starts`` are the documents' first tokens.
 
     Returns the base symbol, rules (pairs), their expansion lengths, the symbols and the documents'
     first symbols.
     """
     base = int(tokens.max()) + 1 if len(tokens) else 1
-    symbols, starts = tokens.astype(np.uint32), starts.copy()
-    rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    size = np.ones(base, np.uint32)
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slots = ((pairs * FACTOR) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        usable = np.ones(len(pairs), bool)
-        usable[starts[starts > 0] - 1] = False
-        counts = np.bincount(slots[usable], minlength=1 << SLOT_BITS)
-        frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:PAIRS_PER_PASS]]
-        if not len(frequent):
+    symbols, rules, size = tokens.astype(np.uint32), [np.zeros((0, 2), np.uint32)], np.ones(base, np.uint32)
+    ends = np.zeros(len(symbols), bool)
+    ends[starts[starts > 0] - 1] = ends[-1:] = True
+    places, turn = np.flatnonzero(~ends), 1
+    while len(places):
+        # Pairs are counted by slot. A slot that several pairs share counts for the one seen last; the next
+        # round deals them out differently.
+        bits = min(SLOT_BITS, max(10, len(places).bit_length()))
+        slots_n, factor = 1 << bits, np.uint64(pow(FACTOR, turn, 1 << 64))
+        pairs = symbols[places].astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= symbols[places + 1]
+        slots = ((pairs * factor) >> np.uint64(64 - bits)).view(np.int64)
+        often = np.bincount(slots, minlength=slots_n)[slots] >= LEAST_COUNT
+        places, pairs, slots = places[often], pairs[often], slots[often]
+        if not len(places):
             break
-        # Slots may hold several pairs; the one seen last stands for its slot.
-        holder = np.zeros(1 << SLOT_BITS, np.uint64)
-        holder[slots[usable]] = pairs[usable]
-        number = np.full(1 << SLOT_BITS, -1, np.int64)
-        number[frequent] = np.arange(len(frequent))
-        at = np.flatnonzero(usable & (number[slots] >= 0))
-        at = at[pairs[at] == holder[slots[at]]]
-        # Overlapping pairs: of each run of neighbours take the first, third, fifth, ...
-        new_run = np.concatenate(([True], np.diff(at) > 1))
-        run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        chosen = holder[frequent]
-        left, right = (chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32)
-        symbols[at] = base + len(rules) + number[slots[at]]
-        rules = np.concatenate((rules, np.stack((left, right), 1)))
-        lengths = np.concatenate((lengths, size[left] + size[right]))
-        size = np.concatenate((np.ones(base, np.uint32), lengths))
+        holder = np.zeros(slots_n, np.uint64)
+        holder[slots] = pairs
+        own = pairs == holder[slots]
+        count = np.bincount(slots[own], minlength=slots_n)
+        strength = np.where(count >= LEAST_COUNT, count << SLOT_BITS | np.arange(slots_n), 0)[slots] * own
+        if not strength.any():
+            kinds, kind, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+            if counts.max() < LEAST_COUNT:
+                break
+            strength = (kind == counts.argmax()).astype(np.int64)
+            holder[slots[strength > 0]] = kinds[counts.argmax()]
+        won = _winners(places, strength)
+        # The strongest pair keeps at least half of its places, as it only overlaps itself.
+        wins = np.bincount(slots[won], minlength=slots_n)
+        won &= wins[slots] >= LEAST_COUNT // 2
+        used = np.flatnonzero(wins >= LEAST_COUNT // 2)
+        made = np.stack((holder[used] >> np.uint64(32), holder[used] & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32)
+        number = np.zeros(slots_n, np.uint32)
+        number[used] = np.arange(len(size), len(size) + len(used))
+        at = places[won]
+        symbols[at], ends[at] = number[slots[won]], ends[at + 1]
+        rules.append(made)
+        size = np.concatenate((size, size[made[:, 0]] + size[made[:, 1]]))
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        starts = starts - np.searchsorted(at + 1, starts)
-        symbols = symbols[kept]
-    return base, rules, lengths, symbols, starts
+        # Only a pair with a new symbol, or one that was frequent and lost, can be frequent now.
+        again = np.zeros(len(symbols), bool)
+        again[places] = again[at] = True
+        before = at[at > 0] - 1
+        again[before] = True
+        again[before[~kept[before]] - 1] = True
+        symbols, ends, again = symbols[kept], ends[kept], again[kept]
+        places, turn = np.flatnonzero(again & ~ends), turn + 1
+    first = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1)) if len(symbols) else starts
+    return base, np.concatenate(rules), size[base:], symbols, first
 
 
 def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
@@ -103,6 +133,14 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
         symbols = wider
 
 
+def expand_all(symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """As ``expand``, for a whole shard: every rule is expanded once and copied to its places."""
+    known = np.concatenate((np.arange(base, dtype=np.uint32), expand(np.arange(base, base + len(rules)), base, rules)))
+    sizes = np.concatenate((np.ones(base, np.int64), lengths.astype(np.int64)))
+    starts, size = (np.cumsum(sizes) - sizes)[symbols], sizes[symbols]
+    return known[np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)]
+
+
 def token_at(index: int, symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> int:
     """One token of a document's symbols, found by expansion lengths without expanding the rest."""
     sizes = np.ones(len(symbols), np.int64)
@@ -117,12 +155,16 @@ def token_at(index: int, symbols: np.ndarray, base: int, rules: np.ndarray, leng
     return symbol
 
 
-def _shard(part: int, number: int, keys: list, tokens: list[np.ndarray]) -> dict:
-    counts = np.array([len(ids) for ids in tokens], np.int64)
-    base, rules, lengths, symbols, starts = compress(np.concatenate(tokens), np.cumsum(counts) - counts)
+def _shard(part: int, number: int, before: int, keys: list, tokens: list[np.ndarray]) -> dict:
+    counts, ids = np.array([len(ids) for ids in tokens], np.int64), np.concatenate(tokens)
+    # Numbering only the ids that occur leaves more of the short symbols to the rules.
+    alphabet = np.flatnonzero(np.bincount(ids))
+    place = np.zeros(int(alphabet[-1]) + 1, np.uint32)
+    place[alphabet] = np.arange(len(alphabet))
+    base, rules, lengths, symbols, starts = compress(place[ids], np.cumsum(counts) - counts)
     width = 2 if base + len(rules) <= 1 << 16 else 4
-    return {"part": part, "shard": number, "doc_ids": keys, "n_tokens": counts.tolist(),
-            "first_symbol": [*starts.tolist(), len(symbols)], "base": base,
+    return {"part": part, "shard": number, "before": before, "doc_ids": keys, "n_tokens": counts.tolist(),
+            "first_symbol": [*starts.tolist(), len(symbols)], "alphabet": alphabet.astype("<u4").tobytes(), "base": base,
             "rules": rules.astype("<u4").tobytes(), "lengths": lengths.astype("<u4").tobytes(),
             "width": width, "symbols": symbols.astype(f"<u{width}").tobytes()}
 
@@ -139,26 +181,26 @@ def write_shards(docs: DataFrame, tokenizer_json: str, path: str, key: str = "do
     ordered = ordered.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     schema = pa.schema([
-        ("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-        ("n_tokens", pa.list_(pa.int64())), ("first_symbol", pa.list_(pa.int64())), ("base", pa.int64()),
+        ("part", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+        ("n_tokens", pa.list_(pa.int64())), ("first_symbol", pa.list_(pa.int64())), ("alphabet", pa.binary()), ("base", pa.int64()),
         ("rules", pa.binary()), ("lengths", pa.binary()), ("width", pa.int32()), ("symbols", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts, part = encoder(shared.value).encode, TaskContext.get().partitionId()
-        end, keys, tokens, held, number = np.array([end_id], np.uint32), [], [], 0, 0
+        end, keys, tokens, held, number, before = np.array([end_id], np.uint32), [], [], 0, 0, 0
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
                 texts = [value or b"" for value in rows.column(1).to_pylist()]
                 for name, ids in zip(rows.column(0).to_pylist(), encode_texts(texts)):
                     if held and held + len(ids) >= SHARD_TOKENS:
-                        yield pa.RecordBatch.from_pylist([_shard(part, number, keys, tokens)], schema)
-                        keys, tokens, held, number = [], [], 0, number + 1
+                        yield pa.RecordBatch.from_pylist([_shard(part, number, before, keys, tokens)], schema)
+                        keys, tokens, held, number, before = [], [], 0, number + 1, before + held
                     keys.append(name)
                     tokens.append(np.concatenate((ids, end)))
                     held += len(ids) + 1
         if keys:
-            yield pa.RecordBatch.from_pylist([_shard(part, number, keys, tokens)], schema)
+            yield pa.RecordBatch.from_pylist([_shard(part, number, before, keys, tokens)], schema)
 
     ordered.mapInArrow(encode, SHARD).write.parquet(path)
 
@@ -171,10 +213,11 @@ def read_shards(spark: SparkSession, path: str, columns: dict | None = None) ->
     """
     columns = columns or {"ids": ("array<bigint>", pa.list_(pa.int64()), lambda ids: ids.tolist())}
     shards = spark.read.schema(SHARD).parquet(path)
-    # One narrow row per shard passes this window.
-    sizes = shards.select("part", "shard", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
-    before = F.sum("size").over(Window.orderBy("part", "shard")) - F.col("size")
-    placed = shards.join(sizes.select("part", "shard", before.alias("before")), ["part", "shard"])
+    # One row per part, which is one task of the write: few enough to send to every task, so no shard is moved.
+    parts = shards.select("part", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("size")).groupBy(
+        "part").agg(F.sum("size").alias("size"))
+    parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("start"))
+    placed = shards.join(F.broadcast(parts), "part")
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
                         *((name, kind[1]) for name, kind in columns.items())])
 
@@ -185,10 +228,11 @@ def read_shards(spark: SparkSession, path: str, columns: dict | None = None) ->
                 symbols = np.frombuffer(shard["symbols"], f"<u{shard['width']}").astype(np.uint32)
                 rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2)
                 counts = np.array(shard["n_tokens"], np.int64)
-                ids = expand(symbols, shard["base"], rules)
+                alphabet, lengths = np.frombuffer(shard["alphabet"], "<u4"), np.frombuffer(shard["lengths"], "<u4")
+                ids = alphabet[expand_all(symbols, shard["base"], rules, lengths)]
                 ends = np.cumsum(counts)
                 made = [[kind[2](ids[a:b]) for a, b in zip(ends - counts, ends)] for kind in columns.values()]
-                arrays = [shard["doc_ids"], ends - counts + shard["before"], counts, *made]
+                arrays = [shard["doc_ids"], ends - counts + shard["start"] + shard["before"], counts, *made]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, field.type) for values, field in zip(arrays, schema)], schema=schema)
 

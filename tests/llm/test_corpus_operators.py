@@ -134,6 +134,21 @@ def test_re_pair_round_trip():
         assert token_shards.token_at(stop - start - 1, part, base, rules, lengths) == tokens[stop - 1]
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_re_pair_leaves_no_frequent_pair(seed):
+    rng = np.random.default_rng(seed)
+    passage = rng.integers(0, 5000, 300)
+    parts = [passage if rng.random() < 0.3 else rng.zipf(1.3, rng.integers(1, 400)) % 5000 for _ in range(200)]
+    parts += [np.zeros(1, int), np.full(777, 3), np.tile([1, 2], 99)]
+    tokens = np.concatenate(parts).astype(np.uint32)
+    sizes = np.array([len(part) for part in parts])
+    base, rules, lengths, symbols, first = token_shards.compress(tokens, np.cumsum(sizes) - sizes)
+    assert (token_shards.expand_all(symbols, base, rules, lengths) == tokens).all()
+    assert (token_shards.expand(symbols, base, rules) == tokens).all()
+    pairs = np.stack((symbols[:-1], symbols[1:]), 1)[~np.isin(np.arange(1, len(symbols)), first)]
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < token_shards.LEAST_COUNT
+
+
 def test_token_shards_round_trip(spark, docs, scratch_dir):
     token_shards.write_shards(docs, queries.tokenizer_json(), f"{scratch_dir}/shards")
     found = token_shards.read_shards(spark, f"{scratch_dir}/shards").orderBy("start").collect()
