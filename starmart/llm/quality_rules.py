@@ -27,7 +27,7 @@ DIGITS = b"0123456789"
 MARKS = b"!\"'()+,-./:;=?@[\\]^_`{}~"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_lines",
               "n_upper", "n_digits", "n_marks")
-#: What the learned thresholds are set on, as SQL over the statistics. No text passes the base rules without words.
+#: What the learned thresholds are set on, as SQL (and pandas) over the statistics. No text passes the base rules without words.
 FEATURES = (
     "n_words", "word_chars / n_words", "n_symbols / n_words", "n_marks / n_words", "n_upper / word_chars",
     "n_digits / word_chars", "n_distinct_words / n_words", "n_repeat_words / n_words", "n_dup_lines / n_lines",
@@ -187,11 +187,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = (labels.select(F.col(key).alias("key"), F.col(label).alias("label"), mix.alias("mix"))
               .where("key is not null and label is not null").orderBy("mix", "key", "label").limit(max_labelled))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    # The chosen labels are small by their limit, so the texts are not shuffled.
-    found = (texts.join(F.broadcast(chosen), "key").select("mix", "key", "label", statistics("text").alias("found"))
-             .where(~_base_failed("found")))
-    rows = found.select("mix", "key", "label", "found.*").select(
-        "mix", "key", "label", *(F.expr(sql).cast("double").alias(sql) for sql in FEATURES)).toPandas()
+    # The chosen labels are small by their limit, so the texts are not shuffled. Thresholds are set on few rows, so
+    # these are cut down here: Spark would move a filter on statistics before the join and count in every text.
+    rows = texts.join(F.broadcast(chosen), "key").select("mix", "key", "label", statistics("text").alias("found")).select(
+        "mix", "key", "label", "found.*").toPandas()
+    rows = rows[(rows["n_words"] >= MIN_WORDS) & (100 * rows["n_repeat_words"] <= MAX_REPEAT_PERCENT * rows["n_words"])]
+    rows = rows.assign(**{feature: rows.eval(feature).astype(float) for feature in FEATURES if feature not in STATISTICS})
     rows = rows.sort_values(["mix", "key", "label", *FEATURES], ignore_index=True)
     return learn(rows, rows["label"].to_numpy() == 0)
 
