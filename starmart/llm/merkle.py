@@ -147,9 +147,10 @@ def manifest(rows: DataFrame, columns: Sequence[str], group: str = "source", key
     now = dict(zip(columns, columns)) | (found or {})
     # A mark before each name keeps NULL apart from the empty name, and first in order.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = stored(placed(rows.select(
-        tree.alias("tree"), F.col(key).alias("key"), leaf([F.col(name) for name in columns]).alias("digest"),
-        leaf([F.col(now[name]) for name in columns]).alias("found")), "key", "digest", "found"))
+    # Dealing by range reads its input twice, so the wide rows are hashed and left behind first.
+    leaves = stored(rows.select(tree.alias("tree"), F.col(key).alias("key"), leaf([F.col(name) for name in columns]).alias("digest"),
+                                leaf([F.col(now[name]) for name in columns]).alias("found")))
+    leaves = stored(placed(leaves, "key", "digest", "found"))
     above = _proved(_climbed(leaves, levels), levels)
     # pandas would turn whole numbers beside NULLs into floating-point ones.
     kind = leaves.schema["key"].dataType
