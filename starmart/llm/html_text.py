@@ -27,6 +27,9 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "strong sub sup time tt u var br wbr img".split())
 #: Prose, which must recur on more pages than other elements to be a template.
 PROSE = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Inside an article, containers whose class may tell in one of its words that they are no part of it.
+CONTAINERS = set("div ul ol span".split())
 NEVER_TEXT = set("head script style noscript template svg math button select textarea iframe object canvas audio video".split())
 #: Surroundings by their tag, unless they hold the article.
 SURROUNDINGS = set("nav aside form dialog menu".split())
@@ -63,6 +66,8 @@ class Page(HTMLParser):
         self.mains: list[tuple[int, int]] = []
         #: Places and lengths of text in paragraphs.
         self.prose: list[tuple[int, int]] = []
+        #: First pieces of headings.
+        self.headings: set[int] = set()
         #: Open elements: tag, whether its text is never shown, region, first piece, content so far, whether it is declared.
         self.open: list[tuple[str, bool, int, int, list[str], bool]] = [("", False, PAGE, 0, [], False)]
         self.feed(html)
@@ -102,6 +107,8 @@ class Page(HTMLParser):
             # The last bit tells prose from other elements.
             digest = digest & ~1 | (tag in PROSE)
             if not dropped and tag not in ("html", "body", "main") and any(self.pieces[first:]):
+                if tag in HEADINGS:
+                    self.headings.add(first)
                 self.subtrees.append((digest - (1 << 63), first, len(self.pieces)))
 
     def _end_open(self, tags: str, within: str) -> None:
@@ -135,8 +142,13 @@ class Page(HTMLParser):
             if attrs and not declared:
                 found = dict(attrs)
                 names = " ".join(found.get(name) or "" for name in ("class", "id", "role")).lower()
-                # An article's longer names, such as comments-open, tell its state and not what it is.
-                words = set(names.split() if tag == "article" else WORD.findall(names))
+                # An article's longer names, such as comments-open, tell its state and not what it is. Sections and
+                # tables in it are named after what they are about, and headings get ids from their own words.
+                parts = WORD.findall(names)
+                if tag == "article" or region == ARTICLE:
+                    parts = WORD.findall((found.get("class") or "").lower()) if tag in CONTAINERS and region == ARTICLE else []
+                    parts += names.split() if tag not in HEADINGS else (found.get("class") or "").lower().split()
+                words = set(parts)
                 declared = bool(words & DECLARED) or "hidden" in found or found.get("aria-hidden") == "true" or (
                     "display:none" in (found.get("style") or "").replace(" ", "").lower()) or (
                     region != ARTICLE and bool(words & DECLARED_OUTSIDE))
@@ -171,8 +183,14 @@ class Page(HTMLParser):
         """The article's blocks, a line each, without the subtrees in ``templates`` or ``known``."""
         pieces = list(self.pieces)
         recurring = self.templates(templates, host).union(known or ())
-        for digest, first, end in self.subtrees:
-            if digest in recurring:
+        found = [(first, end) for digest, first, end in self.subtrees if digest in recurring]
+        for first, end in found:
+            if first not in self.headings:
+                pieces[first:end] = [None] * (end - first)
+        # A heading that many pages share, such as Summary, goes only with text below it that they share.
+        for first, end in reversed(found):
+            below = next((at for at in range(end, len(pieces)) if self.pieces[at] and self.pieces[at][0].strip()), None)
+            if first in self.headings and below is not None and not pieces[below]:
                 pieces[first:end] = [None] * (end - first)
         for region in (ARTICLE, MAIN, PAGE):
             blocks: list[list[str]] = [[]]

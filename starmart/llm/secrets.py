@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import stored
+
 #: The slashes after a URL's scheme are no part of it.
 CANDIDATE = r"(?!//)(?<!:/)[A-Za-z0-9+/_.~-]{16,}={0,2}"
 #: A mail address. What stands before the @ of a URL is a login instead.
@@ -76,27 +78,33 @@ def _vectors(found: DataFrame) -> DataFrame:
 
 
 def train(findings: DataFrame, text: str = "text", label: str = "is_secret", trees: int = 30,
-          max_findings: int = 20_000) -> RandomForestClassificationModel:
+          max_findings: int = 20_000) -> RandomForestClassificationModel | None:
     """A forest from labelled findings: a short text around one candidate, and 1 for a credential.
 
     At most ``max_findings`` are used, chosen by a hash of their text. Texts without a candidate and NULL
-    labels are left out; both labels must occur.
+    labels are left out. Without any finding there is no forest: None.
     """
     bounded = findings.where(F.col(label).isNotNull()).orderBy(F.xxhash64(text), text).limit(max_findings)
     rows = _vectors(candidates(bounded, text, [label])).select("features", F.col(label).cast("double").alias("label"))
+    # Each step of the training reads these rows again, and not the texts they come from.
+    rows = stored(rows)
+    if rows.isEmpty():
+        return None
     return RandomForestClassifier(numTrees=trees, maxDepth=8, seed=42).fit(rows)
 
 
-def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel, key: str = "doc_id", text: str = "text",
+def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None, key: str = "doc_id", text: str = "text",
                  threshold: float = 0.5) -> DataFrame:
     """Every candidate of whole texts with its probability and verdict.
 
     Returns the key, place (number of its word), length, a SHA-256 of the candidate instead of the
     candidate itself, probability and is_secret. NULL and empty texts have none; repeated rows repeat theirs.
+    Without a forest candidates have neither probability nor verdict.
     """
     keyed = docs.select(F.col(key).alias("_key"), F.col(text).alias("_source"))
-    scored = forest.transform(_vectors(candidates(keyed, "_source", ["_key"])))
-    probability = vector_to_array("probability")[1]
+    scored, probability = candidates(keyed, "_source", ["_key"]), F.lit(None).cast("double")
+    if forest:
+        scored, probability = forest.transform(_vectors(scored)), vector_to_array("probability")[1]
     return scored.select(F.col("_key").alias(key), "place", F.col("length").cast("int").alias("length"),
                          F.sha2("candidate", 256).alias("candidate_sha256"), probability.alias("probability"),
                          (probability >= threshold).alias("is_secret"))

@@ -274,6 +274,29 @@ def test_toxicity_learns_from_labels(spark, nothing):
     assert toxicity.without_toxic(table, model).columns == table.columns
 
 
+def test_parts_of_an_article_stay(spark):
+    parts = ['<h2 id="related-work">Related</h2>', '<h2 id="search">Search</h2>', '<section id="notice-period"><p>Notice #</p></section>',
+             '<table class="menu-prices"><tr><td>Prices #</td></tr></table>', "<h2>Summary</h2>"]
+    html = ("<body><nav>Menu</nav><article><h1>Title #</h1>" + "".join(parts) + "<p>Some words #</p>"
+            '<div class="share-buttons">Share</div><section class="related"><p>More</p></section></article></body>')
+    rows = [(n, f"https://example.com/{n}", html.replace("#", str(n))) for n in range(3)]
+    # Three pages of a host with one heading in common.
+    rows += [(n, f"https://other.example.com/{n}", f"<article><h2>Summary</h2><p>Words {n}</p></article>") for n in range(10, 13)]
+    found = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select(
+        "row.page_id", "text").collect()}
+    assert found[10] == "Summary\nWords 10"
+    assert "Share" not in found[0] and "More" not in found[0] and "Menu" not in found[0]
+    assert found[0] == "Title 0\nRelated\nSearch\nNotice 0\nPrices 0\nSummary\nSome words 0"
+
+
+def test_secret_scan_of_nothing(spark, docs, nothing):
+    findings = docs.select("text", F.lit(1).alias("is_secret"))
+    assert secrets.train(findings.where("false")) is None
+    assert secrets.find_secrets(nothing, None).count() == 0
+    key = spark.createDataFrame([(1, "key = " + "a1b2c3d4" * 4)], "doc_id long, text string")
+    assert [(r["probability"], r["is_secret"]) for r in secrets.find_secrets(key, None).collect()] == [(None, None)]
+
+
 def test_secret_forest_drops_checksums(spark, docs):
     code = lambda n: "%040x" % (random.Random(n).getrandbits(160))  # made-up 40-digit strings
     findings = spark.createDataFrame([(f'{prose(n, 3)} token = "{code(n)}"', 1) if n % 2 else (f"{prose(n, 3)} commit {code(n)}", 0)
