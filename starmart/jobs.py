@@ -316,6 +316,11 @@ def review_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.review_word_ratings(staged(spark, data_dir)[1])
 
 
+def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business, the moment its ratings changed most."""
+    return audience.rating_turning_points(staged(spark, data_dir)[1])
+
+
 def review_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of review data defects: missing and repeated ids, bad stars, orphans, dates,
     votes."""
@@ -518,6 +523,14 @@ def refresh_marts_after_delivery(spark: SparkSession, data_dir: str) -> DataFram
     return built.top_rated_businesses.orderBy(*marts.top_rated_order())
 
 
+def ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both delivered feeds do to the ranking, without storing anything."""
+    stg_b, stg_r = staged(spark, data_dir)
+    merged_b = deliveries.merge_business_lines(stg_b, business_line_feed(spark, data_dir))
+    merged_r = deliveries.merge_review_lines(stg_r, review_line_feed(spark, data_dir))
+    return audience.ranking_changes(marts.top_rated_businesses(stg_b, stg_r), marts.top_rated_businesses(merged_b, merged_r))
+
+
 def rebuild_marts(spark: SparkSession, warehouse: str, feeds: str | None = None,
                   fact_files: int = ingest.FACT_FILES) -> DataFrame:
     """Rebuild the marts of the warehouse at ``warehouse`` from its raw tables; returns the gate report.
@@ -556,6 +569,8 @@ def layered_warehouse_run(spark: SparkSession, data_dir: str, root: str | None =
 
 
 # -- streaming ----------------------------------------------------------------------------------
+# With a ``root`` a stopped stream job goes on where it was: its output, its input and, by the root's name, its
+# checkpoint are found again. Without one each run starts anew.
 
 def _stream_dirs(spark: SparkSession, wh: Warehouse, name: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of one streaming job run."""
@@ -573,14 +588,16 @@ def _replayed_line_stream(spark: SparkSession, wh: Warehouse, data_dir: str,
     folder = wh.path("landing", "reviews")
     feed = review_line_feed(spark, data_dir)
     per_batch = -(-feed.rdd.getNumPartitions() // batches)
-    landing.replay_feed(spark, feed, folder, batches * per_batch)
+    if not wh.stored("landing", "reviews"):
+        landing.replay_feed(spark, feed, folder, batches * per_batch)
     return streaming.read_line_stream(spark, folder, max_files_per_trigger=per_batch)
 
 
 def stream_review_lines_ingest(spark: SparkSession, data_dir: str,
-                               batches: int = 4) -> DataFrame:
+                               batches: int = 4,
+                               root: str | None = None) -> DataFrame:
     """Stream delivered review lines, in line_id order, into a review_year-partitioned table."""
-    wh = Warehouse.isolated(spark)
+    wh = Warehouse.isolated(spark, root)
     out, checkpoint = _stream_dirs(spark, wh, "review_lines_ingest")
     stream = _replayed_line_stream(spark, wh, data_dir, batches)
     streams = streaming.start_review_ingest(stream, f"{out}/reviews", f"{out}/quarantine",
@@ -589,12 +606,13 @@ def stream_review_lines_ingest(spark: SparkSession, data_dir: str,
     return spark.read.schema(streaming.INGESTED_REVIEW_SCHEMA).parquet(f"{out}/reviews")
 
 
-def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
+                         root: str | None = None) -> DataFrame:
     """Stream delivered review lines in line_id order, merging each micro-batch by review_id.
 
     The batches' winners are merged into the stored review table when the feed ends.
     """
-    wh = Warehouse.isolated(spark)
+    wh = Warehouse.isolated(spark, root)
     base = ingest.ingest_reviews(wh, raw_reviews(spark, data_dir), preview_rows=0).table
     out, checkpoint = _stream_dirs(spark, wh, "review_upsert")
     snapshots = streaming.SnapshotTable(spark, f"{out}/winners")
@@ -606,13 +624,14 @@ def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -
 
 
 def stream_business_review_metrics(spark: SparkSession, data_dir: str,
-                                   batches: int = 4) -> DataFrame:
+                                   batches: int = 4,
+                                   root: str | None = None) -> DataFrame:
     """Running review counts and mean stars per business from the review line stream.
 
     The stored feed is replayed over ``batches`` micro-batches, so the
     running totals are carried in the state store from batch to batch.
     """
-    wh = Warehouse.isolated(spark)
+    wh = Warehouse.isolated(spark, root)
     out, checkpoint = _stream_dirs(spark, wh, "business_review_metrics")
     snapshots = streaming.SnapshotTable(spark, out)
     stream = _replayed_line_stream(spark, wh, data_dir, batches)
@@ -620,13 +639,14 @@ def stream_business_review_metrics(spark: SparkSession, data_dir: str,
     return streaming.business_metrics(spark, snapshots)
 
 
-def stream_daily_review_counts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def stream_daily_review_counts(spark: SparkSession, data_dir: str, batches: int = 4,
+                               root: str | None = None) -> DataFrame:
     """Reviews per review day from the line stream, without lines over three days late.
 
     After the stored feed a line without content is delivered, which arrives late enough to mark all days
     as closed; the stream resumes from its checkpoint for it.
     """
-    wh = Warehouse.isolated(spark)
+    wh = Warehouse.isolated(spark, root)
     out, checkpoint = _stream_dirs(spark, wh, "daily_review_counts")
     stream = _replayed_line_stream(spark, wh, data_dir, batches)
     streaming.start_daily_review_counts(stream, out, checkpoint).awaitTermination()

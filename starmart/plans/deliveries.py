@@ -173,3 +173,30 @@ SELECT b.business_id, b.name, b.address, b.city, b.state, b.postal_code, b.latit
        b.stars AS original_stars, b.review_count AS original_review_count, b.is_open, b.categories,
        m.total_reviews, m.avg_rating
 FROM merged_businesses b LEFT JOIN merged_metrics m ON b.business_id = m.business_id"""
+
+RANKING_CHANGES_SQL = REFRESH_MARTS_AFTER_DELIVERY_SQL.partition("SELECT business_id, name, city, state, avg_rating")[0].rstrip() + """,
+old_stats AS (
+    SELECT business_id, count(*) AS total_reviews, avg(stars) AS mean
+    FROM stg_reviews WHERE business_id IS NOT NULL GROUP BY business_id HAVING count(*) >= 10
+),
+old_ranking AS (
+    SELECT DISTINCT b.business_id, total_reviews,
+           coalesce(CAST(round(CAST(mean AS DECIMAL(38, 10)), 2) AS DOUBLE), 0.0) AS avg_rating
+    FROM stg_businesses b JOIN old_stats s ON b.business_id = s.business_id
+),
+rankings AS (
+    SELECT business_id, o.avg_rating AS old_avg_rating, n.avg_rating AS new_avg_rating,
+           o.total_reviews AS old_total_reviews, n.total_reviews AS new_total_reviews,
+           CASE WHEN o.avg_rating >= 4.5 THEN 5 WHEN o.avg_rating >= 4 THEN 4 WHEN o.avg_rating >= 3.5 THEN 3
+                WHEN o.avg_rating >= 3 THEN 2 WHEN o.avg_rating IS NOT NULL THEN 1 END AS o,
+           CASE WHEN n.avg_rating >= 4.5 THEN 5 WHEN n.avg_rating >= 4 THEN 4 WHEN n.avg_rating >= 3.5 THEN 3
+                WHEN n.avg_rating >= 3 THEN 2 WHEN n.avg_rating IS NOT NULL THEN 1 END AS n
+    FROM old_ranking o FULL JOIN (SELECT DISTINCT business_id, avg_rating, total_reviews FROM delivered_ranking) n
+         USING (business_id)
+)
+SELECT business_id,
+       CASE WHEN o IS NULL THEN 'entered' WHEN n IS NULL THEN 'left' WHEN n > o THEN 'up' ELSE 'down' END AS change,
+       old_avg_rating, new_avg_rating, old_total_reviews, new_total_reviews,
+       ['Below Average', 'Average', 'Good', 'Excellent', 'Elite'][o] AS old_rating_category,
+       ['Below Average', 'Average', 'Good', 'Excellent', 'Elite'][n] AS new_rating_category
+FROM rankings WHERE o IS DISTINCT FROM n"""

@@ -61,6 +61,10 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def stored(self, *parts: str) -> bool:
+        """Whether Spark has completed a folder under the root."""
+        return "_SUCCESS" in self._listed(self.path(*parts))
+
     # -- databases and relations ----------------------------------------------------------------
     def ensure_database(self, database: str) -> None:
         """CREATE DATABASE IF NOT EXISTS, located under the warehouse root."""

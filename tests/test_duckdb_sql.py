@@ -69,6 +69,8 @@ CASES = [
     (jobs.stg_reviews_model, staging.STG_REVIEWS_MODEL_SQL),
     (jobs.layered_warehouse_run, deliveries.LAYERED_DIM_BUSINESS_SQL),
     (jobs.business_review_stats, marts.BUSINESS_REVIEW_STATS_SQL),
+    (jobs.rating_turning_points, audience.RATING_TURNING_POINTS_SQL),
+    (jobs.ranking_changes, deliveries.RANKING_CHANGES_SQL),
     (jobs.business_history, history.BUSINESS_HISTORY_SQL),
     (jobs.reviewer_retention, audience.REVIEWER_RETENTION_SQL),
     (jobs.review_word_ratings, audience.REVIEW_WORD_RATINGS_SQL),

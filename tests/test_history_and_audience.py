@@ -83,6 +83,22 @@ def test_leaders_are_cut_down_before_the_shuffle(spark, sf0001):
     assert "Partial" in plan[plan.index("WindowGroupLimit"):] and plan.count("WindowGroupLimit") >= 2
 
 
+def test_turning_points_of_made_up_ratings(spark):
+    def rows(key, stars):
+        return [(key, f"20{10 + at // 12:02}-{at % 12 + 1:02}-01", value) for at, value in enumerate(stars)]
+
+    made = rows("fell", [5.0] * 15 + [2.0] * 12) + rows("same", [3.0] * 40) + rows("few", [1.0] * 9 + [5.0] * 10)
+    # Ratings go up and down alike: two splits gain the same, and the earlier one counts.
+    made += rows("tie", [1.0] * 10 + [5.0] * 10 + [1.0] * 10)
+    made += [("moment", "2020-01-01", 1.0)] * 10 + [("moment", "2020-01-02", 5.0)] * 10 + [("moment", "2020-01-02", float("nan"))]
+    reviews = spark.createDataFrame(made, "business_id string, day string, stars float").select(
+        "business_id", "stars", F.to_timestamp("day").alias("review_date"), F.year(F.to_date("day")).alias("review_year"))
+    found = {r["business_id"]: (str(r["changed_at"])[:10], r["n_before"], r["n_after"], r["avg_before"], r["avg_after"])
+             for r in audience.rating_turning_points(reviews).collect()}
+    assert found == {"fell": ("2011-04-01", 15, 12, 5.0, 2.0), "tie": ("2010-11-01", 10, 20, 1.0, 3.0),
+                     "moment": ("2020-01-02", 10, 10, 1.0, 5.0)}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_retention_equals_a_plain_count(spark, seed):
     rng = random.Random(seed)

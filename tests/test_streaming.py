@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs, streaming
@@ -188,3 +189,11 @@ def test_daily_counts_job_equals_a_batch_count(spark, sf001):
 def test_stream_upsert_job_stores_the_merged_table(spark, sf0001):
     got = jobs.stream_review_upsert(spark, sf0001)
     assert rows_of(got.toPandas()) == rows_of(jobs.review_upsert(spark, sf0001).select(*got.columns).toPandas())
+
+
+@pytest.mark.parametrize("job", [jobs.stream_review_lines_ingest, jobs.stream_review_upsert, jobs.stream_business_review_metrics,
+                                 jobs.stream_daily_review_counts], ids=lambda job: job.__name__)
+def test_stream_jobs_go_on_at_their_root(spark, sf0001, scratch_dir, job):
+    whole = rows_of(job(spark, sf0001).toPandas())
+    for _ in range(2):  # the second run finds every line counted
+        assert rows_of(job(spark, sf0001, root=f"{scratch_dir}/{job.__name__}").toPandas()) == whole
