@@ -2,29 +2,28 @@
 
 The tokenizers library spends most of its time cutting a text into words and tracking offsets.
 Texts repeat their words, so ``Encoder`` cuts a text at places where the byte-level split pattern
-always ends a match, looks every piece up in a bounded cache and asks the library only for
-pieces it has not seen. Where a cut is not certain (non-Latin letters, runs of white space, an
-apostrophe, an added token inside the text) the piece stays whole, or the text is encoded directly.
+always ends a match, and asks the library only for pieces that are not in its bounded cache.
+Where a cut is not certain (non-Latin letters, runs of white space, an apostrophe) the piece stays
+longer; a text that holds an added token stays whole.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 OTHER, LETTER, DIGIT, MARK, SPACE = range(5)
 #: Pieces kept per worker process; about 150 bytes each. A full cache starts anew.
 CACHE_PIECES = 600_000
 CHUNK_BYTES = 2_000_000
-TABLE_BITS = 20
-#: Masks that keep the first 0 to 8 bytes of a little-endian word.
-KEEP = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def _byte_classes() -> np.ndarray:
-    classes = np.zeros(256, np.uint8)
+def _byte_classes() -> bytes:
+    classes = bytearray(256)
     for code in range(128):
         char = chr(code)
         if char.isalpha():
@@ -35,31 +34,51 @@ def _byte_classes() -> np.ndarray:
             classes[code] = SPACE
         elif 32 < code < 127:
             classes[code] = MARK
-    return classes
+    return bytes(classes)
 
 
-def _byte_alphabet() -> dict[int, str]:
+def _byte_alphabet() -> str:
     """The byte-level alphabet: printable Latin-1 stands for itself, other bytes for 256, 257, ...
 
-    The line break is left out: it parts the pieces while they are translated together.
+    The line break becomes a space, which parts the pieces while they are translated together.
     """
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    rest = [code for code in range(256) if code not in printable]
-    return {code: chr(code) for code in printable} | {
-        code: chr(256 + rank) for rank, code in enumerate(rest) if code != 10}
+    rest = iter(range(256, 512))
+    return "".join(chr(code if code in printable else next(rest)) for code in range(256)).replace(chr(266), " ")
 
 
 CLASSES, ALPHABET = _byte_classes(), _byte_alphabet()
-#: A piece that the split pattern leaves whole, so that the BPE model can take it directly.
-WHOLE = re.compile(rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[0-9]+|[!-&(-/:-@[-`{-~]+)")
 
 
-def cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Positions in UTF-8 ``data`` where a new piece starts: 0, the texts' ``ends`` and all cuts."""
-    kind = CLASSES[data]
+def _kinds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a UTF-8 text and the class of each; both bytes of a Latin-1 letter are letters."""
+    data, kind = np.frombuffer(text, np.uint8), np.frombuffer(bytearray(text).translate(CLASSES), np.uint8)
     lead = np.flatnonzero(data[:-1] == 0xC3)
     latin = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
     kind[latin] = kind[latin + 1] = LETTER
+    return data, kind
+
+
+def _unsplit(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """Which pieces the split pattern leaves whole, so that the BPE model can take them directly.
+
+    These are letters, digits or marks without an apostrophe, after one space at most. ``text`` holds
+    the pieces from ``starts`` on, each with a line break behind it.
+    """
+    data, kind = _kinds(text)
+    kind[data == 0x27] = OTHER
+    body = starts + (data[starts] == 0x20)
+    inside = np.ones(len(data), bool)
+    inside[body] = inside[starts] = False
+    inside[starts[1:] - 1] = inside[-1] = False
+    wrong = inside & (kind != np.concatenate((kind[:1], kind[:-1])))
+    wrong[body] = (kind[body] == OTHER) | (kind[body] == SPACE)
+    return ~np.logical_or.reduceat(wrong, starts)
+
+
+def cuts(text: bytes, ends: np.ndarray) -> np.ndarray:
+    """Positions in a UTF-8 ``text`` where a new piece starts: 0, the texts' ``ends`` and all cuts."""
+    data, kind = _kinds(text)
     before, here = kind[:-1], kind[1:]
     start = (before != here) & (before != OTHER) & (here != OTHER)
     # White space belongs to what follows it, except for a single line break between two words.
@@ -99,90 +118,98 @@ class Encoder:
         self.known: dict[bytes, int] = {}
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
-        self.low, self.high = (np.zeros(1 << TABLE_BITS, np.uint64) for _ in range(2))
-        self.row = np.zeros(1 << TABLE_BITS, np.int64)
+
+    def trim(self) -> bool:
+        """Start the cache anew if it is full; rows found before then mean nothing any more."""
+        full = len(self.known) > CACHE_PIECES
+        if full:
+            self.reset()
+        return full
 
     def whole(self, text: bytes) -> np.ndarray:
         found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
         return np.array(found.ids, np.uint32)
 
-    def learn(self, pieces: list[bytes]) -> None:
-        """Encode unseen ``pieces`` and add them to the cache."""
-        simple = [piece for piece in pieces if WHOLE.fullmatch(piece)]
-        mapped = b"\n".join(simple).decode("latin-1").translate(ALPHABET).split("\n")
-        ids = np.array(self.plain.encode(" ".join(mapped), add_special_tokens=False).ids, np.uint32)
-        # A piece ends where its letters end: token widths and piece lengths add up alike.
-        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(p) for p in simple])) + 1
-        sizes = np.diff(ends, prepend=0) if simple else np.zeros(0, np.int64)
-        odd = [piece for piece in pieces if not WHOLE.fullmatch(piece)]
-        parts = [self.whole(piece) for piece in odd]
-        sizes = np.concatenate((sizes, np.array([len(part) for part in parts], np.int64)))
-        self.first = np.concatenate((self.first, len(self.pool) + np.cumsum(sizes) - sizes))
-        self.size = np.concatenate((self.size, sizes))
+    def learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Encode unseen ``pieces`` and add them to the cache; returns their rows."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        joined = b"\n".join([*pieces, b""])
+        simple = np.zeros(len(pieces), bool)
+        if self.by_piece:
+            simple = _unsplit(joined, np.cumsum(lengths + 1) - lengths - 1)
+            if any(token in joined for token in self.added):
+                simple &= [not any(token in piece for token in self.added) for piece in pieces]
+        if not simple.all():
+            joined = b"\n".join([piece for piece, alone in zip(pieces, simple.tolist()) if alone])
+        sizes, ids = np.zeros(len(pieces), np.int64), np.zeros(0, np.uint32)
+        if simple.any():
+            mapped = codecs.charmap_decode(joined, "strict", ALPHABET)[0]
+            ids = np.array(self.plain.encode_batch_fast([mapped], add_special_tokens=False)[0].ids, np.uint32)
+            # A piece ends where its letters end: token widths and piece lengths add up alike.
+            ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(lengths[simple])) + 1
+            sizes[simple] = np.diff(ends, prepend=0)
+        odd = np.flatnonzero(~simple)
+        parts = [self.whole(pieces[at]) for at in odd]
+        sizes[odd] = [len(part) for part in parts]
+        order = np.concatenate((np.flatnonzero(simple), odd))
+        first = np.zeros(len(pieces), np.int64)
+        first[order] = len(self.pool) + np.cumsum(sizes[order]) - sizes[order]
+        rows = np.arange(len(self.known), len(self.known) + len(pieces))
+        self.first, self.size = np.concatenate((self.first, first)), np.concatenate((self.size, sizes))
         self.pool = np.concatenate((self.pool, ids, *parts))
-        rank = len(self.known)
-        self.known.update(zip([*simple, *odd], range(rank, rank + len(pieces))))
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each text, without special tokens added; the texts are read in chunks."""
-        out: list[np.ndarray] = []
-        chunk, held = [], 0
-        for text in texts:
-            chunk.append(text)
-            held += len(text)
-            if held > CHUNK_BYTES:
-                out += self._encode(chunk)
-                chunk, held = [], 0
-        return out + self._encode(chunk)
-
-    def _rows(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
-        """The cache row of each piece. Short pieces are found by a table of their own bytes."""
-        if len(self.known) > CACHE_PIECES:
-            self.reset()
-        start, size = bounds[:-1], np.diff(bounds)
-        padded = np.frombuffer(data + bytes(16), np.uint8)
-        words = np.lib.stride_tricks.as_strided(padded[:8].view("<u8"), (len(data) + 8,), (1,))
-        low = words[start] & KEEP[np.minimum(size, 8)]
-        high = words[np.minimum(start + 8, len(data))] & KEEP[np.clip(size - 8, 0, 7)]
-        high |= np.minimum(size, 16).astype(np.uint64) << np.uint64(56)
-        mixed = low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xC2B2AE3D27D4EB4F)
-        mixed ^= mixed >> np.uint64(32)
-        slot = (mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
-        short = size < 16
-        same = short & (self.low[slot] == low) & (self.high[slot] == high)
-        rows = np.where(same, self.row[slot], -1)
-        left = np.flatnonzero(~same)
-        pieces = [data[a:b] for a, b in zip(start[left].tolist(), bounds[left + 1].tolist())]
-        unseen = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
-        if unseen:
-            self.learn(unseen)
-        rows[left] = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        # One piece at most per slot: all three tables take the same, last writer's, piece.
-        left = left[short[left]]
-        self.row[slot[left]] = left
-        left = np.unique(self.row[slot[left]])
-        self.low[slot[left]], self.high[slot[left]] = low[left], high[left]
-        self.row[slot[left]] = rows[left]
+        self.known.update(zip(pieces, rows.tolist()))
         return rows
 
-    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if not self.by_piece:
-            return [self.whole(text) for text in texts]
-        direct = {row: self.whole(text) for row, text in enumerate(texts)
-                  if any(token in text for token in self.added)}
-        texts = [b"" if row in direct else text for row, text in enumerate(texts)]
+    def ids(self, rows: np.ndarray) -> np.ndarray:
+        """Token ids of the pieces in these cache rows, one after the other."""
+        sizes = self.size[rows]
+        ends = np.cumsum(sizes)
+        return self.pool[np.repeat(self.first[rows] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+    def pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The cache rows of all pieces of ``texts``, and where each text's pieces end."""
         data = b"".join(texts)
         ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
         if not data:
-            return [direct.get(row, np.zeros(0, np.uint32)) for row in range(len(texts))]
-        bounds = np.append(cuts(np.frombuffer(data, np.uint8), ends), len(data))
-        rows = self._rows(data, bounds)
-        sizes = self.size[rows]
-        before = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.pool[np.repeat(self.first[rows] - before[:-1], sizes) + np.arange(before[-1])]
-        stops = before[np.searchsorted(bounds, ends)]
-        return [direct.get(row, ids[start:stop])
-                for row, (start, stop) in enumerate(zip([0, *stops], stops))]
+            return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+        if self.by_piece:
+            bounds = np.append(cuts(data, ends), len(data))
+            if any(token in data for token in self.added):
+                for text, end in zip(texts, ends.tolist()):
+                    if any(token in text for token in self.added):
+                        bounds = bounds[(bounds <= end - len(text)) | (bounds >= end)]
+        else:
+            bounds = np.unique(np.append(ends, 0))
+        found = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+            None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        names = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        rows = np.array([self.known.get(name, -1) for name in names], np.int64)
+        unseen = np.flatnonzero(rows < 0)
+        if len(unseen):
+            rows[unseen] = self.learn([names[at] for at in unseen.tolist()])
+        return rows[found.indices.to_numpy()], np.searchsorted(bounds, ends)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each text, without special tokens added."""
+        out: list[np.ndarray] = []
+        for chunk in chunks(texts):
+            self.trim()
+            rows, stops = self.pieces(chunk)
+            ends = np.concatenate(([0], np.cumsum(self.size[rows])))[stops]
+            out += np.split(self.ids(rows), ends)[:-1]
+        return out
+
+
+def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Runs of texts that are best encoded together: about ``CHUNK_BYTES`` each, or one longer text."""
+    start = held = 0
+    for at, text in enumerate(texts):
+        if held and held + len(text) > CHUNK_BYTES:
+            yield texts[start:at]
+            start, held = at, 0
+        held += len(text)
+    if start < len(texts):
+        yield texts[start:]
 
 
 _ENCODERS: dict[int, Encoder] = {}

@@ -2,8 +2,9 @@
 
 Re-Pair replaces frequent pairs of neighbouring ids by new symbols, again and again until no pair is frequent,
 so that a shard becomes a shorter sequence of symbols and a list of rules. A round replaces many pairs at once;
-where two of them overlap, the more frequent one wins. Later rounds look only at places beside a change. No pair
-crosses the end of a document, so a document is a range of symbols and can be expanded alone; the rules' expansion
+where two of them overlap, the more frequent one wins. Later rounds look only at places beside a change. Texts
+repeat their words, so pairs inside words are replaced first, in each distinct word once, counted as often as the
+word occurs; then all other pairs of the sequence. No pair crosses the end of a document, so a document is a range of symbols and can be expanded alone; the rules' expansion
 lengths tell where in that range any single token lies.
 
 A table of shards is a folder of Parquet files in which each row is one shard of bounded size:
@@ -25,6 +26,7 @@ symbols               the sequence, unsigned little-endian, of ``width`` bytes e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +34,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.encoding import encoder
+from starmart.llm.encoding import Encoder, chunks, encoder
 
 #: Tokens after which a shard is closed; a longer document is a shard of its own.
 SHARD_TOKENS = 2_000_000
 #: A pair is frequent from this count on; a rule costs about as much as it saves on so many.
 LEAST_COUNT = 8
+#: Rows whose texts are copied out of an Arrow batch at a time.
+SLICE_ROWS = 2048
 SLOT_BITS = 20
 FACTOR = 0x9E3779B97F4A7C15
 SHARD = ("part int, shard int, before bigint, doc_ids array<bigint>, n_tokens array<bigint>, first_symbol array<bigint>, "
          "alphabet binary, base bigint, rules binary, lengths binary, width int, symbols binary")
 
 
-def _winners(places: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    """Which pairs to replace: those stronger than the pairs they overlap, and every other one of equal neighbours."""
+def _winners(touch: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """Which pairs to replace: those stronger than the pairs they overlap, and every other one of equal neighbours.
+
+    ``touch`` tells which pairs overlap the next one.
+    """
     won = strength > 0
-    left, right, touch = strength[:-1], strength[1:], np.diff(places) == 1
+    left, right = strength[:-1], strength[1:]
     won[1:] &= ~(touch & (left > right))
     won[:-1] &= ~(touch & (right > left))
     follows = np.flatnonzero(touch & (left == right) & (left > 0)) + 1
@@ -58,65 +65,107 @@ def _winners(places: np.ndarray, strength: np.ndarray) -> np.ndarray:
     return won
 
 
-def compress(tokens: np.ndarray, starts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair one shard until no pair is frequent. ``starts`` are the documents' first tokens.
+def _replace_pairs(symbols: np.ndarray, starts: np.ndarray, size: np.ndarray,
+                   times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Replace frequent pairs of ``symbols`` by new ones until no pair is frequent.
 
-    Returns the base symbol, rules (pairs), their expansion lengths, the symbols and the documents'
-    first symbols.
+    No pair crosses one of ``starts``. ``size`` holds the tokens of each symbol so far, and ``times`` how often
+    each place counts. Returns the new rules, all symbols' sizes, the symbols and their starts.
     """
-    base = int(tokens.max()) + 1 if len(tokens) else 1
-    symbols, rules, size = tokens.astype(np.uint32), [np.zeros((0, 2), np.uint32)], np.ones(base, np.uint32)
+    symbols, rules = symbols.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     ends = np.zeros(len(symbols), bool)
     ends[starts[starts > 0] - 1] = ends[-1:] = True
-    places, turn = np.flatnonzero(~ends), 1
+    # A replaced pair leaves a gap behind it, so each place knows those of its neighbours.
+    behind, ahead = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+    kept, places, turn = np.ones(len(symbols), bool), np.flatnonzero(~ends), 1
+
+    def total(slots: np.ndarray, at: np.ndarray, slots_n: int) -> np.ndarray:
+        weights = None if times is None else times[at]
+        return np.bincount(slots, weights, slots_n).astype(np.int64, copy=False)
+
     while len(places):
         # Pairs are counted by slot. A slot that several pairs share counts for the one seen last; the next
         # round deals them out differently.
         bits = min(SLOT_BITS, max(10, len(places).bit_length()))
-        slots_n, factor = 1 << bits, np.uint64(pow(FACTOR, turn, 1 << 64))
+        factor = np.uint64(pow(FACTOR, turn, 1 << 64))
         pairs = symbols[places].astype(np.uint64)
         pairs <<= np.uint64(32)
-        pairs |= symbols[places + 1]
+        pairs |= symbols[behind[places]]
         slots = ((pairs * factor) >> np.uint64(64 - bits)).view(np.int64)
-        often = np.bincount(slots, minlength=slots_n)[slots] >= LEAST_COUNT
-        places, pairs, slots = places[often], pairs[often], slots[often]
-        if not len(places):
+        frequent = total(slots, places, 1 << bits) >= LEAST_COUNT
+        often = np.flatnonzero(frequent[slots])
+        if not len(often):
             break
+        # Only the frequent slots are numbered from here on, so that their tables stay small.
+        number = np.cumsum(frequent, dtype=np.int32)
+        places, pairs, slots, slots_n = places[often], pairs[often], number[slots[often]] - 1, int(number[-1])
         holder = np.zeros(slots_n, np.uint64)
         holder[slots] = pairs
         own = pairs == holder[slots]
-        count = np.bincount(slots[own], minlength=slots_n)
+        count = total(slots[own], places[own], slots_n)
         strength = np.where(count >= LEAST_COUNT, count << SLOT_BITS | np.arange(slots_n), 0)[slots] * own
         if not strength.any():
-            kinds, kind, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+            kinds, kind = np.unique(pairs, return_inverse=True)
+            counts = total(kind, places, len(kinds))
             if counts.max() < LEAST_COUNT:
                 break
             strength = (kind == counts.argmax()).astype(np.int64)
             holder[slots[strength > 0]] = kinds[counts.argmax()]
-        won = _winners(places, strength)
+        won = _winners(behind[places[:-1]] == places[1:], strength)
         # The strongest pair keeps at least half of its places, as it only overlaps itself.
-        wins = np.bincount(slots[won], minlength=slots_n)
+        wins = total(slots[won], places[won], slots_n)
         won &= wins[slots] >= LEAST_COUNT // 2
         used = np.flatnonzero(wins >= LEAST_COUNT // 2)
         made = np.stack((holder[used] >> np.uint64(32), holder[used] & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32)
         number = np.zeros(slots_n, np.uint32)
         number[used] = np.arange(len(size), len(size) + len(used))
         at = places[won]
-        symbols[at], ends[at] = number[slots[won]], ends[at + 1]
+        gone = behind[at]
+        symbols[at], ends[at], kept[gone], behind[at] = number[slots[won]], ends[gone], False, behind[gone]
+        follows = behind[at] < len(symbols)
+        ahead[behind[at[follows]]] = at[follows]
         rules.append(made)
         size = np.concatenate((size, size[made[:, 0]] + size[made[:, 1]]))
-        kept = np.ones(len(symbols), bool)
-        kept[at + 1] = False
         # Only a pair with a new symbol, or one that was frequent and lost, can be frequent now.
         again = np.zeros(len(symbols), bool)
-        again[places] = again[at] = True
-        before = at[at > 0] - 1
-        again[before] = True
-        again[before[~kept[before]] - 1] = True
-        symbols, ends, again = symbols[kept], ends[kept], again[kept]
-        places, turn = np.flatnonzero(again & ~ends), turn + 1
+        again[places] = again[at] = again[ahead[at[at > 0]]] = True
+        places = np.flatnonzero(again)
+        places, turn = places[kept[places] & ~ends[places]], turn + 1
+    symbols, ends = symbols[kept], ends[kept]
     first = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1)) if len(symbols) else starts
-    return base, np.concatenate(rules), size[base:], symbols, first
+    return np.concatenate(rules), size, symbols, first
+
+
+def _joined(values: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """Runs of 32-bit ``values``, which lie there one after the other with these ``sizes``, as picked by number."""
+    ends = pa.py_buffer(np.append(0, np.cumsum(sizes)) * 4)
+    runs = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, ends, pa.py_buffer(values)])
+    return np.frombuffer(runs.take(pa.array(picks)).buffers()[2] or b"", np.uint32)
+
+
+def compress(tokens: np.ndarray, starts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Re-Pair one shard until no pair is frequent. ``starts`` are the documents' first tokens.
+
+    Returns the base symbol, rules (pairs), their expansion lengths, the symbols and the documents'
+    first symbols.
+    """
+    base = int(tokens.max()) + 1 if len(tokens) else 1
+    rules, size, symbols, first = _replace_pairs(tokens, starts, np.ones(base, np.uint32))
+    return base, rules, size[base:], symbols, first
+
+
+def compress_words(tokens: np.ndarray, sizes: np.ndarray, words: np.ndarray,
+                   starts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``compress``, for a shard that is a sequence of ``words``; ``starts`` are the documents' first words.
+
+    ``tokens`` are those of each distinct word, one word after the other, and ``sizes`` their numbers, at least 1.
+    """
+    base, times = int(tokens.max()) + 1, np.repeat(np.bincount(words, minlength=len(sizes)), sizes)
+    inner, size, symbols, first = _replace_pairs(tokens, np.cumsum(sizes) - sizes, np.ones(base, np.uint32), times)
+    widths = np.diff(first, append=len(symbols))
+    starts = np.append(0, np.cumsum(widths[words]))[starts]
+    outer, size, symbols, first = _replace_pairs(_joined(symbols, widths, words), starts, size)
+    return base, np.concatenate((inner, outer)), size[base:], symbols, first
 
 
 def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
@@ -136,9 +185,7 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
 def expand_all(symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """As ``expand``, for a whole shard: every rule is expanded once and copied to its places."""
     known = np.concatenate((np.arange(base, dtype=np.uint32), expand(np.arange(base, base + len(rules)), base, rules)))
-    sizes = np.concatenate((np.ones(base, np.int64), lengths.astype(np.int64)))
-    starts, size = (np.cumsum(sizes) - sizes)[symbols], sizes[symbols]
-    return known[np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)]
+    return _joined(known, np.concatenate((np.ones(base, np.int64), lengths)), symbols)
 
 
 def token_at(index: int, symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> int:
@@ -155,13 +202,22 @@ def token_at(index: int, symbols: np.ndarray, base: int, rules: np.ndarray, leng
     return symbol
 
 
-def _shard(part: int, number: int, before: int, keys: list, tokens: list[np.ndarray]) -> dict:
-    counts, ids = np.array([len(ids) for ids in tokens], np.int64), np.concatenate(tokens)
+def _shard(part: int, number: int, before: int, keys: list, words: list[np.ndarray], coder: Encoder, end_id: int) -> dict:
+    """One shard of documents as words: 0 is the end id, others are the encoder's rows counted from 1."""
+    sequence = np.concatenate(words)
+    kinds = np.flatnonzero(np.bincount(sequence))
+    sizes, ids = np.append(1, coder.size[kinds[1:] - 1]), np.append(np.uint32(end_id), coder.ids(kinds[1:] - 1))
+    place = np.full(int(kinds[-1]) + 1, -1)
+    place[kinds[sizes > 0]] = np.arange(np.count_nonzero(sizes))
+    sequence, sizes = place[sequence], sizes[sizes > 0]
+    sequence = sequence[sequence >= 0]
+    ends = np.flatnonzero(sequence == 0)
+    counts = np.diff(np.cumsum(sizes[sequence])[ends], prepend=0)
     # Numbering only the ids that occur leaves more of the short symbols to the rules.
     alphabet = np.flatnonzero(np.bincount(ids))
-    place = np.zeros(int(alphabet[-1]) + 1, np.uint32)
-    place[alphabet] = np.arange(len(alphabet))
-    base, rules, lengths, symbols, starts = compress(place[ids], np.cumsum(counts) - counts)
+    letter = np.zeros(int(alphabet[-1]) + 1, np.uint32)
+    letter[alphabet] = np.arange(len(alphabet))
+    base, rules, lengths, symbols, starts = compress_words(letter[ids], sizes, sequence, np.append(0, ends[:-1] + 1))
     width = 2 if base + len(rules) <= 1 << 16 else 4
     return {"part": part, "shard": number, "before": before, "doc_ids": keys, "n_tokens": counts.tolist(),
             "first_symbol": [*starts.tolist(), len(symbols)], "alphabet": alphabet.astype("<u4").tobytes(), "base": base,
@@ -186,21 +242,31 @@ def write_shards(docs: DataFrame, tokenizer_json: str, path: str, key: str = "do
         ("rules", pa.binary()), ("lengths", pa.binary()), ("width", pa.int32()), ("symbols", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, part = encoder(shared.value).encode, TaskContext.get().partitionId()
-        end, keys, tokens, held, number, before = np.array([end_id], np.uint32), [], [], 0, 0, 0
+        coder, part = encoder(shared.value), TaskContext.get().partitionId()
+        coder.trim()
+        keys, words, held, number, before = [], [], 0, 0, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = batch.slice(at, 512)
-                texts = [value or b"" for value in rows.column(1).to_pylist()]
-                for name, ids in zip(rows.column(0).to_pylist(), encode_texts(texts)):
-                    if held and held + len(ids) >= SHARD_TOKENS:
-                        yield pa.RecordBatch.from_pylist([_shard(part, number, before, keys, tokens)], schema)
-                        keys, tokens, held, number, before = [], [], 0, number + 1, before + held
-                    keys.append(name)
-                    tokens.append(np.concatenate((ids, end)))
-                    held += len(ids) + 1
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(at, SLICE_ROWS)
+                names = iter(rows.column(0).to_pylist())
+                for texts in chunks([value or b"" for value in rows.column(1).to_pylist()]):
+                    found, stops = coder.pieces(texts)
+                    stops = np.append(0, stops)
+                    ends = np.append(0, np.cumsum(coder.size[found]))[stops] + np.arange(len(stops))
+                    done = 0
+                    while done < len(texts):
+                        fit = int(np.searchsorted(ends, ends[done] + SHARD_TOKENS - held, "right")) - 1
+                        fit = max(fit, done + (not held))
+                        words.append(np.insert(found[stops[done]:stops[fit]] + 1, stops[done + 1:fit + 1] - stops[done], 0))
+                        keys += islice(names, fit - done)
+                        held, done = held + int(ends[fit] - ends[done]), fit
+                        if done < len(texts):
+                            yield pa.RecordBatch.from_pylist([_shard(part, number, before, keys, words, coder, end_id)], schema)
+                            keys, words, held, number, before = [], [], 0, number + 1, before + held
+                            if coder.trim():
+                                found = coder.pieces(texts)[0]
         if keys:
-            yield pa.RecordBatch.from_pylist([_shard(part, number, before, keys, tokens)], schema)
+            yield pa.RecordBatch.from_pylist([_shard(part, number, before, keys, words, coder, end_id)], schema)
 
     ordered.mapInArrow(encode, SHARD).write.parquet(path)
 
