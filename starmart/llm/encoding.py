@@ -12,14 +12,17 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
 OTHER, LETTER, DIGIT, MARK, SPACE = range(5)
-#: Pieces kept per worker process; about 150 bytes each. A full cache starts anew.
+#: Pieces kept per worker process; about 150 bytes each. A full cache drops those that came once.
 CACHE_PIECES = 600_000
 CHUNK_BYTES = 2_000_000
+#: Pieces that the library gets at once; its tables of more would leave the processor's cache.
+BATCH_PIECES = 128
 
 
 def _byte_classes() -> bytes:
@@ -92,6 +95,14 @@ def cuts(text: bytes, ends: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(start) + 1))
 
 
+def _extended(held: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``held`` with ``more`` behind its first ``used`` values; it is copied only when it must grow, to twice its size."""
+    if used + len(more) > len(held):
+        held = np.concatenate((held[:used], np.zeros(used + 2 * len(more), held.dtype)))
+    held[used:used + len(more)] = more
+    return held
+
+
 class Encoder:
     """Encodes UTF-8 texts with one tokenizer file; keeps a bounded cache of pieces."""
 
@@ -117,14 +128,23 @@ class Encoder:
     def reset(self) -> None:
         self.known: dict[bytes, int] = {}
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
+        self.pool, self.filled, self.uses = np.zeros(0, np.uint32), 0, np.zeros(0, np.int64)
 
     def trim(self) -> bool:
-        """Start the cache anew if it is full; rows found before then mean nothing any more."""
-        full = len(self.known) > CACHE_PIECES
-        if full:
-            self.reset()
-        return full
+        """Make room in a full cache; rows found before then mean nothing any more.
+
+        Pieces that came in several chunks stay, the most frequent ones if they are more than half of the cache.
+        """
+        if len(self.known) <= CACHE_PIECES:
+            return False
+        rows = np.flatnonzero(self.uses[:len(self.known)] > 1)
+        if len(rows) > CACHE_PIECES // 2:
+            rows = rows[np.argsort(-self.uses[rows], kind="stable")[:CACHE_PIECES // 2]]
+        names, pool = list(self.known), self.ids(rows)
+        self.known = {names[row]: place for place, row in enumerate(rows.tolist())}
+        self.size, self.uses, self.pool, self.filled = self.size[rows], np.ones(len(rows), np.int64), pool, len(pool)
+        self.first = np.cumsum(self.size) - self.size
+        return True
 
     def whole(self, text: bytes) -> np.ndarray:
         found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
@@ -144,7 +164,9 @@ class Encoder:
         sizes, ids = np.zeros(len(pieces), np.int64), np.zeros(0, np.uint32)
         if simple.any():
             mapped = codecs.charmap_decode(joined, "strict", ALPHABET)[0]
-            ids = np.array(self.plain.encode_batch_fast([mapped], add_special_tokens=False)[0].ids, np.uint32)
+            bounds = [0, *np.cumsum(lengths[simple] + 1)[BATCH_PIECES - 1:-1:BATCH_PIECES].tolist(), len(mapped)]
+            ids = np.concatenate([np.array(self.plain.encode_batch_fast([mapped[a:b]], add_special_tokens=False)[0].ids, np.uint32)
+                                  for a, b in zip(bounds, bounds[1:])])
             # A piece ends where its letters end: token widths and piece lengths add up alike.
             ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(lengths[simple])) + 1
             sizes[simple] = np.diff(ends, prepend=0)
@@ -153,10 +175,12 @@ class Encoder:
         sizes[odd] = [len(part) for part in parts]
         order = np.concatenate((np.flatnonzero(simple), odd))
         first = np.zeros(len(pieces), np.int64)
-        first[order] = len(self.pool) + np.cumsum(sizes[order]) - sizes[order]
-        rows = np.arange(len(self.known), len(self.known) + len(pieces))
-        self.first, self.size = np.concatenate((self.first, first)), np.concatenate((self.size, sizes))
-        self.pool = np.concatenate((self.pool, ids, *parts))
+        first[order] = self.filled + np.cumsum(sizes[order]) - sizes[order]
+        used, ids = len(self.known), np.concatenate((ids, *parts))
+        self.first, self.size = _extended(self.first, used, first), _extended(self.size, used, sizes)
+        self.uses = _extended(self.uses, used, np.zeros(len(pieces), np.int64))
+        self.pool, self.filled = _extended(self.pool, self.filled, ids), self.filled + len(ids)
+        rows = np.arange(used, used + len(pieces))
         self.known.update(zip(pieces, rows.tolist()))
         return rows
 
@@ -182,11 +206,12 @@ class Encoder:
             bounds = np.unique(np.append(ends, 0))
         found = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
             None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        names = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        rows = np.array([self.known.get(name, -1) for name in names], np.int64)
+        names = found.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self.known.get, names.tolist(), repeat(-1)), np.int64, len(names))
         unseen = np.flatnonzero(rows < 0)
         if len(unseen):
-            rows[unseen] = self.learn([names[at] for at in unseen.tolist()])
+            rows[unseen] = self.learn(names[unseen].tolist())
+        self.uses[rows] += 1
         return rows[found.indices.to_numpy()], np.searchsorted(bounds, ends)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:

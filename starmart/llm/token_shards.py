@@ -43,6 +43,7 @@ LEAST_COUNT = 8
 #: Rows whose texts are copied out of an Arrow batch at a time.
 SLICE_ROWS = 2048
 SLOT_BITS = 20
+BLOCK = 1 << 16
 FACTOR = 0x9E3779B97F4A7C15
 SHARD = ("part int, shard int, before bigint, doc_ids array<bigint>, n_tokens array<bigint>, first_symbol array<bigint>, "
          "alphabet binary, base bigint, rules binary, lengths binary, width int, symbols binary")
@@ -88,10 +89,11 @@ def _replace_pairs(symbols: np.ndarray, starts: np.ndarray, size: np.ndarray,
         # round deals them out differently.
         bits = min(SLOT_BITS, max(10, len(places).bit_length()))
         factor = np.uint64(pow(FACTOR, turn, 1 << 64))
-        pairs = symbols[places].astype(np.uint64)
-        pairs <<= np.uint64(32)
-        pairs |= symbols[behind[places]]
-        slots = ((pairs * factor) >> np.uint64(64 - bits)).view(np.int64)
+        pairs, slots = np.empty(len(places), np.uint64), np.empty(len(places), np.int64)
+        for start in range(0, len(places), BLOCK):  # what lies between stays in the processor's cache
+            at, block = places[start:start + BLOCK], slice(start, start + BLOCK)
+            pairs[block] = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[behind[at]]
+            slots[block] = (pairs[block] * factor) >> np.uint64(64 - bits)
         frequent = total(slots, places, 1 << bits) >= LEAST_COUNT
         often = np.flatnonzero(frequent[slots])
         if not len(often):
@@ -182,9 +184,14 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
         symbols = wider
 
 
-def expand_all(symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """As ``expand``, for a whole shard: every rule is expanded once and copied to its places."""
+def expand_all(symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray,
+               alphabet: np.ndarray | None = None) -> np.ndarray:
+    """As ``expand``, for a whole shard: every rule is expanded once and copied to its places.
+
+    With an ``alphabet``, the tokens are places in it and its ids are returned.
+    """
     known = np.concatenate((np.arange(base, dtype=np.uint32), expand(np.arange(base, base + len(rules)), base, rules)))
+    known = known if alphabet is None else alphabet[known]
     return _joined(known, np.concatenate((np.ones(base, np.int64), lengths)), symbols)
 
 
@@ -295,7 +302,7 @@ def read_shards(spark: SparkSession, path: str, columns: dict | None = None) ->
                 rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2)
                 counts = np.array(shard["n_tokens"], np.int64)
                 alphabet, lengths = np.frombuffer(shard["alphabet"], "<u4"), np.frombuffer(shard["lengths"], "<u4")
-                ids = alphabet[expand_all(symbols, shard["base"], rules, lengths)]
+                ids = expand_all(symbols, shard["base"], rules, lengths, alphabet)
                 ends = np.cumsum(counts)
                 made = [[kind[2](ids[a:b]) for a, b in zip(ends - counts, ends)] for kind in columns.values()]
                 arrays = [shard["doc_ids"], ends - counts + shard["start"] + shard["before"], counts, *made]

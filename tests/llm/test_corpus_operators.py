@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import (decontamination, html_text, licenses, mixing, queries, secrets, simhash, token_counts,
+from starmart.llm import (decontamination, encoding, html_text, licenses, mixing, queries, secrets, simhash, token_counts,
                           token_shards, top_k, toxicity)
 from starmart.llm.components import connected_components
 from starmart.llm.encoding import Encoder
@@ -149,6 +149,32 @@ def test_re_pair_leaves_no_frequent_pair(seed):
     assert np.unique(pairs, axis=0, return_counts=True)[1].max() < token_shards.LEAST_COUNT
 
 
+def test_pairs_inside_words_are_replaced_once_for_all_their_places():
+    rng = np.random.default_rng(5)
+    sizes = np.append(1, rng.integers(1, 7, 800))
+    tokens = np.append(0, rng.integers(1, 40, sizes.sum() - 1)).astype(np.uint32)
+    words = rng.zipf(1.2, 20_000) % len(sizes)
+    words[-1] = 0
+    starts = np.append(0, np.flatnonzero(words == 0)[:-1] + 1)
+    base, rules, lengths, symbols, first = token_shards.compress_words(tokens, sizes, words, starts)
+    places = np.cumsum(sizes) - sizes
+    expected = np.concatenate([tokens[places[word]:places[word] + sizes[word]] for word in words])
+    assert (token_shards.expand_all(symbols, base, rules, lengths) == expected).all() and len(first) == len(starts)
+    pairs = np.stack((symbols[:-1], symbols[1:]), 1)[~np.isin(np.arange(1, len(symbols)), first)]
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < token_shards.LEAST_COUNT
+
+
+def test_a_full_cache_keeps_repeated_pieces(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHE_PIECES", 10)
+    encoder = Encoder(queries.tokenizer_json())
+    for turn in range(9):
+        text = f"again {' '.join(f'{word}{chr(97 + turn)}' for word in WORDS)}"
+        assert encoder.encode([text.encode()])[0].tolist() == encoder.whole(text.encode()).tolist()
+        assert turn == 0 or b"again" in encoder.known
+    encoder.encode([b"again"])
+    assert b"again" in encoder.known and len(encoder.known) <= 10
+
+
 def test_token_shards_round_trip(spark, docs, scratch_dir):
     token_shards.write_shards(docs, queries.tokenizer_json(), f"{scratch_dir}/shards")
     found = token_shards.read_shards(spark, f"{scratch_dir}/shards").orderBy("start").collect()
